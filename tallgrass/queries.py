@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallgrass.plans import crawl, questions, staging
+from tallgrass.plans import analytics, crawl, current, quality, questions, staging
+from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table
 
 
@@ -127,3 +128,154 @@ def tallest(spark, folder):
 
 def heaviest(spark, folder):
     return questions.heaviest(spark, _wh(spark, folder))
+
+
+# -- current state -------------------------------------------------------------------
+
+def upsert_current_entities(spark, folder):
+    return current.upsert_current_entities(_wh(spark, folder).info)
+
+
+def current_base_stats(spark, folder):
+    return current.current_base_stats(_wh(spark, folder).base_stats)
+
+
+def entity_change_history(spark, folder):
+    return current.entity_change_history(_wh(spark, folder).info)
+
+
+def move_accuracy_changes(spark, folder):
+    return current.move_accuracy_changes(_wh(spark, folder).moves)
+
+
+def new_creatures_per_load(spark, folder):
+    return current.new_creatures_per_load(_wh(spark, folder).info)
+
+
+def stats_wide(spark, folder):
+    return analytics.stats_wide(_wh(spark, folder).base_stats)
+
+
+# -- data quality ----------------------------------------------------------------------
+
+def orphan_names(spark, folder):
+    return quality.orphan_names(_wh(spark, folder))
+
+
+def dirty_names(spark, folder):
+    return quality.dirty_names(_wh(spark, folder))
+
+
+def entities_missing_from_views(spark, folder):
+    return quality.entities_missing_from_views(spark, _wh(spark, folder))
+
+
+def staging_view_tests(spark, folder):
+    return quality.staging_view_tests(spark, _wh(spark, folder))
+
+
+def null_accuracy_moves(spark, folder):
+    return quality.null_accuracy_moves(_wh(spark, folder).moves)
+
+
+def move_name_collisions(spark, folder):
+    return quality.move_name_collisions(_wh(spark, folder).moves)
+
+
+def entities_without_moves(spark, folder):
+    return quality.entities_without_moves(_wh(spark, folder))
+
+
+def load_row_counts(spark, folder):
+    return quality.load_row_counts(_wh(spark, folder))
+
+
+def source_freshness(spark, folder):
+    return quality.source_freshness(_wh(spark, folder))
+
+
+def compact_repeated_loads(spark, folder):
+    return quality.compact_repeated_loads(spark, _wh(spark, folder), run_folder(spark, "compacted"))
+
+
+# -- analytics ---------------------------------------------------------------------------
+
+def learners_per_move(spark, folder):
+    return analytics.learners_per_move(_wh(spark, folder).moves)
+
+
+def most_learned_moves(spark, folder):
+    return analytics.most_learned_moves(_wh(spark, folder).moves)
+
+
+def move_accuracy_histogram(spark, folder):
+    return analytics.move_accuracy_histogram(_wh(spark, folder).moves)
+
+
+def avg_accuracy_per_entity(spark, folder):
+    return analytics.avg_accuracy_per_entity(spark, _wh(spark, folder))
+
+
+def invert_move_learners(spark, folder):
+    return analytics.invert_move_learners(_wh(spark, folder).moves)
+
+
+def moves_by_type(spark, folder):
+    return analytics.moves_by_type(spark, _wh(spark, folder))
+
+
+def dual_type_share(spark, folder):
+    return analytics.dual_type_share(spark, _wh(spark, folder))
+
+
+def type_pair_counts(spark, folder):
+    return analytics.type_pair_counts(_wh(spark, folder).info)
+
+
+def weight_height_correlation_by_type(spark, folder):
+    return analytics.weight_height_correlation_by_type(_wh(spark, folder).info)
+
+
+def physical_percentiles_by_generation(spark, folder):
+    return analytics.physical_percentiles_by_generation(spark, _wh(spark, folder))
+
+
+def tallest_per_generation(spark, folder):
+    return analytics.tallest_per_generation(spark, _wh(spark, folder))
+
+
+def habitat_type_matrix(spark, folder):
+    return analytics.habitat_type_matrix(spark, _wh(spark, folder))
+
+
+def type_by_generation(spark, folder):
+    return analytics.type_by_generation(spark, _wh(spark, folder))
+
+
+def stat_summary_by_type(spark, folder):
+    wh = _wh(spark, folder)
+    return analytics.stat_summary_by_type(wh.info, wh.base_stats)
+
+
+def stat_outliers(spark, folder):
+    return analytics.stat_outliers(_wh(spark, folder).base_stats)
+
+
+def top_stat_totals(spark, folder):
+    return analytics.top_stat_totals(_wh(spark, folder).base_stats)
+
+
+def stat_total_rank_in_generation(spark, folder):
+    return analytics.stat_total_rank_in_generation(spark, _wh(spark, folder))
+
+
+def entity_profile(spark, folder):
+    return analytics.entity_profile(spark, _wh(spark, folder))
+
+
+def match_species_to_forms(spark, folder):
+    return analytics.match_species_to_forms(_wh(spark, folder))
+
+
+def crawl_vs_warehouse_diff(spark, folder):
+    return analytics.crawl_vs_warehouse_diff(_responses(spark, folder), _wh(spark, folder).info)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ("api_responses", "creature_info", "creature_base_stats", "creature_moves",
@@ -25,28 +27,29 @@ def duckdb_result(folder: str, sql: str) -> pd.DataFrame:
 def _norm_value(v):
     if v is None:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, float):
         if math.isnan(v):
             return None
         return round(v, 6)
-    if isinstance(v, pd.Timestamp):
-        if v.tzinfo is not None:
-            v = v.tz_convert("UTC").tz_localize(None)
-        return v.isoformat()
-    if hasattr(v, "isoformat"):
-        return pd.Timestamp(v).tz_localize(None).isoformat() if getattr(v, "tzinfo", None) is None \
-            else pd.Timestamp(v).tz_convert("UTC").tz_localize(None).isoformat()
-    if isinstance(v, (list, tuple)) or hasattr(v, "tolist"):
-        items = v.tolist() if hasattr(v, "tolist") else list(v)
-        return tuple(_norm_value(x) for x in items)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm_value(x)) for k, x in v.items()))
+    if isinstance(v, (str, bytes, bool, int)):
+        return v
+    if isinstance(v, (pd.Timestamp, datetime.datetime)):
+        ts = pd.Timestamp(v)
+        if ts.tzinfo is not None:
+            ts = ts.tz_convert("UTC").tz_localize(None)
+        return ts.isoformat()
     if hasattr(v, "asDict"):
         return tuple(_norm_value(x) for x in v)
-    if pd.isna(v) if not isinstance(v, (str, bytes)) else False:
+    if isinstance(v, dict):
+        return tuple(_norm_value(x) for x in v.values())
+    if isinstance(v, np.ndarray):
+        return tuple(_norm_value(x) for x in v.tolist())
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm_value(x) for x in v)
+    if pd.isna(v):
         return None
-    if hasattr(v, "item"):
-        return _norm_value(v.item())
     return v
 
 
