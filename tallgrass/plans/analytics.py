@@ -508,3 +508,21 @@ SELECT * FROM f WHERE NOT (in_generations AND in_habitats AND in_moves AND in_st
 """
 
 CRAWL_VS_WAREHOUSE_SQL = _CRAWL_VS_WAREHOUSE_TEMPLATE.replace("{crawl_entities}", CREATURE_TYPE_ROWS_SQL)
+
+
+def stat_clusters(base_stats: DataFrame, k: int = 8, max_rounds: int = 100) -> DataFrame:
+    """k-means archetypes of creatures by their six current base stats.
+
+    Points are the creatures whose six stats are all known. The initial centres
+    are the points of the ``k`` smallest ids (a top-k, not a sort), so cluster
+    numbers follow those ids. Output: (id, cluster, distance to its centre).
+    """
+    from tallgrass.operators.kmeans import kmeans
+
+    wide = stats_wide(base_stats)
+    complete = reduce(lambda a, b: a & b, (F.col(s).isNotNull() for s in cur.STAT_NAMES))
+    points = wide.where(complete).select("id", *cur.STAT_NAMES)
+    seeds = points.orderBy("id").limit(k).collect()
+    result, _, _ = kmeans(points, "id", list(cur.STAT_NAMES),
+                          [[r[s] for s in cur.STAT_NAMES] for r in seeds], max_rounds)
+    return result

@@ -11,9 +11,11 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallgrass.plans import analytics, crawl, current, quality, questions, staging
+from tallgrass.plans import (analytics, crawl, current, estimates, ingest, quality, questions, refresh,
+                             staging)
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table
+from tallgrass.sources.warehouse import attach_folder, scratch_database
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -279,3 +281,55 @@ def match_species_to_forms(spark, folder):
 
 def crawl_vs_warehouse_diff(spark, folder):
     return analytics.crawl_vs_warehouse_diff(_responses(spark, folder), _wh(spark, folder).info)
+
+
+# -- approximate answers and clustering --------------------------------------------------
+
+def approx_learners_per_move(spark, folder):
+    return estimates.approx_learners_per_move(_wh(spark, folder).moves)
+
+
+def approx_count_by_generation(spark, folder):
+    return estimates.approx_count_by_generation(spark, _wh(spark, folder))
+
+
+def approx_stat_quantiles(spark, folder):
+    return estimates.approx_stat_quantiles(_wh(spark, folder).base_stats)
+
+
+def approx_heavy_moves(spark, folder):
+    return estimates.approx_heavy_moves(_wh(spark, folder).moves)
+
+
+def stat_clusters(spark, folder):
+    return analytics.stat_clusters(_wh(spark, folder).base_stats)
+
+
+# -- jobs that write ------------------------------------------------------------------------
+
+def ingest_catalog_to_lake(spark, folder):
+    """Ingest the folder's fetch log into a fresh lake folder; returns (dataset, n_rows)."""
+    return ingest.ingest_catalog_to_lake(spark, _responses(spark, folder), run_folder(spark, "lake"))
+
+
+def materialize_staging_tables(spark, folder):
+    """Store the six full views of the folder's warehouse tables as Parquet; returns (table_name, n_rows)."""
+    return staging.materialize_views(spark, _wh(spark, folder), run_folder(spark, "staging"))
+
+
+def _attached_database(spark, folder):
+    database = scratch_database(spark, run_folder(spark, "catalog"))
+    attach_folder(spark, folder, database)
+    return database
+
+
+def publish_staging_views(spark, folder):
+    """Publish the six views over the folder's tables (attached as external tables); returns counts."""
+    return staging.publish_views(spark, _attached_database(spark, folder))
+
+
+def refresh_dashboard_answers(spark, folder):
+    """Recompute the six answers into a dashboard table and return the stored table."""
+    database = scratch_database(spark, run_folder(spark, "catalog"))
+    return refresh.refresh_dashboard_answers(
+        spark, _wh(spark, folder), f"{database}.{refresh.ANSWERS_TABLE}", run_folder(spark, "answers"))
