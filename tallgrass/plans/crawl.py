@@ -84,7 +84,7 @@ def _get(path: str, ddl: str):
     return F.try_variant_get(F.col("doc"), path, ddl)
 
 
-def extract_entities(checked: DataFrame) -> DataFrame:
+def extract_entities(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """creature_info rows: one per creature document and element of ``types``.
 
     An empty ``types`` array gives one row with a null type.
@@ -92,6 +92,7 @@ def extract_entities(checked: DataFrame) -> DataFrame:
     docs = usable_documents(checked, "creature")
     type_names = _get("$.types", "array<struct<type:struct<name:string>>>").getField("type").getField("name")
     return docs.select(
+        *keep,
         _get("$.id", "bigint").alias("id"),
         _get("$.name", "string").alias("name"),
         _get("$.height", "bigint").alias("height"),
@@ -100,7 +101,7 @@ def extract_entities(checked: DataFrame) -> DataFrame:
     )
 
 
-def extract_generations(checked: DataFrame) -> DataFrame:
+def extract_generations(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """creature_generations rows: one per generation page and listed species.
 
     The generation is named by the listing (``list_name``); an empty species
@@ -109,16 +110,18 @@ def extract_generations(checked: DataFrame) -> DataFrame:
     docs = usable_documents(checked, "generation")
     names = _get("$.species", "array<struct<name:string>>").getField("name")
     return docs.select(
+        *keep,
         F.col("list_name").alias("generation_name"),
         F.explode_outer(names).alias("creature_name"),
     )
 
 
-def extract_moves(checked: DataFrame) -> DataFrame:
+def extract_moves(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """creature_moves rows: one per move page and learner; the move id comes from the URL."""
     docs = usable_documents(checked, "move")
     learners = _get("$.learned_by", "array<struct<name:string>>").getField("name")
     return docs.select(
+        *keep,
         F.explode(learners).alias("learned_by"),
         id_from_url(F.col("url")).alias("move_id"),
         _get("$.name", "string").alias("move_name"),
@@ -126,7 +129,7 @@ def extract_moves(checked: DataFrame) -> DataFrame:
     )
 
 
-def extract_habitats(checked: DataFrame) -> DataFrame:
+def extract_habitats(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """creature_habitats rows: one per habitat page and listed species.
 
     The habitat is named by the document itself; an empty list gives no row.
@@ -134,20 +137,22 @@ def extract_habitats(checked: DataFrame) -> DataFrame:
     docs = usable_documents(checked, "habitat")
     names = _get("$.species", "array<struct<name:string>>").getField("name")
     return docs.select(
+        *keep,
         _get("$.name", "string").alias("habitat"),
         F.explode(names).alias("creature_name"),
     )
 
 
-def extract_base_stats(checked: DataFrame) -> DataFrame:
+def extract_base_stats(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """creature_base_stats rows: one per creature document and element of ``stats``."""
     docs = usable_documents(checked, "creature")
     stats = _get("$.stats", "array<struct<base_stat:bigint,stat:struct<name:string>>>")
     return (docs.select(
+        *keep,
         _get("$.id", "bigint").alias("id"),
         _get("$.name", "string").alias("creature_name"),
         F.explode(stats).alias("s"))
-        .select("id", "creature_name",
+        .select(*keep, "id", "creature_name",
                 F.col("s.stat.name").alias("base_stat_name"),
                 F.col("s.base_stat").alias("base_stat")))
 
@@ -161,10 +166,15 @@ EXTRACTORS = {
 }
 
 
-def extract(checked: DataFrame, dataset: str) -> DataFrame:
-    """One raw dataset, cast to its fixed schema."""
-    df = EXTRACTORS[dataset](checked)
-    return df.select(*(F.col(f.name).cast(f.dataType) for f in schemas.RAW_DATASETS[dataset].fields))
+def extract(checked: DataFrame, dataset: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    """One raw dataset, cast to its fixed schema.
+
+    ``keep`` names columns of ``checked`` (such as ``url``) carried in front of
+    the dataset's columns, for jobs that track which fetch produced each row.
+    """
+    df = EXTRACTORS[dataset](checked, keep)
+    fields = schemas.RAW_DATASETS[dataset].fields
+    return df.select(*keep, *(F.col(f.name).cast(f.dataType) for f in fields))
 
 
 def listing_pages(current: DataFrame) -> DataFrame:

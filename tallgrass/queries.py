@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallgrass.plans import (analytics, crawl, current, estimates, ingest, quality, questions, refresh,
                              staging)
 from tallgrass.session import run_folder
-from tallgrass.sources.tables import Warehouse, read_table
+from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
 from tallgrass.sources.warehouse import attach_folder, scratch_database
 
 
@@ -333,3 +333,41 @@ def refresh_dashboard_answers(spark, folder):
     database = scratch_database(spark, run_folder(spark, "catalog"))
     return refresh.refresh_dashboard_answers(
         spark, _wh(spark, folder), f"{database}.{refresh.ANSWERS_TABLE}", run_folder(spark, "answers"))
+
+
+# -- streams ---------------------------------------------------------------------------------
+
+def _run_stream(query) -> None:
+    query.awaitTermination()
+    if query.exception() is not None:
+        raise RuntimeError(str(query.exception()))
+
+
+def stream_fetch_status_by_hour(spark, folder):
+    """Run the crawl monitor over the folder's fetch log as a stream; return the final counts."""
+    from tallgrass.streaming import fetch_monitor
+
+    root = run_folder(spark, "fetch-monitor")
+    _run_stream(fetch_monitor.run_fetch_monitor(
+        spark, read_table_stream(spark, folder, "api_responses"), f"{root}/out", f"{root}/checkpoint"))
+    return fetch_monitor.read_hourly_counts(spark, f"{root}/out")
+
+
+def stream_upsert_current_entities(spark, folder):
+    """Merge the folder's creature_info, read as a stream, into the current-state table."""
+    from tallgrass.streaming import current_state
+
+    root = run_folder(spark, "current-entities")
+    _run_stream(current_state.run_current_entities(
+        spark, read_table_stream(spark, folder, "creature_info"), f"{root}/out", f"{root}/checkpoint"))
+    return current_state.read_current_entities(spark, f"{root}/out")
+
+
+def resume_ingest_after_stop(spark, folder):
+    """Ingest the folder's fetch log as a checkpointed stream, then write the lake datasets."""
+    from tallgrass.streaming import incremental_ingest
+
+    root = run_folder(spark, "incremental-ingest")
+    _run_stream(incremental_ingest.run_incremental_ingest(
+        spark, read_table_stream(spark, folder, "api_responses"), root, f"{root}/checkpoint"))
+    return incremental_ingest.finalize_ingest(spark, root, f"{root}/lake")
