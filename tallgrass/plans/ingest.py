@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from tallgrass import schemas
 from tallgrass.plans import crawl
+from tallgrass.plans.crawl import (
+    BASE_STAT_ROWS_SQL, CREATURE_TYPE_ROWS_SQL, DETAIL_REJECTIONS_SQL, GENERATION_SPECIES_ROWS_SQL,
+    HABITAT_SPECIES_ROWS_SQL, MOVE_LEARNER_ROWS_SQL)
 from tallgrass.sources.lake import write_dataset
 
 QUARANTINE = "quarantine"
@@ -60,3 +63,15 @@ def lake_dataset_path(lake_root: str, dataset: str) -> str:
 def stamp_load(df: DataFrame, loaded_at) -> DataFrame:
     """A raw dataset as a warehouse append: the load time added as ``loaded_at``."""
     return df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))
+
+
+# Reference SQL (DuckDB): the report of an ingest, counted from the extraction readings.
+
+INGEST_REPORT_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS dataset, count(*) AS n_rows FROM ({sql})" for name, sql in (
+        (QUARANTINE, DETAIL_REJECTIONS_SQL),
+        ("creature_info", CREATURE_TYPE_ROWS_SQL),
+        ("creature_generations", GENERATION_SPECIES_ROWS_SQL),
+        ("creature_moves", MOVE_LEARNER_ROWS_SQL),
+        ("creature_habitats", HABITAT_SPECIES_ROWS_SQL),
+        ("creature_base_stats", BASE_STAT_ROWS_SQL)))

@@ -111,3 +111,13 @@ HEAVIEST_SQL = """
 SELECT DISTINCT id, name AS creature_name, weight AS creature_weight FROM creature_info
 WHERE weight = (SELECT max(weight) FROM creature_info)
 """
+
+DASHBOARD_ANSWERS_SQL = f"""
+SELECT 'generation' AS question, creature_generation AS label, NULL::BIGINT AS creature_id,
+       n_creatures AS value FROM ({CREATURES_PER_GENERATION_SQL})
+UNION ALL SELECT 'habitat', creature_habitat, NULL, n_creatures FROM ({CREATURES_PER_HABITAT_SQL})
+UNION ALL SELECT 'type', creature_types, NULL, n_creatures FROM ({CREATURES_PER_TYPE_SQL})
+UNION ALL SELECT 'moves', creature_name, creature_id, n_moves FROM ({MOVES_PER_CREATURE_SQL})
+UNION ALL SELECT 'tallest', creature_name, id, creature_height FROM ({TALLEST_SQL})
+UNION ALL SELECT 'heaviest', creature_name, id, creature_weight FROM ({HEAVIEST_SQL})
+"""

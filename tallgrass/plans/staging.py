@@ -251,3 +251,18 @@ SELECT row_number() OVER (ORDER BY creature_id NULLS FIRST, move_accuracy NULLS
 FROM ({MOVES_WITH_ACCURACY_SQL}) v
 ORDER BY rank LIMIT 100
 """
+
+_VIEW_READINGS = (
+    ("stg_generations", GENERATION_OF_EACH_CREATURE_SQL),
+    ("stg_habitats", HABITAT_OF_EACH_CREATURE_SQL),
+    ("stg_moves", MOVES_WITH_ACCURACY_SQL),
+    ("stg_physical_stats", PHYSICAL_VERSIONS_SQL),
+    ("stg_stats", STATS_BY_NAME_SQL),
+    ("stg_types", TYPES_OF_EACH_CREATURE_SQL),
+)
+
+VIEW_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS view_name, count(*) AS n_rows FROM ({sql})" for name, sql in _VIEW_READINGS)
+
+STAGING_TABLE_ROW_COUNTS_SQL = " UNION ALL ".join(
+    f"SELECT '{name}' AS table_name, count(*) AS n_rows FROM ({sql})" for name, sql in _VIEW_READINGS)

@@ -49,3 +49,11 @@ def read_hourly_counts(spark: SparkSession, output_root: str) -> DataFrame:
     log = read_log(spark, output_root, OUTPUT_SCHEMA)
     return latest_per_key(log, ["window_start", "resource", "status"]).select(
         "window_start", "resource", "status", "n_fetches")
+
+
+# Reference SQL (DuckDB): the final counts equal counting distinct fetches of the whole log.
+HOURLY_FETCH_COUNTS_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start, resource, status, count(*) AS n_fetches
+FROM (SELECT DISTINCT url, fetched_at, resource, status FROM api_responses)
+GROUP BY 1, 2, 3
+"""
