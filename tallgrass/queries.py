@@ -371,3 +371,11 @@ def resume_ingest_after_stop(spark, folder):
     _run_stream(incremental_ingest.run_incremental_ingest(
         spark, read_table_stream(spark, folder, "api_responses"), root, f"{root}/checkpoint"))
     return incremental_ingest.finalize_ingest(spark, root, f"{root}/lake")
+
+
+def predict_missing_types(spark, folder):
+    """Suggest a type for creatures with none, from a model trained on typed creatures."""
+    from tallgrass.plans.type_suggestions import predict_missing_types as predict
+
+    wh = _wh(spark, folder)
+    return predict(wh.info, wh.base_stats, wh.moves)
