@@ -526,3 +526,34 @@ def stat_clusters(base_stats: DataFrame, k: int = 8, max_rounds: int = 100) -> D
     result, _, _ = kmeans(points, "id", list(cur.STAT_NAMES),
                           [[r[s] for s in cur.STAT_NAMES] for r in seeds], max_rounds)
     return result
+
+
+def move_jaccard_neighbors(moves: DataFrame, k: int = 5) -> DataFrame:
+    """For each learner, the ``k`` learners whose move sets are most similar (Jaccard).
+
+    Every move counts, including those nearly every creature learns; see
+    :mod:`tallgrass.operators.similarity` for how the frequent moves are kept
+    from pairing all their learners.
+    """
+    from tallgrass.operators.similarity import top_k_jaccard
+
+    return top_k_jaccard(moves.select("learned_by", "move_id"), "learned_by", "move_id", k)
+
+
+# Reference SQL (DuckDB): the same neighbours by comparing every pair of learners
+# that share a move (usable as a test at small scale only).
+MOVE_SET_NEIGHBORS_SQL = """
+WITH s AS (SELECT DISTINCT learned_by, move_id FROM creature_moves),
+sz AS (SELECT learned_by, count(*) AS n FROM s GROUP BY 1),
+inter AS (
+  SELECT x.learned_by AS a, y.learned_by AS b, count(*) AS i
+  FROM s x JOIN s y ON x.move_id = y.move_id AND x.learned_by <> y.learned_by GROUP BY 1, 2
+), sim AS (
+  SELECT a, b, i / (sa.n + sb.n - i) AS similarity
+  FROM inter JOIN sz sa ON sa.learned_by = a JOIN sz sb ON sb.learned_by = b
+), r AS (
+  SELECT a AS learned_by, row_number() OVER (PARTITION BY a ORDER BY similarity DESC, b) AS rank,
+         b AS neighbor, similarity FROM sim
+)
+SELECT learned_by, rank::INTEGER AS rank, neighbor, similarity FROM r WHERE rank <= 5
+"""

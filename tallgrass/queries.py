@@ -379,3 +379,7 @@ def predict_missing_types(spark, folder):
 
     wh = _wh(spark, folder)
     return predict(wh.info, wh.base_stats, wh.moves)
+
+
+def move_jaccard_neighbors(spark, folder):
+    return analytics.move_jaccard_neighbors(_wh(spark, folder).moves)
