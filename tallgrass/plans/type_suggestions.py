@@ -50,7 +50,7 @@ def _fit(examples: DataFrame) -> PipelineModel:
         StringIndexer(inputCol="type", outputCol="label"),
         HashingTF(inputCol="moves", outputCol="move_vec", numFeatures=MOVE_FEATURES, binary=True),
         VectorAssembler(inputCols=[*NUMERIC, "move_vec"], outputCol="features"),
-        LogisticRegression(family="multinomial", maxIter=100, regParam=0.05, standardization=True),
+        LogisticRegression(family="multinomial", maxIter=40, tol=1e-4, regParam=0.05, standardization=True),
     ]).fit(examples)
 
 
