@@ -180,13 +180,23 @@ def compact_repeated_loads(spark: SparkSession, wh: Warehouse, target_folder: st
     the schema is kept. Returns (table_name, n_rows before, n_distinct after),
     the latter counted from the rewritten table.
     """
+    from pyspark import StorageLevel
+
     from tallgrass.sources.lake import write_dataset
 
     report = []
     for table, df in wh.by_name().items():
         path = f"{target_folder.rstrip('/')}/{table}"
-        write_dataset(df.distinct(), path)
-        report.append((table, df.count(), spark.read.parquet(path).count()))
+        # Each distinct row with its number of copies: the table is scanned once
+        # for both the rewrite and the count of rows before it.
+        copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        try:
+            write_dataset(copies.drop("_copies"), path)
+            n_rows = copies.agg(F.sum("_copies")).first()[0] or 0
+        finally:
+            copies.unpersist()
+        report.append((table, int(n_rows), spark.read.parquet(path).count()))
     return spark.createDataFrame(report, "table_name string, n_rows bigint, n_distinct bigint")
 
 

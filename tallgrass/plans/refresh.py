@@ -45,6 +45,6 @@ def refresh_catalog(spark: SparkSession, responses: DataFrame, database: str, la
             continue
         rows = stamp_load(spark.read.parquet(lake_dataset_path(lake_root, dataset)), run_time)
         append_to_table(spark, rows, table)
-    publish_views(spark, database)
+    publish_views(spark, database, report=False)
     return refresh_dashboard_answers(spark, Warehouse.from_database(spark, database),
                                      f"{database}.{ANSWERS_TABLE}", answers_root)

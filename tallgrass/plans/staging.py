@@ -168,13 +168,15 @@ def preview_stg_moves(spark: SparkSession, wh: Warehouse, limit: int = 100) -> D
 
 
 def publish_views(spark: SparkSession, database: str, limit: int | None = None,
-                  view_database: str | None = None, temporary: bool = False) -> DataFrame:
+                  view_database: str | None = None, temporary: bool = False,
+                  report: bool = True) -> DataFrame | None:
     """Publish the six views over the warehouse tables of ``database``.
 
     Views are stored as SQL text and evaluated when read, so rows appended to
     the tables later show up without republishing. With ``temporary=True`` they
     are session views (for tables that are themselves temporary). Returns
-    (view_name, n_rows), the row count of each view read right after publishing.
+    (view_name, n_rows), the row count of each view read right after publishing,
+    or None with ``report=False`` (no view is evaluated then).
     """
     target = view_database or database
     tables = {"info": f"{database}.creature_info",
@@ -191,8 +193,11 @@ def publish_views(spark: SparkSession, database: str, limit: int | None = None,
         else:
             spark.sql(f"CREATE OR REPLACE VIEW {target}.{name} AS {body}")
             qualified = f"{target}.{name}"
-        # Counted right away: the report describes the views as published.
-        counts.append((name, spark.table(qualified).count()))
+        if report:
+            # Counted right away: the report describes the views as published.
+            counts.append((name, spark.table(qualified).count()))
+    if not report:
+        return None
     return spark.createDataFrame(counts, "view_name string, n_rows bigint")
 
 

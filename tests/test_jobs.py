@@ -116,3 +116,17 @@ def test_warehouse_tables_from_a_database_match_a_folder(spark, sf001, scratch_d
     a = questions.count_by_generation(spark, Warehouse.from_database(spark, database))
     b = queries.count_by_generation(spark, sf001)
     assert sorted(a.collect()) == sorted(b.collect())
+
+
+def test_dashboard_refresh_replaces_the_table(spark, sf001, scratch_dir):
+    from tallgrass.plans.refresh import refresh_dashboard_answers
+
+    database = scratch_database(spark, scratch_dir)
+    table = f"{database}.answers"
+    wh = Warehouse.from_folder(spark, sf001)
+    first = refresh_dashboard_answers(spark, wh, table, f"{scratch_dir}/versions").count()
+    location_1 = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    second = refresh_dashboard_answers(spark, wh, table, f"{scratch_dir}/versions").count()
+    location_2 = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
+    assert first == second == spark.table(table).count()
+    assert location_1 != location_2
