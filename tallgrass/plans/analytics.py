@@ -557,3 +557,19 @@ inter AS (
 )
 SELECT learned_by, rank::INTEGER AS rank, neighbor, similarity FROM r WHERE rank <= 5
 """
+
+
+def generation_habitat_overlap(spark: SparkSession, wh: Warehouse) -> DataFrame:
+    """Distinct creatures per (generation, habitat), through the two name-joined views."""
+    gens = generation_ids(spark, wh)
+    habs = view_rows(spark, wh, "stg_habitats").select("creature_id", "creature_habitat").distinct()
+    return (gens.join(habs, "creature_id").groupBy("creature_generation", "creature_habitat")
+            .agg(F.count(F.lit(1)).alias("n_creatures")))
+
+
+GENERATION_HABITAT_OVERLAP_SQL = f"""
+SELECT g.creature_generation, h.creature_habitat, count(DISTINCT g.creature_id) AS n_creatures
+FROM ({GENERATION_OF_EACH_CREATURE_SQL}) g JOIN ({HABITAT_OF_EACH_CREATURE_SQL}) h
+  ON g.creature_id = h.creature_id
+GROUP BY 1, 2
+"""

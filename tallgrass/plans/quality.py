@@ -307,3 +307,104 @@ UNION ALL SELECT 'creature_habitats', (SELECT count(*) FROM creature_habitats),
 UNION ALL SELECT 'creature_base_stats', (SELECT count(*) FROM creature_base_stats),
        (SELECT count(*) FROM (SELECT DISTINCT * FROM creature_base_stats))
 """
+
+
+def crawl_retry_outcomes(responses: DataFrame) -> DataFrame:
+    """How retries fared, per resource and kind of the fetch log.
+
+    Per URL the first fetch (least ``fetched_at``) and the current fetch
+    (greatest) are taken; copies count once. Output: (resource, kind, n_urls,
+    n_first_failed, n_retried, n_recovered, n_failing): URLs whose first fetch
+    did not return 200, URLs fetched more than once, URLs whose first fetch
+    failed but whose current fetch succeeded, and URLs whose current fetch
+    still fails.
+    """
+    fetches = responses.select("url", "fetched_at", "resource", "kind", "status").distinct()
+    per_url = fetches.groupBy("url").agg(
+        F.min(F.struct("fetched_at", "status")).alias("first"),
+        F.max(F.struct("fetched_at", "resource", "kind", "status")).alias("last"),
+        F.count(F.lit(1)).alias("n"))
+    first_failed = F.col("first.status") != 200
+    last_ok = F.col("last.status") == 200
+    return per_url.groupBy(F.col("last.resource").alias("resource"), F.col("last.kind").alias("kind")).agg(
+        F.count(F.lit(1)).alias("n_urls"),
+        F.count(F.when(first_failed, 1)).alias("n_first_failed"),
+        F.count(F.when(F.col("n") > 1, 1)).alias("n_retried"),
+        F.count(F.when(first_failed & last_ok, 1)).alias("n_recovered"),
+        F.count(F.when(~last_ok, 1)).alias("n_failing"))
+
+
+def load_run_reconciliation(manifest: DataFrame, wh: Warehouse) -> DataFrame:
+    """Each load request of the manifest with the warehouse load it produced.
+
+    A load of a table (its rows with one ``loaded_at``) belongs to the latest
+    request for that table made at or before it. Per manifest row: run_id,
+    path, table_name, requested_at, loaded_at (the earliest load it produced,
+    null if none) and n_rows (rows of the loads it produced, 0 if none). A
+    request repeated before its first load finished thus shows no rows.
+
+    The as-of match runs over one row per load and per request, ordered
+    within each table.
+    """
+    from pyspark.sql import Window
+
+    from tallgrass.functions.columns import table_name_from_path
+
+    requests = manifest.select("run_id", "path", "requested_at",
+                               table_name_from_path("path").alias("table_name"))
+    loads = _union([df.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("n_rows"))
+                    .select(F.lit(t).alias("table_name"), F.col("loaded_at").alias("at"), "n_rows",
+                            F.lit(None).cast("string").alias("path"),
+                            F.lit(None).cast("timestamp").alias("requested_at"), F.lit(1).alias("is_load"))
+                    for t, df in wh.by_name().items()])
+    marks = requests.select("table_name", F.col("requested_at").alias("at"), F.lit(None).cast("bigint").alias("n_rows"),
+                            "path", "requested_at", F.lit(0).alias("is_load"))
+    timeline = Window.partitionBy("table_name").orderBy("at", "is_load", "path").rowsBetween(
+        Window.unboundedPreceding, 0)
+    request = F.when(F.col("is_load") == 0, F.struct("requested_at", "path"))
+    owner = F.last(request, ignorenulls=True).over(timeline)
+    matched = (marks.unionByName(loads).select("*", F.when(F.col("is_load") == 1, owner).alias("owner"))
+               .where((F.col("is_load") == 1) & F.col("owner").isNotNull())
+               .groupBy("table_name", F.col("owner.requested_at").alias("requested_at"), F.col("owner.path").alias("path"))
+               .agg(F.min("at").alias("loaded_at"), F.sum("n_rows").alias("n_rows")))
+    return requests.join(matched, ["table_name", "requested_at", "path"], "left").select(
+        "run_id", "path", "table_name", "requested_at", "loaded_at",
+        F.coalesce(F.col("n_rows"), F.lit(0)).cast("bigint").alias("n_rows"))
+
+
+CRAWL_RETRY_OUTCOMES_SQL = """
+WITH f AS (SELECT DISTINCT url, fetched_at, resource, kind, status FROM api_responses),
+u AS (
+  SELECT url, arg_min(status, fetched_at) AS first_status, arg_max(status, fetched_at) AS last_status,
+         arg_max(resource, fetched_at) AS resource, arg_max(kind, fetched_at) AS kind, count(*) AS n
+  FROM f GROUP BY url
+)
+SELECT resource, kind, count(*) AS n_urls,
+  count(*) FILTER (WHERE first_status <> 200) AS n_first_failed,
+  count(*) FILTER (WHERE n > 1) AS n_retried,
+  count(*) FILTER (WHERE first_status <> 200 AND last_status = 200) AS n_recovered,
+  count(*) FILTER (WHERE last_status <> 200) AS n_failing
+FROM u GROUP BY resource, kind
+"""
+
+LOAD_RUN_RECONCILIATION_SQL = """
+WITH req AS (
+  SELECT run_id, path, requested_at, split_part(split_part(rtrim(path, '/'), '/', -1), '.', 1) AS table_name
+  FROM load_manifest
+), loads AS (
+  SELECT 'creature_info' AS table_name, loaded_at, count(*) AS n FROM creature_info GROUP BY loaded_at
+  UNION ALL SELECT 'creature_generations', loaded_at, count(*) FROM creature_generations GROUP BY loaded_at
+  UNION ALL SELECT 'creature_moves', loaded_at, count(*) FROM creature_moves GROUP BY loaded_at
+  UNION ALL SELECT 'creature_habitats', loaded_at, count(*) FROM creature_habitats GROUP BY loaded_at
+  UNION ALL SELECT 'creature_base_stats', loaded_at, count(*) FROM creature_base_stats GROUP BY loaded_at
+), owned AS (
+  SELECT l.table_name, l.loaded_at, l.n, r.requested_at, r.path
+  FROM loads l ASOF JOIN req r ON l.table_name = r.table_name AND l.loaded_at >= r.requested_at
+), per_request AS (
+  SELECT table_name, requested_at, path, min(loaded_at) AS loaded_at, sum(n) AS n_rows FROM owned
+  GROUP BY 1, 2, 3
+)
+SELECT q.run_id, q.path, q.table_name, q.requested_at, p.loaded_at, coalesce(p.n_rows, 0) AS n_rows
+FROM req q LEFT JOIN per_request p
+  ON p.table_name = q.table_name AND p.requested_at = q.requested_at AND p.path = q.path
+"""

@@ -383,3 +383,15 @@ def predict_missing_types(spark, folder):
 
 def move_jaccard_neighbors(spark, folder):
     return analytics.move_jaccard_neighbors(_wh(spark, folder).moves)
+
+
+def crawl_retry_outcomes(spark, folder):
+    return quality.crawl_retry_outcomes(_responses(spark, folder))
+
+
+def load_run_reconciliation(spark, folder):
+    return quality.load_run_reconciliation(read_table(spark, folder, "load_manifest"), _wh(spark, folder))
+
+
+def generation_habitat_overlap(spark, folder):
+    return analytics.generation_habitat_overlap(spark, _wh(spark, folder))

@@ -43,6 +43,9 @@ CASES = [
     (queries.entity_profile, analytics.ENTITY_PROFILE_SQL),
     (queries.match_species_to_forms, analytics.SPECIES_TO_FORMS_SQL),
     (queries.crawl_vs_warehouse_diff, analytics.CRAWL_VS_WAREHOUSE_SQL),
+    (queries.crawl_retry_outcomes, quality.CRAWL_RETRY_OUTCOMES_SQL),
+    (queries.load_run_reconciliation, quality.LOAD_RUN_RECONCILIATION_SQL),
+    (queries.generation_habitat_overlap, analytics.GENERATION_HABITAT_OVERLAP_SQL),
 ]
 
 
