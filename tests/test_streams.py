@@ -86,3 +86,33 @@ def test_incremental_ingest_resumes_after_a_failed_write(spark, sf01, scratch_di
     moves = spark.read.parquet(f"{lake}/creature_moves")
     expected = queries.extract_moves(spark, sf01)
     assert moves.exceptAll(expected).count() == 0 and expected.exceptAll(moves).count() == 0
+
+
+def test_fetch_monitor_with_late_rows_across_batches_and_a_restart(spark, sf01, scratch_dir):
+    responses = read_table(spark, sf01, "api_responses")
+    micros = responses.select(F.unix_micros("fetched_at").alias("us"))
+    cuts = micros.approxQuantile("us", [0.25, 0.5, 0.75], 0.0)
+    chunk = F.lit(0)
+    for c in cuts:
+        chunk = chunk + (F.unix_micros("fetched_at") > F.lit(int(c))).cast("int")
+    # About one row in 40 is stored one batch late (less than a day late).
+    late = (F.abs(F.xxhash64("url", "fetched_at")) % 40 == 0) & (chunk < 3)
+    staged = responses.withColumn("_chunk", F.when(late, chunk + 1).otherwise(chunk))
+    source = f"{scratch_dir}/source"
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    schema = responses.schema
+
+    def add(i):
+        staged.where(F.col("_chunk") == i).drop("_chunk").coalesce(1).write.mode("append").parquet(source)
+
+    def run():
+        stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(source)
+        _drain(fetch_monitor.run_fetch_monitor(spark, stream, out, ck))
+
+    add(0)
+    add(1)
+    run()
+    add(2)
+    add(3)
+    run()
+    assert_same(fetch_monitor.read_hourly_counts(spark, out), sf01, fetch_monitor.HOURLY_FETCH_COUNTS_SQL)
