@@ -10,12 +10,14 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallgrass.functions.columns import clean_name, has_non_ascii, has_surrounding_space, \
-    has_upper_case, name_problems
+from tallgrass.functions.columns import (clean_name, has_non_ascii, has_surrounding_space, has_upper_case,
+                                         name_problems, table_name_from_path)
 from tallgrass.plans.staging import view_rows
+from tallgrass.sources.lake import write_dataset
 from tallgrass.sources.tables import Warehouse
 
 
@@ -180,10 +182,6 @@ def compact_repeated_loads(spark: SparkSession, wh: Warehouse, target_folder: st
     the schema is kept. Returns (table_name, n_rows before, n_distinct after),
     the latter counted from the rewritten table.
     """
-    from pyspark import StorageLevel
-
-    from tallgrass.sources.lake import write_dataset
-
     report = []
     for table, df in wh.by_name().items():
         path = f"{target_folder.rstrip('/')}/{table}"
@@ -346,10 +344,6 @@ def load_run_reconciliation(manifest: DataFrame, wh: Warehouse) -> DataFrame:
     The as-of match runs over one row per load and per request, ordered
     within each table.
     """
-    from pyspark.sql import Window
-
-    from tallgrass.functions.columns import table_name_from_path
-
     requests = manifest.select("run_id", "path", "requested_at",
                                table_name_from_path("path").alias("table_name"))
     loads = _union([df.groupBy("loaded_at").agg(F.count(F.lit(1)).alias("n_rows"))

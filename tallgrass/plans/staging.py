@@ -17,7 +17,8 @@ distinct, the join output is already distinct, so no final DISTINCT is needed.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from tallgrass.sources.tables import Warehouse
 
@@ -157,14 +158,12 @@ def preview_stg_moves(spark: SparkSession, wh: Warehouse, limit: int = 100) -> D
     ``limit`` rows, so no full sort happens. The row number is then assigned
     over at most ``limit`` rows.
     """
-    from pyspark.sql import Window
-    from pyspark.sql import functions as F
-
     view = VIEWS["stg_moves"]
     top = staging_view(spark, wh, "stg_moves", limit)
     order = [F.col(c).asc_nulls_first() for c in view.order]
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *view.order) \
-        .select("rank", "creature_id", "creature_name", "creature_move", "move_accuracy")
+    # The window has no partition key, but it only ever sees the ``limit`` rows of the top-k.
+    numbered = top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *view.order)
+    return numbered.select("rank", "creature_id", "creature_name", "creature_move", "move_accuracy")
 
 
 def publish_views(spark: SparkSession, database: str, limit: int | None = None,

@@ -12,10 +12,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallgrass.plans import (analytics, crawl, current, estimates, ingest, quality, questions, refresh,
-                             staging)
+                             staging, type_suggestions)
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
 from tallgrass.sources.warehouse import attach_folder, scratch_database
+from tallgrass.streaming import current_state, fetch_monitor, incremental_ingest
 
 
 def _responses(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,8 +346,6 @@ def _run_stream(query) -> None:
 
 def stream_fetch_status_by_hour(spark, folder):
     """Run the crawl monitor over the folder's fetch log as a stream; return the final counts."""
-    from tallgrass.streaming import fetch_monitor
-
     root = run_folder(spark, "fetch-monitor")
     _run_stream(fetch_monitor.run_fetch_monitor(
         spark, read_table_stream(spark, folder, "api_responses"), f"{root}/out", f"{root}/checkpoint"))
@@ -355,8 +354,6 @@ def stream_fetch_status_by_hour(spark, folder):
 
 def stream_upsert_current_entities(spark, folder):
     """Merge the folder's creature_info, read as a stream, into the current-state table."""
-    from tallgrass.streaming import current_state
-
     root = run_folder(spark, "current-entities")
     _run_stream(current_state.run_current_entities(
         spark, read_table_stream(spark, folder, "creature_info"), f"{root}/out", f"{root}/checkpoint"))
@@ -365,8 +362,6 @@ def stream_upsert_current_entities(spark, folder):
 
 def resume_ingest_after_stop(spark, folder):
     """Ingest the folder's fetch log as a checkpointed stream, then write the lake datasets."""
-    from tallgrass.streaming import incremental_ingest
-
     root = run_folder(spark, "incremental-ingest")
     _run_stream(incremental_ingest.run_incremental_ingest(
         spark, read_table_stream(spark, folder, "api_responses"), root, f"{root}/checkpoint"))
@@ -375,10 +370,8 @@ def resume_ingest_after_stop(spark, folder):
 
 def predict_missing_types(spark, folder):
     """Suggest a type for creatures with none, from a model trained on typed creatures."""
-    from tallgrass.plans.type_suggestions import predict_missing_types as predict
-
     wh = _wh(spark, folder)
-    return predict(wh.info, wh.base_stats, wh.moves)
+    return type_suggestions.predict_missing_types(wh.info, wh.base_stats, wh.moves)
 
 
 def move_jaccard_neighbors(spark, folder):

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -61,12 +60,3 @@ def run_folder(spark: SparkSession, name: str) -> str:
     """A fresh folder for one run's outputs under the shared checkpoint root."""
     root = checkpoint_root(spark).rstrip("/")
     return f"{root}/runs/{name}-{uuid.uuid4().hex[:12]}"
-
-
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so that a path can be used by local tools."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    return os.path.abspath(path)
