@@ -41,9 +41,10 @@ def build_session(master: str | None = None, app_name: str = "tallgrass",
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names in ``spark.checkpoint.dir``.
 
-    The session's setting wins. Only when none is configured (a local run or a
-    test) does this create a private folder and register it, so that
-    ``DataFrame.checkpoint()`` and the library's run folders work.
+    The session's setting wins. Only a local session without one (a test or a
+    run on one machine) gets a private temporary folder; on a cluster a missing
+    setting is an error, since a machine-local folder is not visible to the
+    other executors and does not survive losing the machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -51,6 +52,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a shared folder (for example on HDFS or S3)")
         configured = tempfile.mkdtemp(prefix="tallgrass-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
