@@ -7,6 +7,7 @@ a key is its row in the greatest batch id that holds the key.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,8 +23,8 @@ def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
     """All logged rows with their ``batch_id`` (an empty frame when nothing was logged yet)."""
     try:
         return spark.read.option("basePath", root).parquet(f"{root.rstrip('/')}/{BATCH_ID}=*")
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, {BATCH_ID} int")
 
