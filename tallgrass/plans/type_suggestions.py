@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallgrass.plans.current import STAT_NAMES, current_base_stats, stats_wide, upsert_current_entities
+from tallgrass.session import checkpoint_root
 
 MOVE_FEATURES = 1 << 12
 NUMERIC = ("height", "weight", *STAT_NAMES)
@@ -104,7 +105,12 @@ def suggest_types(suggester: TypeSuggester, creatures: DataFrame) -> DataFrame:
 
 
 def predict_missing_types(info: DataFrame, base_stats: DataFrame, moves: DataFrame) -> DataFrame:
-    """Suggested types for the creatures with no current type."""
-    features = creature_features(info, base_stats, moves)
+    """Suggested types for the creatures with no current type.
+
+    The feature table (one row per creature) is checkpointed to the shared
+    checkpoint folder once, since fitting, validation and scoring each read it.
+    """
+    checkpoint_root(info.sparkSession)
+    features = creature_features(info, base_stats, moves).checkpoint(eager=True)
     suggester = train_type_model(features)
     return suggest_types(suggester, features.where(F.size("types") == 0))
