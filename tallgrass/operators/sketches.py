@@ -1,9 +1,10 @@
 """Approximate aggregates with bounded memory per group.
 
-- Distinct counts use HyperLogLog++ (``approx_count_distinct``): a fixed-size
-  register array per group, merged across tasks. At a relative standard error
-  of 1% the sketch has 2^14 registers; below about 10,000 distinct values it
-  switches to linear counting, which is close to exact.
+- Distinct counts use the Apache DataSketches HLL sketch (``hll_sketch_agg``):
+  a small group is kept as a list of 26-bit hash coupons, which counts it
+  exactly in practice, and only a large group grows into 2^lg_k four-bit
+  registers (relative standard error 1.04 / 2^(lg_k/2), 0.8% at lg_k = 14).
+  Sketches merge across tasks, so a hot group never sits in one buffer.
 - Quantiles use the Greenwald-Khanna summary behind ``percentile_approx``,
   whose rank error is at most 1/accuracy of the group's size.
 - Heavy hitters use the frequent-items sketch behind ``approx_top_k``: a
@@ -18,9 +19,10 @@ from pyspark.sql import functions as F
 
 
 def approx_distinct_per_group(df: DataFrame, group: list[str], column: str, alias: str,
-                              rsd: float = 0.01) -> DataFrame:
+                              lg_k: int = 14) -> DataFrame:
     """Estimated distinct ``column`` values per group (a double)."""
-    return df.groupBy(*group).agg(F.approx_count_distinct(column, rsd).cast("double").alias(alias))
+    sketch = F.hll_sketch_agg(F.col(column), lg_k)
+    return df.groupBy(*group).agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
 
 
 def approx_quantiles(df: DataFrame, group: list[str], column: str, qs: list[float],

@@ -19,7 +19,7 @@ HEAVY_MOVE_THRESHOLD = 0.045
 
 
 def approx_learners_per_move(moves: DataFrame) -> DataFrame:
-    """Estimated distinct learners per move id (HyperLogLog++, 1% relative standard error)."""
+    """Estimated distinct learners per move id (HLL sketch, exact for small moves, 0.8% error beyond)."""
     return approx_distinct_per_group(moves, ["move_id"], "learned_by", "n_learners_est")
 
 
