@@ -21,14 +21,16 @@ def run_manifest(manifest: DataFrame, run_id: int | None = None) -> DataFrame:
 
 def load_lake_to_warehouse(spark: SparkSession, manifest: DataFrame, database: str,
                            read_dataset: Callable[[str], DataFrame], run_id: int | None = None,
-                           database_location: str | None = None) -> DataFrame:
+                           database_location: str | None = None, buckets: int | None = None) -> DataFrame:
     """Append every dataset of one run's manifest to the warehouse table named after its file.
 
     Manifest rows are applied one append each, in ``requested_at`` order; a
     path requested twice is appended twice. Appended rows are stamped with the
     row's ``requested_at`` as ``loaded_at``. An append whose columns differ
     from its table's fails the run. ``read_dataset`` maps a manifest path to
-    the lake dataset behind it. Returns (path, requested_at, table_name, n_rows).
+    the lake dataset behind it. Tables created by the run are bucketed on their
+    name column when ``buckets`` is given, so that the staging views over them
+    run without shuffles. Returns (path, requested_at, table_name, n_rows).
     """
     ensure_database(spark, database, database_location)
     # One run's manifest is a handful of rows (one per dataset and request).
@@ -37,6 +39,6 @@ def load_lake_to_warehouse(spark: SparkSession, manifest: DataFrame, database: s
     for r in requests:
         rows = stamp_load(read_dataset(r.path), r.requested_at)
         n = rows.count()
-        append_to_table(spark, rows, f"{database}.{r.table_name}")
+        append_to_table(spark, rows, f"{database}.{r.table_name}", buckets)
         report.append((r.path, r.requested_at, r.table_name, n))
     return spark.createDataFrame(report, "path string, requested_at timestamp, table_name string, n_rows bigint")

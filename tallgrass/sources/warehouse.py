@@ -19,6 +19,19 @@ from tallgrass.sources.tables import table_path
 # Rows per written file on append, so that one load becomes bounded files.
 ROWS_PER_FILE = 500_000
 
+# The column each warehouse table joins to creatures by. Tables bucketed on it
+# (with the same bucket count) let the staging views deduplicate and join
+# without any shuffle: a bucket scan is already hash-partitioned by the name,
+# which satisfies both the DISTINCTs (the name is among their columns) and the
+# join on name.
+NAME_COLUMNS = {
+    "creature_info": "name",
+    "creature_generations": "creature_name",
+    "creature_moves": "learned_by",
+    "creature_habitats": "creature_name",
+    "creature_base_stats": "creature_name",
+}
+
 
 class SchemaMismatch(ValueError):
     """An append's columns differ from the target table's."""
@@ -41,20 +54,26 @@ def _columns(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
-def append_to_table(spark: SparkSession, df: DataFrame, table: str) -> None:
+def append_to_table(spark: SparkSession, df: DataFrame, table: str, buckets: int | None = None) -> None:
     """Append ``df`` to catalog table ``table``, creating it when absent.
 
-    Raises :class:`SchemaMismatch` when the table exists with other column
-    names or types; nothing is written then.
+    A table created here with ``buckets`` is bucketed on its name column (see
+    :data:`NAME_COLUMNS`); later appends keep the bucketing. Raises
+    :class:`SchemaMismatch` when the table exists with other column names or
+    types; nothing is written then.
     """
     if spark.catalog.tableExists(table):
         have, got = _columns(spark.table(table).schema), _columns(df.schema)
         if have != got:
             raise SchemaMismatch(f"append to {table} rejected: table has {have}, rows have {got}")
         df.write.option("maxRecordsPerFile", ROWS_PER_FILE).insertInto(table)
-    else:
-        (df.write.format("parquet").option("compression", "snappy")
-         .option("maxRecordsPerFile", ROWS_PER_FILE).saveAsTable(table))
+        return
+    writer = (df.write.format("parquet").option("compression", "snappy")
+              .option("maxRecordsPerFile", ROWS_PER_FILE))
+    base_name = table.rsplit(".", 1)[-1]
+    if buckets and base_name in NAME_COLUMNS:
+        writer = writer.bucketBy(buckets, NAME_COLUMNS[base_name])
+    writer.saveAsTable(table)
 
 
 def was_loaded(spark: SparkSession, table: str, loaded_at) -> bool:

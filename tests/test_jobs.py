@@ -130,3 +130,22 @@ def test_dashboard_refresh_replaces_the_table(spark, sf001, scratch_dir):
     location_2 = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()[1]
     assert first == second == spark.table(table).count()
     assert location_1 != location_2
+
+
+def test_bucketed_warehouse_views_need_no_shuffle(spark, sf01, scratch_dir):
+    database = scratch_database(spark, scratch_dir)
+    for t in schemas.WAREHOUSE_TABLES:
+        append_to_table(spark, read_table(spark, sf01, t), f"{database}.{t}", buckets=8)
+        # A second append keeps the bucketing.
+        append_to_table(spark, read_table(spark, sf01, t).limit(50), f"{database}.{t}")
+    bucketed = Warehouse.from_database(spark, database)
+    plain = Warehouse(*(df.unionByName(df.limit(50)) for df in
+                        (Warehouse.from_folder(spark, sf01).by_name().values())))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name in ("stg_moves", "stg_generations", "stg_stats"):
+            df = staging.view_rows(spark, bucketed, name)
+            assert "Exchange" not in df._jdf.queryExecution().executedPlan().toString()
+            assert sorted(df.collect()) == sorted(staging.view_rows(spark, plain, name).collect())
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
