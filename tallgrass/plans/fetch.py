@@ -9,8 +9,8 @@
 4. Fetch every detail URL the listings announce, once per distinct URL.
 
 The result is the fetch log (``api_responses`` rows); listing and detail
-fetches are written to ``log_root`` as they complete, so later steps and
-retries of the job reread them instead of fetching again.
+fetches are written to a new folder under ``log_root`` as they complete, so
+later steps and retries of the job reread them instead of fetching again.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallgrass.plans.crawl import current_fetches, failed_listing_pages, parse_listing_pages
 from tallgrass.plans.ingest import IncompleteCrawl
-from tallgrass.sources.lake import write_dataset
+from tallgrass.sources.lake import new_version, write_dataset
 
 Fetch = Callable[[DataFrame], DataFrame]
 
@@ -64,7 +64,7 @@ def _next_links(pages: DataFrame) -> DataFrame:
 def crawl_catalog(spark: SparkSession, seeds: list[tuple[str, str]], fetch: Fetch, log_root: str,
                   max_link_rounds: int = 1000) -> DataFrame:
     """Crawl from the ``seeds`` (resource, first listing URL) with ``fetch``; returns the fetch log."""
-    root = log_root.rstrip("/")
+    root = f"{log_root.rstrip('/')}/crawl={new_version()}"
     write_dataset(fetch(listing_requests(spark, seeds)), f"{root}/listing/round=0")
     first = spark.read.parquet(f"{root}/listing/round=0")
     write_dataset(fetch(remaining_page_requests(first)), f"{root}/listing/round=1")

@@ -17,7 +17,7 @@ from tallgrass.plans import crawl
 from tallgrass.plans.crawl import (
     BASE_STAT_ROWS_SQL, CREATURE_TYPE_ROWS_SQL, DETAIL_REJECTIONS_SQL, GENERATION_SPECIES_ROWS_SQL,
     HABITAT_SPECIES_ROWS_SQL, MOVE_LEARNER_ROWS_SQL)
-from tallgrass.sources.lake import write_dataset
+from tallgrass.sources.lake import read_dataset, write_version
 
 QUARANTINE = "quarantine"
 
@@ -36,9 +36,11 @@ def check_listings(current: DataFrame) -> None:
 def ingest_catalog_to_lake(spark: SparkSession, responses: DataFrame, lake_root: str) -> DataFrame:
     """Write the five raw datasets and the quarantine of one crawl under ``lake_root``.
 
-    ``<lake_root>/<dataset>`` is replaced on every run. The quarantine, the
-    current detail fetches that cannot be extracted with their reason, is
-    written first. Returns (dataset, n_rows) counted from the written data.
+    Every run replaces ``<lake_root>/<dataset>`` with a new version (see
+    :mod:`tallgrass.sources.lake`); read it with :func:`read_lake_dataset`.
+    The quarantine, the current detail fetches that cannot be extracted with
+    their reason, is written first. Returns (dataset, n_rows) counted from the
+    written data.
     """
     current = crawl.current_fetches(responses).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -48,9 +50,8 @@ def ingest_catalog_to_lake(spark: SparkSession, responses: DataFrame, lake_root:
         outputs += [(name, crawl.extract(checked, name)) for name in schemas.RAW_DATASETS]
         report = []
         for name, df in outputs:
-            path = f"{lake_root.rstrip('/')}/{name}"
-            write_dataset(df, path)
-            report.append((name, spark.read.parquet(path).count()))
+            folder = write_version(df, lake_dataset_path(lake_root, name))
+            report.append((name, spark.read.parquet(folder).count()))
     finally:
         current.unpersist()
     return spark.createDataFrame(report, "dataset string, n_rows bigint")
@@ -60,6 +61,11 @@ def lake_dataset_path(lake_root: str, dataset: str) -> str:
     return f"{lake_root.rstrip('/')}/{dataset}"
 
 
+def read_lake_dataset(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
+    """The current version of one dataset of the lake."""
+    return read_dataset(spark, lake_dataset_path(lake_root, dataset))
+
+
 def stamp_load(df: DataFrame, loaded_at) -> DataFrame:
     """A raw dataset as a warehouse append: the load time added as ``loaded_at``."""
     return df.withColumn("loaded_at", F.lit(loaded_at).cast("timestamp"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tallgrass.functions.columns import (clean_name, has_non_ascii, has_surrounding_space, has_upper_case,
                                          name_problems, table_name_from_path)
 from tallgrass.plans.staging import view_rows
-from tallgrass.sources.lake import write_dataset
+from tallgrass.sources.lake import write_version
 from tallgrass.sources.tables import Warehouse
 
 
@@ -178,23 +178,24 @@ def load_row_counts(wh: Warehouse) -> DataFrame:
 def compact_repeated_loads(spark: SparkSession, wh: Warehouse, target_folder: str) -> DataFrame:
     """Rewrite each warehouse table without exactly repeated rows under ``target_folder``.
 
+    Each table is written as a new version of ``<target_folder>/<table>``.
+
     Rows equal in every column (loaded_at included, nulls equal) are kept once;
     the schema is kept. Returns (table_name, n_rows before, n_distinct after),
     the latter counted from the rewritten table.
     """
     report = []
     for table, df in wh.by_name().items():
-        path = f"{target_folder.rstrip('/')}/{table}"
         # Each distinct row with its number of copies: the table is scanned once
         # for both the rewrite and the count of rows before it.
         copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
                   .persist(StorageLevel.MEMORY_AND_DISK))
         try:
-            write_dataset(copies.drop("_copies"), path)
+            folder = write_version(copies.drop("_copies"), f"{target_folder.rstrip('/')}/{table}")
             n_rows = copies.agg(F.sum("_copies")).first()[0] or 0
         finally:
             copies.unpersist()
-        report.append((table, int(n_rows), spark.read.parquet(path).count()))
+        report.append((table, int(n_rows), spark.read.parquet(folder).count()))
     return spark.createDataFrame(report, "table_name string, n_rows bigint, n_distinct bigint")
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallgrass import schemas
-from tallgrass.plans.ingest import ingest_catalog_to_lake, lake_dataset_path, stamp_load
+from tallgrass.plans.ingest import ingest_catalog_to_lake, read_lake_dataset, stamp_load
 from tallgrass.plans.questions import dashboard_answers
 from tallgrass.plans.staging import publish_views
 from tallgrass.sources.lake import publish_version
@@ -43,7 +43,7 @@ def refresh_catalog(spark: SparkSession, responses: DataFrame, database: str, la
         table = f"{database}.{dataset}"
         if was_loaded(spark, table, run_time):
             continue
-        rows = stamp_load(spark.read.parquet(lake_dataset_path(lake_root, dataset)), run_time)
+        rows = stamp_load(read_lake_dataset(spark, lake_root, dataset), run_time)
         append_to_table(spark, rows, table)
     publish_views(spark, database, report=False)
     return refresh_dashboard_answers(spark, Warehouse.from_database(spark, database),

@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallgrass.sources.lake import write_version
 from tallgrass.sources.tables import Warehouse
 
 # Distinct (id, name) of creature_info: the join keys of the member tables.
@@ -203,14 +204,14 @@ def publish_views(spark: SparkSession, database: str, limit: int | None = None,
 def materialize_views(spark: SparkSession, wh: Warehouse, target_folder: str) -> DataFrame:
     """Store the six full views as Parquet tables under ``target_folder``.
 
-    Each table replaces the previous run's (overwrite). Returns (table_name,
-    n_rows), counted from the written tables.
+    Each run writes a new version of ``<target_folder>/<view>``, which replaces
+    the previous run's for readers (:func:`tallgrass.sources.lake.read_dataset`).
+    Returns (table_name, n_rows), counted from the written tables.
     """
     counts = []
     for name in VIEWS:
-        path = f"{target_folder.rstrip('/')}/{name}"
-        view_rows(spark, wh, name).write.mode("overwrite").parquet(path)
-        counts.append((name, spark.read.parquet(path).count()))
+        folder = write_version(view_rows(spark, wh, name), f"{target_folder.rstrip('/')}/{name}")
+        counts.append((name, spark.read.parquet(folder).count()))
     return spark.createDataFrame(counts, "table_name string, n_rows bigint")
 
 

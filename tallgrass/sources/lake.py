@@ -1,25 +1,53 @@
-"""The lake: Parquet datasets on any Hadoop-compatible path.
+"""The lake: Parquet datasets on any Hadoop-compatible path, replaced by versions.
 
-Datasets are Snappy-compressed Parquet directories. Replacing a dataset is an
-overwrite of its directory. Tables that readers must never see half-written are
-published as versions: each refresh writes a new version folder and then
-points the catalog table at it in one metadata change.
+Writing never deletes. A dataset at ``path`` is a folder of versions
+(``<path>/version=v<utc time>-<id>``); replacing the dataset writes a new
+version, and readers take the greatest one, so a run that fails part-way leaves
+the previous version current, and a reader never sees half of a replacement.
+Old versions stay until an operator's retention policy removes them.
+
+Tables that catalog readers use are published the same way: the rows go to a
+new version folder and the catalog table is then pointed at it in one metadata
+change.
 """
 
 from __future__ import annotations
 
 import uuid
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+VERSION = "version"
+
+
+def new_version() -> str:
+    """A version name that sorts after every earlier one (UTC time, then a random id)."""
+    return f"v{datetime.now(timezone.utc):%Y%m%dT%H%M%S%f}-{uuid.uuid4().hex[:8]}"
 
 
-def write_dataset(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write ``df`` as Snappy Parquet at ``path``, replacing what is there by default."""
-    df.write.mode(mode).option("compression", "snappy").parquet(path)
+def write_dataset(df: DataFrame, path: str) -> None:
+    """Write ``df`` as Snappy Parquet at a new ``path``; an existing path is an error."""
+    df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
+
+
+def write_version(df: DataFrame, path: str) -> str:
+    """Replace dataset ``path`` by ``df``: write it as a new version and return the version folder."""
+    folder = f"{path.rstrip('/')}/{VERSION}={new_version()}"
+    write_dataset(df, folder)
+    return folder
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    """The current (greatest) version of dataset ``path``.
+
+    The version is a partition column of the folder, so the filter on the
+    greatest one prunes the scan to that version's files.
+    """
+    versions = spark.read.parquet(path)
+    latest = versions.select(F.max(VERSION)).first()[0]
+    return versions.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
 
 
 def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str) -> str:
@@ -30,7 +58,7 @@ def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str) -
     (``ALTER TABLE ... SET LOCATION``), so readers see the old rows or the new
     ones, never a mix. Returns the version folder.
     """
-    version = f"{root.rstrip('/')}/version={uuid.uuid4().hex}"
+    version = f"{root.rstrip('/')}/{VERSION}={new_version()}"
     write_dataset(df, version)
     if spark.catalog.tableExists(table):
         spark.sql(f"ALTER TABLE {table} SET LOCATION '{version}'")

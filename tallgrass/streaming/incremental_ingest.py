@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from tallgrass import schemas
 from tallgrass.plans import crawl
 from tallgrass.plans.ingest import QUARANTINE, IncompleteCrawl
-from tallgrass.sources.lake import write_dataset
+from tallgrass.sources.lake import write_version
 from tallgrass.streaming.batch_log import BATCH_ID, read_log, write_batch
 
 INDEX = "_fetch_index"
@@ -46,8 +46,7 @@ def run_incremental_ingest(spark: SparkSession, responses_stream: DataFrame, wor
         # The batch's current fetches are written once and reread for the six
         # outputs, instead of recomputing the stateful batch for each write.
         index_root = _log_root(work_root, INDEX)
-        write_batch(batch, index_root, batch_id)
-        current = spark.read.parquet(f"{index_root}/{BATCH_ID}={batch_id}")
+        current = spark.read.parquet(write_batch(batch, index_root, batch_id))
         checked = crawl.checked_details(current)
         write_batch(crawl.validate_detail_documents(current), _log_root(work_root, QUARANTINE), batch_id)
         for name in schemas.RAW_DATASETS:
@@ -78,7 +77,6 @@ def finalize_ingest(spark: SparkSession, work_root: str, lake_root: str) -> Data
         log = read_log(spark, _log_root(work_root, name), ", ".join(
             ["url string"] * bool(key) + [_ddl(schema)]))
         rows = log.join(last, ["url", BATCH_ID], "left_semi").select(*(f.name for f in schema.fields))
-        path = f"{lake_root.rstrip('/')}/{name}"
-        write_dataset(rows, path)
-        report.append((name, spark.read.parquet(path).count()))
+        folder = write_version(rows, f"{lake_root.rstrip('/')}/{name}")
+        report.append((name, spark.read.parquet(folder).count()))
     return spark.createDataFrame(report, "dataset string, n_rows bigint")

@@ -27,7 +27,7 @@ def test_ingest_writes_the_extracted_rows_and_replaces_them(spark, sf001, scratc
     second = {r.dataset: r.n_rows for r in
               ingest.ingest_catalog_to_lake(spark, responses.orderBy(F.rand(7)), lake).collect()}
     assert first == second
-    moves = spark.read.parquet(f"{lake}/creature_moves")
+    moves = ingest.read_lake_dataset(spark, lake, "creature_moves")
     assert moves.schema == schemas.CREATURE_MOVES
     expected = queries.extract_moves(spark, sf001)
     assert moves.exceptAll(expected).count() == 0 and expected.exceptAll(moves).count() == 0

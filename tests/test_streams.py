@@ -83,7 +83,7 @@ def test_incremental_ingest_resumes_after_a_failed_write(spark, sf01, scratch_di
     got = {r.dataset: r.n_rows for r in incremental_ingest.finalize_ingest(spark, work, lake).collect()}
     want = {r.dataset: r.n_rows for r in queries.ingest_catalog_to_lake(spark, sf01).collect()}
     assert got == want
-    moves = spark.read.parquet(f"{lake}/creature_moves")
+    moves = ingest.read_lake_dataset(spark, lake, "creature_moves")
     expected = queries.extract_moves(spark, sf01)
     assert moves.exceptAll(expected).count() == 0 and expected.exceptAll(moves).count() == 0
 
