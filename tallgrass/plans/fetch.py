@@ -43,11 +43,18 @@ def _pages(fetched: DataFrame) -> DataFrame:
         F.try_variant_get(doc, "$.next", "string").alias("next"))
 
 
+# A first page whose next link pages by offset, with a known count and page
+# size, announces all further pages at once; any other next link is followed.
+def _fans_out():
+    return (F.col("next").isNotNull() & F.col("next").rlike(r"[?&]offset=\d+")
+            & F.col("count").isNotNull() & (F.coalesce(F.col("page_size"), F.lit(0)) > 0))
+
+
 def remaining_page_requests(first_pages: DataFrame) -> DataFrame:
     """Requests for every further listing page, derived from the first page's count."""
-    pages = _pages(first_pages).where(F.col("next").isNotNull() & (F.col("page_size") > 0))
+    pages = _pages(first_pages).where(_fans_out())
     offsets = F.sequence(F.col("page_size").cast("bigint"), F.col("count") - 1, F.col("page_size").cast("bigint"))
-    paged = pages.where(F.col("next").rlike(r"[?&]offset=\d+"))
+    paged = pages
     return paged.select(
         "resource", F.lit("listing").alias("kind"), F.lit(None).cast("string").alias("list_name"),
         F.explode(offsets).alias("offset"), "next").select(
@@ -56,7 +63,7 @@ def remaining_page_requests(first_pages: DataFrame) -> DataFrame:
 
 
 def _next_links(pages: DataFrame) -> DataFrame:
-    linked = _pages(pages).where(F.col("next").isNotNull() & ~F.col("next").rlike(r"[?&]offset=\d+"))
+    linked = _pages(pages).where(F.col("next").isNotNull() & ~_fans_out())
     return linked.select("resource", F.lit("listing").alias("kind"),
                          F.lit(None).cast("string").alias("list_name"), F.col("next").alias("url"))
 

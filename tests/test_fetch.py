@@ -47,7 +47,7 @@ def test_transport_failing_past_the_retries_fails(spark):
         fetch(_requests(spark, ["mem://c/down/"])).collect()
 
 
-def _api(pages: int, per_page: int, fail_listing: bool = False):
+def _api(pages: int, per_page: int, fail_listing: bool = False, with_count: bool = True):
     """A made-up paged API with ``pages`` listing pages of creature detail URLs."""
     total = pages * per_page
 
@@ -60,7 +60,10 @@ def _api(pages: int, per_page: int, fail_listing: bool = False):
                        for i in range(offset, min(offset + per_page, total))]
             nxt = f"mem://api/creature/?offset={offset + per_page}&limit={per_page}" \
                 if offset + per_page < total else None
-            return 200, json.dumps({"count": total, "next": nxt, "previous": None, "results": results})
+            page = {"next": nxt, "previous": None, "results": results}
+            if with_count:
+                page["count"] = total
+            return 200, json.dumps(page)
         i = int(url.rstrip("/").rsplit("/", 1)[-1])
         return 200, json.dumps({"id": i, "name": f"c{i}", "height": 1, "weight": 2, "types": [], "stats": []})
 
@@ -81,3 +84,10 @@ def test_crawl_fails_on_a_failed_listing_page(spark, scratch_dir):
     fetch = fetcher(_api(pages=3, per_page=5, fail_listing=True), concurrency=2, retries=1, sleep=lambda s: None)
     with pytest.raises(IncompleteCrawl):
         crawl_catalog(spark, [("creature", "mem://api/creature/?offset=0&limit=5")], fetch, scratch_dir)
+
+
+def test_crawl_follows_next_links_without_a_count(spark, scratch_dir):
+    fetch = fetcher(_api(pages=3, per_page=4, with_count=False), concurrency=2, sleep=lambda s: None)
+    log = crawl_catalog(spark, [("creature", "mem://api/creature/?offset=0&limit=4")], fetch, scratch_dir)
+    assert log.where(F.col("kind") == "listing").count() == 3
+    assert log.where(F.col("kind") == "detail").select("url").distinct().count() == 12

@@ -138,3 +138,13 @@ def test_column_functions(spark):
     assert [tuple(r) for r in got] == [
         (12, "creature_moves", "space,case"), (12, "creature_info", "non_ascii"),
         (None, "creature_habitats", ""), (None, "creature_base_stats", "space,case,non_ascii")]
+
+
+def test_empty_log_gives_empty_typed_datasets(spark):
+    empty = spark.createDataFrame([], schemas.API_RESPONSES)
+    checked = crawl.checked_details(crawl.current_fetches(empty))
+    for name, schema in schemas.RAW_DATASETS.items():
+        df = crawl.extract(checked, name)
+        assert [(f.name, f.dataType) for f in df.schema.fields] == [(f.name, f.dataType) for f in schema.fields]
+        assert df.count() == 0
+    assert crawl.validate_detail_documents(crawl.current_fetches(empty)).count() == 0
