@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 
 from tallgrass.functions.columns import (clean_name, has_non_ascii, has_surrounding_space, has_upper_case,
                                          name_problems, table_name_from_path)
-from tallgrass.plans.staging import view_rows
+from tallgrass.plans.staging import (
+    GENERATION_OF_EACH_CREATURE_SQL, HABITAT_OF_EACH_CREATURE_SQL, MOVES_WITH_ACCURACY_SQL,
+    STATS_BY_NAME_SQL, view_rows)
 from tallgrass.sources.lake import write_version
 from tallgrass.sources.tables import Warehouse
 
@@ -403,3 +405,17 @@ SELECT q.run_id, q.path, q.table_name, q.requested_at, p.loaded_at, coalesce(p.n
 FROM req q LEFT JOIN per_request p
   ON p.table_name = q.table_name AND p.requested_at = q.requested_at AND p.path = q.path
 """
+
+
+VIEW_PRESENCE_SQL = f"""
+WITH ids AS (SELECT DISTINCT id FROM creature_info),
+f AS (
+  SELECT ids.id,
+    ids.id IN (SELECT creature_id FROM ({GENERATION_OF_EACH_CREATURE_SQL})) AS in_generations,
+    ids.id IN (SELECT creature_id FROM ({HABITAT_OF_EACH_CREATURE_SQL})) AS in_habitats,
+    ids.id IN (SELECT creature_id FROM ({MOVES_WITH_ACCURACY_SQL})) AS in_moves,
+    ids.id IN (SELECT creature_id FROM ({STATS_BY_NAME_SQL})) AS in_stats
+  FROM ids
+)
+SELECT * FROM f WHERE NOT (in_generations AND in_habitats AND in_moves AND in_stats)
+"""

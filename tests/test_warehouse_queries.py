@@ -22,7 +22,7 @@ CASES = [
     (queries.entities_without_moves, quality.CREATURES_WITHOUT_MOVES_SQL),
     (queries.load_row_counts, quality.ROWS_PER_LOAD_SQL),
     (queries.compact_repeated_loads, quality.REPEATED_ROWS_SQL),
-    (queries.entities_missing_from_views, analytics.VIEW_PRESENCE_SQL),
+    (queries.entities_missing_from_views, quality.VIEW_PRESENCE_SQL),
     (queries.learners_per_move, analytics.LEARNERS_PER_MOVE_SQL),
     (queries.most_learned_moves, analytics.TOP_10_MOVES_BY_LEARNERS_SQL),
     (queries.move_accuracy_histogram, analytics.ACCURACY_BUCKETS_SQL),
