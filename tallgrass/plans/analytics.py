@@ -346,6 +346,38 @@ def generation_habitat_overlap(spark: SparkSession, wh: Warehouse) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("n_creatures")))
 
 
+
+def type_move_signature(info: DataFrame, moves: DataFrame, k: int = 5, min_creatures: int = 3) -> DataFrame:
+    """For each current type, the ``k`` moves its creatures learn most often relative to the catalog.
+
+    Creatures are the current creatures (by name) that learn at least one move.
+    For type T and move M, ``share_in_type`` is the fraction of T's creatures
+    that learn M, ``share_overall`` the fraction of all creatures that do, and
+    ``lift`` their ratio. Only pairs learned by at least ``min_creatures`` of
+    T's creatures count. Ranked per type by lift descending, then move id; the
+    window runs over one row per (type, move), so its groups are bounded by
+    the number of moves.
+    """
+    current = cur.upsert_current_entities(info).select(F.col("name").alias("learned_by"), "types")
+    learned = moves.select("learned_by", "move_id").distinct().join(
+        current.select("learned_by").distinct(), "learned_by", "left_semi")
+    typed = current.select("learned_by", F.explode("types").alias("type")).distinct() \
+        .join(learned.select("learned_by").distinct(), "learned_by", "left_semi")
+    n_all = learned.select(F.count_distinct("learned_by")).scalar()
+    per_move = learned.groupBy("move_id").agg(F.count(F.lit(1)).alias("n_move"))
+    per_type = typed.groupBy("type").agg(F.count(F.lit(1)).alias("n_type"))
+    pairs = (learned.join(typed, "learned_by").groupBy("type", "move_id")
+             .agg(F.count(F.lit(1)).alias("n_with")).where(F.col("n_with") >= min_creatures))
+    scored = (pairs.join(per_type, "type").join(per_move, "move_id")
+              .select("type", "move_id", "n_with",
+                      (F.col("n_with") / F.col("n_type")).alias("share_in_type"),
+                      (F.col("n_move") / n_all).alias("share_overall")))
+    scored = scored.withColumn("lift", F.col("share_in_type") / F.col("share_overall"))
+    by_type = Window.partitionBy("type").orderBy(F.desc("lift"), "move_id")
+    return (scored.withColumn("rank", F.row_number().over(by_type)).where(F.col("rank") <= k)
+            .select("type", F.col("rank").cast("int").alias("rank"), "move_id", "n_with",
+                    "share_in_type", "share_overall", "lift"))
+
 # Reference SQL (DuckDB) for the questions above, composed from the plain view
 # and current-state readings; tests compare the Spark plans with it.
 
@@ -557,3 +589,30 @@ FROM ({GENERATION_OF_EACH_CREATURE_SQL}) g JOIN ({HABITAT_OF_EACH_CREATURE_SQL})
   ON g.creature_id = h.creature_id
 GROUP BY 1, 2
 """
+
+
+TYPE_MOVE_SIGNATURE_SQL = f"""
+WITH c AS ({CURRENT_ENTITIES_SQL}),
+lm AS (SELECT DISTINCT learned_by, move_id FROM creature_moves WHERE learned_by IN (SELECT name FROM c)),
+creatures AS (SELECT DISTINCT learned_by FROM lm),
+t AS (
+  SELECT DISTINCT c.name AS learned_by, unnest(c.types) AS type FROM c
+  WHERE c.name IN (SELECT learned_by FROM creatures)
+),
+pairs AS (
+  SELECT t.type, lm.move_id, count(*) AS n_with FROM lm JOIN t USING (learned_by)
+  GROUP BY 1, 2 HAVING count(*) >= 3
+),
+scored AS (
+  SELECT p.type, p.move_id, p.n_with,
+    p.n_with / (SELECT count(*) FROM t t2 WHERE t2.type = p.type) AS share_in_type,
+    (SELECT count(*) FROM lm l2 WHERE l2.move_id = p.move_id) / (SELECT count(*) FROM creatures) AS share_overall
+  FROM pairs p
+), ranked AS (
+  SELECT *, share_in_type / share_overall AS lift,
+    row_number() OVER (PARTITION BY type ORDER BY share_in_type / share_overall DESC, move_id) AS rank
+  FROM scored
+)
+SELECT type, rank::INTEGER AS rank, move_id, n_with, share_in_type, share_overall, lift
+FROM ranked WHERE rank <= 5
+"""

@@ -388,3 +388,8 @@ def load_run_reconciliation(spark, folder):
 
 def generation_habitat_overlap(spark, folder):
     return analytics.generation_habitat_overlap(spark, _wh(spark, folder))
+
+
+def type_move_signature(spark, folder):
+    wh = _wh(spark, folder)
+    return analytics.type_move_signature(wh.info, wh.moves)

@@ -46,6 +46,7 @@ CASES = [
     (queries.crawl_retry_outcomes, quality.CRAWL_RETRY_OUTCOMES_SQL),
     (queries.load_run_reconciliation, quality.LOAD_RUN_RECONCILIATION_SQL),
     (queries.generation_habitat_overlap, analytics.GENERATION_HABITAT_OVERLAP_SQL),
+    (queries.type_move_signature, analytics.TYPE_MOVE_SIGNATURE_SQL),
 ]
 
 
