@@ -419,3 +419,29 @@ f AS (
 )
 SELECT * FROM f WHERE NOT (in_generations AND in_habitats AND in_moves AND in_stats)
 """
+
+
+def stale_documents(current: DataFrame, max_age_hours: float = 24.0, as_of=None) -> DataFrame:
+    """Detail URLs whose current fetch is more than ``max_age_hours`` old, for partial recrawls.
+
+    Age is measured to ``as_of`` (default: the latest fetch in the log, so a
+    rerun over the same log gives the same list). Output: (url, resource,
+    status, fetched_at, age_hours).
+    """
+    details = current.where(F.col("kind") == "detail")
+    reference = current.select(F.max("fetched_at")).scalar() if as_of is None else F.lit(as_of).cast("timestamp")
+    age = (F.unix_micros(reference) - F.unix_micros(F.col("fetched_at"))) / F.lit(3.6e9)
+    return (details.select("url", "resource", "status", "fetched_at", age.alias("age_hours"))
+            .where(F.col("age_hours") > F.lit(max_age_hours)))
+
+
+STALE_DOCUMENTS_SQL = """
+WITH f AS (SELECT DISTINCT url, fetched_at, resource, kind, status FROM api_responses),
+cur AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC) AS rn FROM f)
+  WHERE rn = 1
+), ref AS (SELECT max(fetched_at) AS t FROM cur)
+SELECT url, resource, status, fetched_at, (epoch_us(ref.t) - epoch_us(fetched_at)) / 3.6e9 AS age_hours
+FROM cur, ref
+WHERE kind = 'detail' AND (epoch_us(ref.t) - epoch_us(fetched_at)) / 3.6e9 > 24
+"""

@@ -393,3 +393,7 @@ def generation_habitat_overlap(spark, folder):
 def type_move_signature(spark, folder):
     wh = _wh(spark, folder)
     return analytics.type_move_signature(wh.info, wh.moves)
+
+
+def stale_documents(spark, folder):
+    return quality.stale_documents(_current(spark, folder))

@@ -47,6 +47,7 @@ CASES = [
     (queries.load_run_reconciliation, quality.LOAD_RUN_RECONCILIATION_SQL),
     (queries.generation_habitat_overlap, analytics.GENERATION_HABITAT_OVERLAP_SQL),
     (queries.type_move_signature, analytics.TYPE_MOVE_SIGNATURE_SQL),
+    (queries.stale_documents, quality.STALE_DOCUMENTS_SQL),
 ]
 
 
