@@ -31,6 +31,21 @@ def _assign(x: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]
     return d.argmin(axis=1), d
 
 
+def _pack(id_col: str, features: list[str]):
+    """Each Arrow batch of points as one row of arrays, so rounds move few, wide rows."""
+    def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                yield pd.DataFrame({"ids": [pdf[id_col].to_numpy(dtype=np.int64)],
+                                    **{f: [pdf[f].to_numpy(dtype=float)] for f in features}})
+
+    return pack
+
+
+def _points(pdf_row, features: list[str]) -> np.ndarray:
+    return np.column_stack([np.asarray(pdf_row[f], dtype=float) for f in features])
+
+
 def _round_summaries(features: list[str], used: np.ndarray, before: np.ndarray | None):
     k, dim = used.shape
 
@@ -39,16 +54,16 @@ def _round_summaries(features: list[str], used: np.ndarray, before: np.ndarray |
         sums = np.zeros((k, dim))
         changed = 0
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            if len(x) == 0:
-                continue
-            labels, _ = _assign(x, used)
-            sizes += np.bincount(labels, minlength=k)
-            np.add.at(sums, labels, x)
-            if before is None:
-                changed += len(x)
-            else:
-                changed += int((labels != _assign(x, before)[0]).sum())
+            for _, row in pdf.iterrows():
+                x = _points(row, features)
+                labels, _ = _assign(x, used)
+                sizes += np.bincount(labels, minlength=k)
+                np.add.at(sums, labels, x)
+                if before is None:
+                    changed += len(x)
+                else:
+                    changed += int((labels != _assign(x, before)[0]).sum())
+        # One row per partition, whatever the number of points.
         yield pd.DataFrame({"sizes": [sizes.tolist()], "sums": [sums.ravel().tolist()],
                             "changed": [changed]})
 
@@ -58,11 +73,12 @@ def _round_summaries(features: list[str], used: np.ndarray, before: np.ndarray |
 def _label(id_col: str, features: list[str], used: np.ndarray, moved: np.ndarray):
     def label(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            x = pdf[features].to_numpy(dtype=float)
-            labels, _ = _assign(x, used)
-            dist = np.sqrt(((x - moved[labels]) ** 2).sum(axis=1)) if len(x) else np.zeros(0)
-            yield pd.DataFrame({id_col: pdf[id_col].to_numpy(), "cluster": labels.astype(np.int32),
-                                "distance": dist})
+            for _, row in pdf.iterrows():
+                x = _points(row, features)
+                labels, _ = _assign(x, used)
+                dist = np.sqrt(((x - moved[labels]) ** 2).sum(axis=1))
+                yield pd.DataFrame({id_col: np.asarray(row["ids"], dtype=np.int64),
+                                    "cluster": labels.astype(np.int32), "distance": dist})
 
     return label
 
@@ -72,12 +88,15 @@ def kmeans(points: DataFrame, id_col: str, features: list[str], initial: list[li
     """Cluster ``points`` starting from the ``initial`` centres.
 
     Returns (rows of id, cluster and distance to the final centre, the final
-    centres, rounds run). ``points`` is checkpointed to the shared checkpoint
-    folder (a lineage-free reread) and cached, so rounds read memory; a lost
-    cached block is rebuilt from the checkpoint.
+    centres, rounds run). The points' Arrow batches are packed into one row of
+    arrays each and checkpointed to the shared checkpoint folder (a lineage-free
+    reread that survives executor loss) and cached, so a round moves a few wide
+    rows into Python instead of every point.
     """
     checkpoint_root(points.sparkSession)
-    data = points.select(id_col, *features).checkpoint(eager=True).cache()
+    data = points.select(id_col, *features)
+    packed_schema = "ids array<bigint>, " + ", ".join(f"{f} array<double>" for f in features)
+    packed = data.mapInPandas(_pack(id_col, features), packed_schema).checkpoint(eager=True).cache()
     used = np.asarray(initial, dtype=float)
     k, dim = used.shape
     before: np.ndarray | None = None
@@ -87,7 +106,7 @@ def kmeans(points: DataFrame, id_col: str, features: list[str], initial: list[li
     while rounds < max_rounds:
         rounds += 1
         # One row per partition: the driver receives as many rows as there are partitions.
-        parts = data.mapInPandas(_round_summaries(features, used, before), summary_schema).collect()
+        parts = packed.mapInPandas(_round_summaries(features, used, before), summary_schema).collect()
         sizes = np.sum([np.asarray(p["sizes"], dtype=np.int64) for p in parts], axis=0)
         sums = np.sum([np.asarray(p["sums"], dtype=float).reshape(k, dim) for p in parts], axis=0)
         changed = sum(p["changed"] for p in parts)
@@ -99,5 +118,5 @@ def kmeans(points: DataFrame, id_col: str, features: list[str], initial: list[li
         if rounds < max_rounds:
             before, used = used, moved
     schema = f"{id_col} bigint, cluster int, distance double"
-    result = data.mapInPandas(_label(id_col, features, used, moved), schema)
+    result = packed.mapInPandas(_label(id_col, features, used, moved), schema)
     return result, moved.tolist(), rounds

@@ -26,6 +26,7 @@ from tallgrass.plans.current import CURRENT_BASE_STATS_SQL, CURRENT_ENTITIES_SQL
 from tallgrass.plans.staging import (
     GENERATION_OF_EACH_CREATURE_SQL, HABITAT_OF_EACH_CREATURE_SQL, MOVES_WITH_ACCURACY_SQL,
     TYPES_OF_EACH_CREATURE_SQL, view_rows)
+from tallgrass.session import checkpoint_root
 from tallgrass.sources.tables import Warehouse
 
 
@@ -321,7 +322,9 @@ def stat_clusters(base_stats: DataFrame, k: int = 8, max_rounds: int = 100) -> D
     """
     wide = stats_wide(base_stats)
     complete = reduce(lambda a, b: a & b, (F.col(s).isNotNull() for s in cur.STAT_NAMES))
-    points = wide.where(complete).select("id", *cur.STAT_NAMES)
+    # Checkpointed once: the seeds and every round read the points, not the raw stats.
+    checkpoint_root(base_stats.sparkSession)
+    points = wide.where(complete).select("id", *cur.STAT_NAMES).checkpoint(eager=True)
     seeds = points.orderBy("id").limit(k).collect()
     result, _, _ = kmeans(points, "id", list(cur.STAT_NAMES),
                           [[r[s] for s in cur.STAT_NAMES] for r in seeds], max_rounds)
