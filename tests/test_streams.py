@@ -116,3 +116,17 @@ def test_fetch_monitor_with_late_rows_across_batches_and_a_restart(spark, sf01,
     add(3)
     run()
     assert_same(fetch_monitor.read_hourly_counts(spark, out), sf01, fetch_monitor.HOURLY_FETCH_COUNTS_SQL)
+
+
+def test_fetch_monitor_counts_rows_stored_days_late(spark, sf01, scratch_dir):
+    responses = read_table(spark, sf01, "api_responses")
+    first_day = F.col("fetched_at") < F.lit("2026-12-02").cast("timestamp")
+    # Made-up storage order: a few first-day fetches are stored after everything else.
+    very_late = first_day & (F.abs(F.xxhash64("url")) % 20 == 0)
+    source = f"{scratch_dir}/source"
+    responses.where(~very_late).coalesce(1).write.parquet(source)
+    responses.where(very_late).coalesce(1).write.mode("append").parquet(source)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    _drain(fetch_monitor.run_fetch_monitor(spark, stream, out, ck))
+    assert_same(fetch_monitor.read_hourly_counts(spark, out), sf01, fetch_monitor.HOURLY_FETCH_COUNTS_SQL)
