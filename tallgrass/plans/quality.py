@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -188,16 +187,11 @@ def compact_repeated_loads(spark: SparkSession, wh: Warehouse, target_folder: st
     """
     report = []
     for table, df in wh.by_name().items():
-        # Each distinct row with its number of copies: the table is scanned once
-        # for both the rewrite and the count of rows before it.
-        copies = (df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_copies"))
-                  .persist(StorageLevel.MEMORY_AND_DISK))
-        try:
-            folder = write_version(copies.drop("_copies"), f"{target_folder.rstrip('/')}/{table}")
-            n_rows = copies.agg(F.sum("_copies")).first()[0] or 0
-        finally:
-            copies.unpersist()
-        report.append((table, int(n_rows), spark.read.parquet(folder).count()))
+        # A plain count of a Parquet table comes from its file footers; the
+        # rewrite is one partially aggregated DISTINCT.
+        n_rows = df.count()
+        folder = write_version(df.distinct(), f"{target_folder.rstrip('/')}/{table}")
+        report.append((table, n_rows, spark.read.parquet(folder).count()))
     return spark.createDataFrame(report, "table_name string, n_rows bigint, n_distinct bigint")
 
 
