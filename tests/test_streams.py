@@ -130,3 +130,15 @@ def test_fetch_monitor_counts_rows_stored_days_late(spark, sf01, scratch_dir):
     stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(source)
     _drain(fetch_monitor.run_fetch_monitor(spark, stream, out, ck))
     assert_same(fetch_monitor.read_hourly_counts(spark, out), sf01, fetch_monitor.HOURLY_FETCH_COUNTS_SQL)
+
+
+def test_fetch_monitor_with_a_watermark_delay(spark, sf01, scratch_dir):
+    responses = read_table(spark, sf01, "api_responses")
+    source = f"{scratch_dir}/source"
+    midpoint = F.lit("2026-12-02").cast("timestamp")
+    responses.where(F.col("fetched_at") < midpoint).coalesce(1).write.parquet(source)
+    responses.where(F.col("fetched_at") >= midpoint).coalesce(1).write.mode("append").parquet(source)
+    out, ck = f"{scratch_dir}/out", f"{scratch_dir}/ck"
+    stream = spark.readStream.schema(responses.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    _drain(fetch_monitor.run_fetch_monitor(spark, stream, out, ck, delay="24 hours"))
+    assert_same(fetch_monitor.read_hourly_counts(spark, out), sf01, fetch_monitor.HOURLY_FETCH_COUNTS_SQL)
