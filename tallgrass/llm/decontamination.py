@@ -138,8 +138,10 @@ def find_test_passages(spark: SparkSession, documents: DataFrame, items: DataFra
         .agg(F.collect_list(F.struct("shift", "item_id", "item_words")).alias("_places"))), "places-by-document")
     joined = documents.join(broadcast_up_to(by_document, BROADCAST_ROWS // 10),
                             documents["doc_id"].eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
-    words = F.transform(raw_words(F.col("text")), lower_word)
-    matches = F.when(F.col("_places").isNotNull(), _matches(words, F.col("_places"), window, slop))
+    # Binding the words to a lambda's variable splits the text once, not once per comparison.
+    words = F.array(F.transform(raw_words(F.col("text")), lower_word))
+    matches = F.when(F.col("_places").isNotNull(), F.flatten(F.transform(
+        words, lambda bound: _matches(bound, F.col("_places"), window, slop))))
 
     def span(match: Column) -> Column:
         return F.struct(*[match[c].alias(c) for c in ("item_id", "start", "length")])
