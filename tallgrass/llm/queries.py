@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrass.llm import decontamination, secrets, sharding
+from tallgrass.llm import decontamination, fuzzy_hash, packing, secrets, sharding
 from tallgrass.sources.tables import read_table
 
 
@@ -53,3 +55,19 @@ def sharded_documents(spark: SparkSession, folder: str, n_shards: int = 24, seed
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"), "shard", F.col("slot").cast("long").alias("slot"),
         sharding.shard_of(F.col("doc_id"), n_shards + 1, seed).alias("grown_shard"))
+
+
+def packed_documents(spark: SparkSession, folder: str, ranks_path: str | None = None) -> DataFrame:
+    """Pack all documents into sequences of 2048 tokens; one row for each piece, with a checksum of its ids.
+
+    ``ranks_path`` names the tokenizer's rank file, by default the one in ``$TOKENIZER_DIR``.
+    """
+    ranks = packing.read_ranks(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken"))
+    pieces = packing.pack(spark, read_table(spark, folder, "documents").select("doc_id", "text"), ranks)
+    return packing.piece_digests(pieces).select(
+        "doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprint every document, compare it with its half-replaced version and with the next document."""
+    return fuzzy_hash.compare_with_edits(fuzzy_hash.with_next(spark, read_table(spark, folder, "documents")))
