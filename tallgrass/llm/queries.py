@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrass.llm import decontamination, fuzzy_hash, packing, secrets, sharding
+from tallgrass.llm import decontamination, fuzzy_hash, near_duplicates, packing, quality, secrets, sharding
 from tallgrass.sources.tables import read_table
 
 
@@ -71,3 +71,20 @@ def packed_documents(spark: SparkSession, folder: str, ranks_path: str | None =
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprint every document, compare it with its half-replaced version and with the next document."""
     return fuzzy_hash.compare_with_edits(fuzzy_hash.with_next(spark, read_table(spark, folder, "documents")))
+
+
+def document_quality(spark: SparkSession, folder: str, least: float = 0.3) -> DataFrame:
+    """Score every document's quality; ``predicted`` is 1 from a score of ``least`` on.
+
+    The model learns from labelled documents that are not held out.
+    """
+    documents = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = quality.fit(documents, read_table(spark, folder, "labels"))
+    return quality.with_quality(documents, model).select(
+        "doc_id", quality.held_out(F.col("doc_id")).alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document: its class of near duplicates and how many documents it is similar to."""
+    return near_duplicates.near_duplicates(spark, read_table(spark, folder, "documents").select("doc_id", "text")).select(
+        "doc_id", "class_id", "n_links")
