@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrass.llm import decontamination, fuzzy_hash, near_duplicates, packing, quality, secrets, sharding
+from tallgrass.llm import decontamination, fuzzy_hash, near_duplicates, packing, quality, secrets, sharding, url_filter
 from tallgrass.sources.tables import read_table
 
 
@@ -88,3 +88,17 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Per document: its class of near duplicates and how many documents it is similar to."""
     return near_duplicates.near_duplicates(spark, read_table(spark, folder, "documents").select("doc_id", "text")).select(
         "doc_id", "class_id", "n_links")
+
+
+#: Hosts and paths whose pages are wanted or unwanted whatever their address looks like.
+URL_RULES = (
+    url_filter.Rule("block", "net", "/"),
+    url_filter.Rule("allow", "example.net", "/en/"),
+    url_filter.Rule("block", "example.com", "/de/"),
+    url_filter.Rule("allow", "org", "/fr/"),
+)
+
+
+def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
+    """Per page: host and path of its URL, the rule that fits, and the verdict of the rule or the model."""
+    return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
