@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallgrass.llm import decontamination, fuzzy_hash, near_duplicates, packing, quality, secrets, sharding, url_filter
+from tallgrass.llm import (
+    decontamination, fuzzy_hash, html_extraction, near_duplicates, packing, quality, secrets, sharding, url_filter,
+)
 from tallgrass.sources.tables import read_table
 
 
@@ -102,3 +104,9 @@ URL_RULES = (
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: host and path of its URL, the rule that fits, and the verdict of the rule or the model."""
     return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+
+
+def page_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The main text of every page and its number of characters."""
+    return html_extraction.extract_text(spark, read_table(spark, folder, "pages")).withColumn(
+        "n_chars", F.char_length("text").cast("long"))
