@@ -119,14 +119,13 @@ def best_threshold(bins: list[tuple[int, bool, int]]) -> float:
     totals = {side: sum(n for _, s, n in bins if s == side) for side in (True, False)}
     if not all(totals.values()):
         return 0.0
+    levels = sorted({b for b, _, _ in bins})
     right = 1.0  # with everything accepted, all accepted URLs are right
-    edges: list[tuple[float, float]] = [(right, min(b for b, _, _ in bins) / BINS)]
-    for cut in sorted({b for b, _, _ in bins}):
-        right += sum(n / totals[False] if not s else -n / totals[True] for b, s, n in bins if b == cut)
-        edges.append((right, (cut + 1) / BINS))
-    best = max(r for r, _ in edges)
-    ties = [e for r, e in edges if r >= best - 1e-12]
-    return (ties[0] + ties[-1]) / 2
+    choices = [(right, levels[0] / BINS)]
+    for level, above in zip(levels, [*levels[1:], levels[-1] + 1], strict=True):
+        right += sum(-n / totals[True] if accepted else n / totals[False] for b, accepted, n in bins if b == level)
+        choices.append((right, (level + 1 + above) / 2 / BINS))  # the middle of the gap between two levels
+    return max(choices)[1]
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> DataFrame:
