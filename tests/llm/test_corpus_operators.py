@@ -182,12 +182,13 @@ def test_quality_separates_held_out_documents(spark, nothing):
 
 def test_urls_are_judged_by_the_longest_rule_and_else_by_the_models(spark):
     urls = [f"http://good{i % 7}.org/a/{i}?q" for i in range(200)] + [f"http://bad{i % 7}.net/casino/{i}" for i in range(200)]
-    urls += ["HTTP://A.ORG/b", "http://good.com/a/7", "http://bad.com/casino/9", None, "no-url", "http://xnet/", "http://sub.ok.net/fine"]
+    urls += ["HTTP://A.ORG/b", "http://good.com/a/7", "http://bad.com/casino/9", None, "no-url", "http://xnet/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit(1))
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "ok.net", "/fine")]
     found = {r.url: r for r in url_filter.judge_urls(pages, rules).collect()}
     assert (found["HTTP://A.ORG/b"].host, found["HTTP://A.ORG/b"].path, found["HTTP://A.ORG/b"].rule) == ("a.org", "/b", "org/")
-    assert found["http://sub.ok.net/fine"].rule == "ok.net/fine"
+    longest = url_filter.judge_urls(spark.createDataFrame([("http://sub.ok.net/fine/1",), ("http://ok.net/",)], "url string"), rules).collect()
+    assert sorted((r.rule, r.verdict) for r in longest) == [("net/", "block"), ("ok.net/fine", "allow")]
     assert [found[u].verdict for u in ("http://good.com/a/7", "http://bad.com/casino/9")] == ["allow", "block"]
     assert found[None].host == found["no-url"].path == "" and found["http://xnet/"].rule is None
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
