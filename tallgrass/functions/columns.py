@@ -15,7 +15,7 @@ def id_from_url(url: Column | str) -> Column:
     after the id (``.../move/12``) the second-to-last segment is the resource
     name, so the result is null: such URLs are rejected by validation.
     """
-    segment = F.element_at(F.split(F.col(url) if isinstance(url, str) else url, "/"), -2)
+    segment = F.try_element_at(F.split(F.col(url) if isinstance(url, str) else url, "/"), F.lit(-2))
     return F.when(segment.rlike(_INTEGER), segment.try_cast("bigint"))
 
 

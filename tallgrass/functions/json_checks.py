@@ -29,9 +29,28 @@ REQUIRED_KEYS: dict[str, list[tuple[str, str]]] = {
 }
 
 
+# Stands after the body in the array it is parsed in (see parse_enclosed).
+_END = "end of body"
+
+
+def parse_enclosed(body: Column) -> Column:
+    """The body parsed as the first element of an array, or null when that is not valid JSON.
+
+    The parser stops at the end of the first JSON value and ignores what follows.
+    Inside an array the body has to end where the next element begins.
+    """
+    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+
+
+def enclosed_document(enclosed: Column) -> Column:
+    """The document of a parsed array, or null when the body was not exactly one JSON value."""
+    single = F.try_variant_get(enclosed, "$[1]", "string") == _END
+    return F.when(single, F.try_variant_get(enclosed, "$[0]", "variant"))
+
+
 def parse_document(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(body)
+    """The body as a VARIANT, or null when it is not exactly one JSON value."""
+    return enclosed_document(parse_enclosed(body))
 
 
 def is_json_object(body: Column, doc: Column) -> Column:

@@ -350,14 +350,13 @@ def generation_habitat_overlap(spark: SparkSession, wh: Warehouse) -> DataFrame:
 
 
 
-def type_move_signature(info: DataFrame, moves: DataFrame, k: int = 5, min_creatures: int = 3) -> DataFrame:
+def type_move_signature(info: DataFrame, moves: DataFrame, k: int = 5) -> DataFrame:
     """For each current type, the ``k`` moves its creatures learn most often relative to the catalog.
 
     Creatures are the current creatures (by name) that learn at least one move.
     For type T and move M, ``share_in_type`` is the fraction of T's creatures
     that learn M, ``share_overall`` the fraction of all creatures that do, and
-    ``lift`` their ratio. Only pairs learned by at least ``min_creatures`` of
-    T's creatures count. Ranked per type by lift descending, then move id; the
+    ``lift`` their ratio. Ranked per type by lift descending, then move id; the
     window runs over one row per (type, move), so its groups are bounded by
     the number of moves.
     """
@@ -370,7 +369,7 @@ def type_move_signature(info: DataFrame, moves: DataFrame, k: int = 5, min_creat
     per_move = learned.groupBy("move_id").agg(F.count(F.lit(1)).alias("n_move"))
     per_type = typed.groupBy("type").agg(F.count(F.lit(1)).alias("n_type"))
     pairs = (learned.join(typed, "learned_by").groupBy("type", "move_id")
-             .agg(F.count(F.lit(1)).alias("n_with")).where(F.col("n_with") >= min_creatures))
+             .agg(F.count(F.lit(1)).alias("n_with")))
     scored = (pairs.join(per_type, "type").join(per_move, "move_id")
               .select("type", "move_id", "n_with",
                       (F.col("n_with") / F.col("n_type")).alias("share_in_type"),
@@ -604,7 +603,7 @@ t AS (
 ),
 pairs AS (
   SELECT t.type, lm.move_id, count(*) AS n_with FROM lm JOIN t USING (learned_by)
-  GROUP BY 1, 2 HAVING count(*) >= 3
+  GROUP BY 1, 2
 ),
 scored AS (
   SELECT p.type, p.move_id, p.n_with,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tallgrass import schemas
 from tallgrass.functions.columns import id_from_url
-from tallgrass.functions.json_checks import parse_document, rejection_reason
+from tallgrass.functions.json_checks import enclosed_document, parse_document, parse_enclosed, rejection_reason
 
 _FETCH_FIELDS = ("resource", "kind", "list_name", "status", "body")
 
@@ -55,7 +55,8 @@ def checked_details(current: DataFrame) -> DataFrame:
     # the parse copied into every key check.
     decoded = details.select(
         "url", "resource", "list_name", "status", "fetched_at", "body",
-        F.inline(F.array(F.struct(parse_document(F.col("body")).alias("doc")))))
+        F.inline(F.array(F.struct(parse_enclosed(F.col("body")).alias("enclosed")))))
+    decoded = decoded.withColumn("doc", enclosed_document(F.col("enclosed")))
     return decoded.select(
         "url", "resource", "list_name", "status", "fetched_at", "doc",
         rejection_reason(F.col("resource"), F.col("status"), F.col("body"),

@@ -27,6 +27,10 @@ from tallgrass.sources.lake import new_version, write_dataset
 Fetch = Callable[[DataFrame], DataFrame]
 
 
+class LinkLoop(RuntimeError):
+    """The next links of a listing lead back to a page already fetched."""
+
+
 def listing_requests(spark: SparkSession, seeds: list[tuple[str, str]]) -> DataFrame:
     """Requests for the first listing page of each (resource, url) seed."""
     return spark.createDataFrame(seeds, "resource string, url string").select(
@@ -68,16 +72,22 @@ def _next_links(pages: DataFrame) -> DataFrame:
                          F.lit(None).cast("string").alias("list_name"), F.col("next").alias("url"))
 
 
-def crawl_catalog(spark: SparkSession, seeds: list[tuple[str, str]], fetch: Fetch, log_root: str,
-                  max_link_rounds: int = 1000) -> DataFrame:
-    """Crawl from the ``seeds`` (resource, first listing URL) with ``fetch``; returns the fetch log."""
+def crawl_catalog(spark: SparkSession, seeds: list[tuple[str, str]], fetch: Fetch, log_root: str) -> DataFrame:
+    """Crawl from the ``seeds`` (resource, first listing URL) with ``fetch``; returns the fetch log.
+
+    Next links are followed to their end. A link back to a listing page that was
+    fetched before would never end and raises :class:`LinkLoop`.
+    """
     root = f"{log_root.rstrip('/')}/crawl={new_version()}"
     write_dataset(fetch(listing_requests(spark, seeds)), f"{root}/listing/round=0")
     first = spark.read.parquet(f"{root}/listing/round=0")
     write_dataset(fetch(remaining_page_requests(first)), f"{root}/listing/round=1")
     frontier = _next_links(spark.read.parquet(f"{root}/listing/round=1").unionByName(first))
     rounds = 1
-    while not frontier.isEmpty() and rounds < max_link_rounds:
+    while not frontier.isEmpty():
+        again = frontier.join(spark.read.parquet(f"{root}/listing").select("url").distinct(), "url", "left_semi").first()
+        if again:
+            raise LinkLoop(f"listing page {again.url} is linked from a page after it")
         rounds += 1
         write_dataset(fetch(frontier), f"{root}/listing/round={rounds}")
         frontier = _next_links(spark.read.parquet(f"{root}/listing/round={rounds}"))

@@ -17,9 +17,11 @@ from tallgrass.plans import crawl
 from tallgrass.plans.crawl import (
     BASE_STAT_ROWS_SQL, CREATURE_TYPE_ROWS_SQL, DETAIL_REJECTIONS_SQL, GENERATION_SPECIES_ROWS_SQL,
     HABITAT_SPECIES_ROWS_SQL, MOVE_LEARNER_ROWS_SQL)
-from tallgrass.sources.lake import read_dataset, write_version
+from tallgrass.sources.lake import committed_versions, new_version, read_version, write_version
 
 QUARANTINE = "quarantine"
+# The reports of finished runs; a run's datasets count from when its report is written.
+RUNS = "ingest_runs"
 
 
 class IncompleteCrawl(RuntimeError):
@@ -36,8 +38,7 @@ def check_listings(current: DataFrame) -> None:
 def ingest_catalog_to_lake(spark: SparkSession, responses: DataFrame, lake_root: str) -> DataFrame:
     """Write the five raw datasets and the quarantine of one crawl under ``lake_root``.
 
-    Every run replaces ``<lake_root>/<dataset>`` with a new version (see
-    :mod:`tallgrass.sources.lake`); read it with :func:`read_lake_dataset`.
+    Every run replaces all datasets together; read them with :func:`read_lake_dataset`.
     The quarantine, the current detail fetches that cannot be extracted with
     their reason, is written first. Returns (dataset, n_rows) counted from the
     written data.
@@ -48,13 +49,24 @@ def ingest_catalog_to_lake(spark: SparkSession, responses: DataFrame, lake_root:
         checked = crawl.checked_details(current)
         outputs = [(QUARANTINE, crawl.validate_detail_documents(current))]
         outputs += [(name, crawl.extract(checked, name)) for name in schemas.RAW_DATASETS]
-        report = []
-        for name, df in outputs:
-            folder = write_version(df, lake_dataset_path(lake_root, name))
-            report.append((name, spark.read.parquet(folder).count()))
+        return write_run(spark, outputs, lake_root)
     finally:
         current.unpersist()
-    return spark.createDataFrame(report, "dataset string, n_rows bigint")
+
+
+def write_run(spark: SparkSession, outputs: list[tuple[str, DataFrame]], lake_root: str) -> DataFrame:
+    """Write all datasets of one run as one version, and then the run's report.
+
+    Readers keep to the last run with a report, so they see all datasets of a run
+    or none. Returns the report (dataset, n_rows), counted from the written data.
+    """
+    version, report = new_version(), []
+    for name, df in outputs:
+        folder = write_version(df, lake_dataset_path(lake_root, name), version)
+        report.append((name, spark.read.parquet(folder).count()))
+    counts = spark.createDataFrame(report, "dataset string, n_rows bigint")
+    write_version(counts.coalesce(1), lake_dataset_path(lake_root, RUNS), version)
+    return counts
 
 
 def lake_dataset_path(lake_root: str, dataset: str) -> str:
@@ -62,8 +74,11 @@ def lake_dataset_path(lake_root: str, dataset: str) -> str:
 
 
 def read_lake_dataset(spark: SparkSession, lake_root: str, dataset: str) -> DataFrame:
-    """The current version of one dataset of the lake."""
-    return read_dataset(spark, lake_dataset_path(lake_root, dataset))
+    """One dataset of the lake, as the last finished run wrote it."""
+    runs = committed_versions(spark, lake_dataset_path(lake_root, RUNS))
+    if not runs:
+        raise FileNotFoundError(f"no finished ingest in {lake_root}")
+    return read_version(spark, lake_dataset_path(lake_root, dataset), runs[-1])
 
 
 def stamp_load(df: DataFrame, loaded_at) -> DataFrame:

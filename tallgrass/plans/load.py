@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,8 +26,8 @@ def load_lake_to_warehouse(spark: SparkSession, manifest: DataFrame, database: s
     """Append every dataset of one run's manifest to the warehouse table named after its file.
 
     Manifest rows are applied one append each, in ``requested_at`` order; a
-    path requested twice is appended twice. Appended rows are stamped with the
-    row's ``requested_at`` as ``loaded_at``. An append whose columns differ
+    path requested twice is appended twice. The rows of one append are stamped
+    with the time at which it begins as ``loaded_at``. An append whose columns differ
     from its table's fails the run. ``read_dataset`` maps a manifest path to
     the lake dataset behind it. Tables created by the run are bucketed on their
     name column when ``buckets`` is given, so that the staging views over them
@@ -37,7 +38,7 @@ def load_lake_to_warehouse(spark: SparkSession, manifest: DataFrame, database: s
     requests = run_manifest(manifest, run_id).orderBy("requested_at", "path").collect()
     report = []
     for r in requests:
-        rows = stamp_load(read_dataset(r.path), r.requested_at)
+        rows = stamp_load(read_dataset(r.path), datetime.now(timezone.utc))
         n = rows.count()
         append_to_table(spark, rows, f"{database}.{r.table_name}", buckets)
         report.append((r.path, r.requested_at, r.table_name, n))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallgrass import schemas
 from tallgrass.plans.ingest import ingest_catalog_to_lake, read_lake_dataset, stamp_load
@@ -32,8 +33,8 @@ def refresh_catalog(spark: SparkSession, responses: DataFrame, database: str, la
     1. Ingestion and validation run first; an incomplete crawl fails the run
        before anything is appended.
     2. Each raw dataset is appended to the warehouse table of the same name
-       with ``loaded_at = run_time``; a dataset already appended for this
-       ``run_time`` (a rerun after a failure part-way) is skipped.
+       with ``loaded_at = run_time``. A rerun with the same ``run_time`` adds only
+       the rows that an append stopped part-way did not bring.
     3. The staging views are republished and the dashboard answers replaced.
 
     Returns the stored dashboard answers.
@@ -41,9 +42,10 @@ def refresh_catalog(spark: SparkSession, responses: DataFrame, database: str, la
     ingest_catalog_to_lake(spark, responses, lake_root)
     for dataset in schemas.RAW_DATASETS:
         table = f"{database}.{dataset}"
-        if was_loaded(spark, table, run_time):
-            continue
         rows = stamp_load(read_lake_dataset(spark, lake_root, dataset), run_time)
+        if was_loaded(spark, table, run_time):
+            there = spark.table(table).where(F.col("loaded_at") == F.lit(run_time))
+            rows = rows.exceptAll(there.select(*rows.columns))
         append_to_table(spark, rows, table)
     publish_views(spark, database, report=False)
     return refresh_dashboard_answers(spark, Warehouse.from_database(spark, database),

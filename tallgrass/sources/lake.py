@@ -2,7 +2,7 @@
 
 Writing never deletes. A dataset at ``path`` is a folder of versions
 (``<path>/version=v<utc time>-<id>``); replacing the dataset writes a new
-version, and readers take the greatest one, so a run that fails part-way leaves
+version, and readers take the greatest finished one, so a run that fails part-way leaves
 the previous version current, and a reader never sees half of a replacement.
 Old versions stay until an operator's retention policy removes them.
 
@@ -32,22 +32,38 @@ def write_dataset(df: DataFrame, path: str) -> None:
     df.write.mode("errorifexists").option("compression", "snappy").parquet(path)
 
 
-def write_version(df: DataFrame, path: str) -> str:
+def write_version(df: DataFrame, path: str, version: str | None = None) -> str:
     """Replace dataset ``path`` by ``df``: write it as a new version and return the version folder."""
-    folder = f"{path.rstrip('/')}/{VERSION}={new_version()}"
+    folder = f"{path.rstrip('/')}/{VERSION}={version or new_version()}"
     write_dataset(df, folder)
     return folder
 
 
-def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    """The current (greatest) version of dataset ``path``.
+def committed_versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of the finished versions of dataset ``path``, oldest first.
 
-    The version is a partition column of the folder, so the filter on the
-    greatest one prunes the scan to that version's files.
+    Spark leaves a ``_SUCCESS`` file in a folder once all of it is written. Only
+    folder names are read, so a version without rows counts like any other.
     """
-    versions = spark.read.parquet(path)
-    latest = versions.select(F.max(VERSION)).first()[0]
-    return versions.where(F.col(VERSION) == F.lit(latest)).drop(VERSION)
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    names = [status.getPath().getName() for status in files.listStatus(folder)] if files.exists(folder) else []
+    success = [n for n in names if n.startswith(f"{VERSION}=")
+               and files.exists(spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/{n}/_SUCCESS"))]
+    return sorted(n.removeprefix(f"{VERSION}=") for n in success)
+
+
+def read_version(spark: SparkSession, path: str, version: str) -> DataFrame:
+    """One version of dataset ``path``."""
+    return spark.read.parquet(f"{path.rstrip('/')}/{VERSION}={version}")
+
+
+def read_dataset(spark: SparkSession, path: str) -> DataFrame:
+    """The newest finished version of dataset ``path``; unfinished versions are ignored."""
+    versions = committed_versions(spark, path)
+    if not versions:
+        raise FileNotFoundError(f"no finished version of {path}")
+    return read_version(spark, path, versions[-1])
 
 
 def publish_version(spark: SparkSession, df: DataFrame, table: str, root: str) -> str:

@@ -20,8 +20,7 @@ from pyspark.sql import functions as F
 
 from tallgrass import schemas
 from tallgrass.plans import crawl
-from tallgrass.plans.ingest import QUARANTINE, IncompleteCrawl
-from tallgrass.sources.lake import write_version
+from tallgrass.plans.ingest import QUARANTINE, IncompleteCrawl, write_run
 from tallgrass.streaming.batch_log import BATCH_ID, read_log, write_batch
 
 INDEX = "_fetch_index"
@@ -70,13 +69,11 @@ def finalize_ingest(spark: SparkSession, work_root: str, lake_root: str) -> Data
     if not failed.isEmpty():
         raise IncompleteCrawl("listing pages failed: "
                               + ", ".join(f"{r.url} ({r.status})" for r in failed.limit(5).collect()))
-    outputs = {QUARANTINE: schemas.QUARANTINE, **schemas.RAW_DATASETS}
-    report = []
-    for name, schema in outputs.items():
+    outputs = []
+    for name, schema in {QUARANTINE: schemas.QUARANTINE, **schemas.RAW_DATASETS}.items():
         key = [] if name == QUARANTINE else ["url"]
         log = read_log(spark, _log_root(work_root, name), ", ".join(
             ["url string"] * bool(key) + [_ddl(schema)]))
         rows = log.join(last, ["url", BATCH_ID], "left_semi").select(*(f.name for f in schema.fields))
-        folder = write_version(rows, f"{lake_root.rstrip('/')}/{name}")
-        report.append((name, spark.read.parquet(folder).count()))
-    return spark.createDataFrame(report, "dataset string, n_rows bigint")
+        outputs.append((name, rows))
+    return write_run(spark, outputs, lake_root)

@@ -9,7 +9,7 @@ from tallgrass import queries, schemas
 from tallgrass.plans import ingest, questions, staging
 from tallgrass.plans.load import load_lake_to_warehouse
 from tallgrass.sources.tables import Warehouse, read_table
-from tallgrass.sources.warehouse import SchemaMismatch, append_to_table, scratch_database, was_loaded
+from tallgrass.sources.warehouse import SchemaMismatch, append_to_table, scratch_database
 from tests.compare import assert_same
 
 
@@ -106,7 +106,8 @@ def test_load_run_appends_every_request_in_order(spark, sf001, scratch_dir):
     info = spark.table(f"{database}.creature_info")
     assert info.count() == 2 * read_table(spark, sf001, "creature_info").count()
     assert info.select("loaded_at").distinct().count() == 2
-    assert was_loaded(spark, f"{database}.creature_info", report[0].requested_at)
+    # The load runs after its request.
+    assert info.agg(F.min("loaded_at")).first()[0] > max(r.requested_at for r in report)
 
 
 def test_warehouse_tables_from_a_database_match_a_folder(spark, sf001, scratch_dir):
