@@ -12,6 +12,8 @@ documents to typed arrays and explodes them, all inside the JVM.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,16 +24,19 @@ from tallgrass.functions.json_checks import enclosed_document, parse_document, p
 _FETCH_FIELDS = ("resource", "kind", "list_name", "status", "body")
 
 
-def current_fetches(responses: DataFrame) -> DataFrame:
-    """The current fetch of every URL: (url, resource, kind, list_name, status, body, fetched_at).
+def current_fetches(responses: DataFrame, fields: Sequence[str] = _FETCH_FIELDS) -> DataFrame:
+    """The current fetch of every URL: url, ``fields`` and fetched_at.
+
+    By default the fields are resource, kind, list_name, status and body. Bodies
+    are by far the widest column: callers that need none leave them out.
 
     One aggregation keyed by url. The greatest ``(fetched_at, ...)`` struct wins,
     so stored order and late-stored rows do not matter; partial aggregation on
     the map side collapses retries and copies before the shuffle.
     """
-    latest = F.max(F.struct("fetched_at", *_FETCH_FIELDS)).alias("f")
+    latest = F.max(F.struct("fetched_at", *fields)).alias("f")
     return (responses.groupBy("url").agg(latest)
-            .select("url", *(f"f.{c}" for c in _FETCH_FIELDS), "f.fetched_at"))
+            .select("url", *(f"f.{c}" for c in fields), "f.fetched_at"))
 
 
 def latest_fetch_per_url(responses: DataFrame) -> DataFrame:
@@ -358,3 +363,25 @@ SELECT a.url, a.resource, c.status AS last_status,
 FROM announced a LEFT JOIN checked c ON a.url = c.url
 WHERE c.url IS NULL OR c.reason IS NOT NULL
 """
+
+
+def crawl_pace_by_resource(responses: DataFrame) -> DataFrame:
+    """How long the crawl spent on each resource and its fetches per minute, to size its concurrency.
+
+    Every fetch counts once, failed attempts and retries included. The pace is
+    null for a resource fetched at one moment only.
+    """
+    span = (F.unix_micros("last_at") - F.unix_micros("first_at")) / F.lit(6e7)
+    return (responses.select("resource", "url", "fetched_at").distinct().groupBy("resource")
+            .agg(F.count(F.lit(1)).alias("n_fetches"), F.min("fetched_at").alias("first_at"), F.max("fetched_at").alias("last_at"))
+            .withColumn("span_minutes", span)
+            .withColumn("fetches_per_minute", F.when(F.col("span_minutes") > 0, F.col("n_fetches") / F.col("span_minutes"))))
+
+
+CRAWL_PACE_SQL = """
+SELECT resource, n_fetches, first_at, last_at, span_minutes, n_fetches / nullif(span_minutes, 0) AS fetches_per_minute
+FROM (
+  SELECT resource, count(*) AS n_fetches, min(fetched_at) AS first_at, max(fetched_at) AS last_at,
+    (epoch_us(max(fetched_at)) - epoch_us(min(fetched_at))) / 6e7 AS span_minutes
+  FROM (SELECT DISTINCT resource, url, fetched_at FROM api_responses) GROUP BY resource)
+"""

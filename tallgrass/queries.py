@@ -466,4 +466,9 @@ def type_move_signature(spark, folder):
 
 def stale_documents(spark, folder):
     """Detail URLs whose current fetch is more than ``max_age_hours`` old, for partial recrawls."""
-    return quality.stale_documents(_current(spark, folder))
+    return quality.stale_documents(crawl.current_fetches(_responses(spark, folder), ("resource", "kind", "status")))
+
+
+def crawl_pace_by_resource(spark, folder):
+    """Fetches, time span and fetches per minute of each resource."""
+    return crawl.crawl_pace_by_resource(_responses(spark, folder))

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from tallgrass import queries
-from tallgrass.plans import analytics, current, quality
+from tallgrass.plans import analytics, crawl, current, quality
 from tests.compare import assert_same
 
 CASES = [
@@ -48,6 +48,7 @@ CASES = [
     (queries.generation_habitat_overlap, analytics.GENERATION_HABITAT_OVERLAP_SQL),
     (queries.type_move_signature, analytics.TYPE_MOVE_SIGNATURE_SQL),
     (queries.stale_documents, quality.STALE_DOCUMENTS_SQL),
+    (queries.crawl_pace_by_resource, crawl.CRAWL_PACE_SQL),
 ]
 
 
