@@ -335,8 +335,8 @@ def move_jaccard_neighbors(moves: DataFrame, k: int = 5) -> DataFrame:
     """For each learner, the ``k`` learners whose move sets are most similar (Jaccard).
 
     Every move counts, including those nearly every creature learns; see
-    :mod:`tallgrass.operators.similarity` for how the frequent moves are kept
-    from pairing all their learners.
+    :mod:`tallgrass.operators.similarity` for how learners are compared without
+    pairing all that share such a move.
     """
     return top_k_jaccard(moves.select("learned_by", "move_id"), "learned_by", "move_id", k)
 

@@ -27,9 +27,9 @@ def _brute_force(sets: dict[str, set[int]], k: int) -> set[tuple]:
     return out
 
 
-@pytest.mark.parametrize("max_heavy,min_light", [(3, 2), (8, 4), (62, 256)])
-def test_matches_brute_force_with_hot_items(spark, max_heavy, min_light):
-    rng = random.Random(max_heavy)
+@pytest.mark.parametrize("block_sets", [3, 20, 2048])
+def test_matches_brute_force_with_hot_items(spark, block_sets):
+    rng = random.Random(block_sets)
     sets: dict[str, set[int]] = {}
     # Made-up learners: item 0 held by nearly all, a few popular items, a long tail,
     # repeated rows, identical sets and a learner holding only the hot item.
@@ -46,10 +46,18 @@ def test_matches_brute_force_with_hot_items(spark, max_heavy, min_light):
     rows += rows[:40]
     df = spark.createDataFrame(rows, "member string, item bigint")
     got = {(r.member, r.rank, r.neighbor, round(r.similarity, 9))
-           for r in top_k_jaccard(df, "member", "item", 5, max_heavy, min_light).collect()}
+           for r in top_k_jaccard(df, "member", "item", 5, block_sets).collect()}
     assert got == _brute_force(sets, 5)
 
 
+def test_no_sets_and_nulls(spark):
+    schema = "member string, item bigint"
+    assert top_k_jaccard(spark.createDataFrame([], schema), "member", "item").collect() == []
+    rows = [("a", 1), ("b", 1), ("b", None), (None, 1), ("c", 2)]
+    got = top_k_jaccard(spark.createDataFrame(rows, schema), "member", "item").collect()
+    assert {tuple(r) for r in got} == {("a", 1, "b", 1.0), ("b", 1, "a", 1.0)}
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_move_neighbors_match_all_pairs_reference(spark, data_dir, folder_name):
     folder = f"{data_dir}/{folder_name}"
