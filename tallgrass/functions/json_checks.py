@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tallgrass.functions.columns import id_from_url
 
 # JSON types reported by schema_of_variant for integers of any width.
-_INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
+INTEGER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT")
 
 # Required top-level keys of each detail document and their JSON type.
 # "integer" is a JSON integer, "string" a JSON string, "array" a JSON array and
@@ -66,9 +66,9 @@ def json_type(doc: Column, key: str) -> Column:
 def _type_ok(doc: Column, key: str, kind: str) -> Column:
     t = json_type(doc, key)
     if kind == "integer":
-        return t.isin(*_INTEGER_TYPES)
+        return t.isin(*INTEGER_TYPES)
     if kind == "integer_or_null":
-        return t.isin(*_INTEGER_TYPES, "VOID")
+        return t.isin(*INTEGER_TYPES, "VOID")
     if kind == "string":
         return t == "STRING"
     if kind == "array":

@@ -19,6 +19,7 @@ from tallgrass.operators.joins import sized_for_broadcast
 from tallgrass.operators.kmeans import kmeans
 from tallgrass.operators.ranking import rows_at_group_max, top_k_with_ties
 from tallgrass.operators.similarity import top_k_jaccard
+from tallgrass.operators.skyline import unbeaten
 from tallgrass.plans import current as cur
 from tallgrass.plans import questions
 from tallgrass.plans.crawl import CREATURE_TYPE_ROWS_SQL, checked_details, current_fetches, extract
@@ -341,6 +342,16 @@ def move_jaccard_neighbors(moves: DataFrame, k: int = 5) -> DataFrame:
     return top_k_jaccard(moves.select("learned_by", "move_id"), "learned_by", "move_id", k)
 
 
+def undominated_creatures(base_stats: DataFrame) -> DataFrame:
+    """Creatures that no other creature beats outright across all six current stats.
+
+    A creature is beaten by one at least as high in every stat and higher in one.
+    Creatures that lack a stat neither appear nor beat anyone.
+    """
+    wide = cur.stats_wide(cur.current_base_stats(base_stats), cur.STAT_NAMES)
+    return unbeaten(wide, cur.STAT_NAMES).select("id", "creature_name", *cur.STAT_NAMES)
+
+
 def generation_habitat_overlap(spark: SparkSession, wh: Warehouse) -> DataFrame:
     """Distinct creatures per (generation, habitat), through the two name-joined views."""
     gens = generation_ids(spark, wh)
@@ -618,3 +629,15 @@ scored AS (
 SELECT type, rank::INTEGER AS rank, move_id, n_with, share_in_type, share_overall, lift
 FROM ranked WHERE rank <= 5
 """
+
+UNDOMINATED_CREATURES_SQL = f"""
+WITH w AS (
+  SELECT * FROM ({STATS_WIDE_SQL})
+  WHERE vigor + might + guard + focus + resolve + haste IS NOT NULL
+)
+SELECT id, creature_name, vigor, might, guard, focus, resolve, haste FROM w
+WHERE NOT EXISTS (
+  SELECT 1 FROM w AS o
+  WHERE o.vigor >= w.vigor AND o.might >= w.might AND o.guard >= w.guard AND o.focus >= w.focus
+    AND o.resolve >= w.resolve AND o.haste >= w.haste AND o.stat_total > w.stat_total)
+"""

@@ -284,6 +284,8 @@ _CHECKED_CTE = _CURRENT_FETCH_CTE + """
 ), usable AS (SELECT * FROM checked WHERE reason IS NULL)
 """
 
+USABLE_DOCUMENTS_SQL = _CHECKED_CTE + "SELECT url, resource, list_name, doc, id_segment FROM usable"
+
 DETAIL_REJECTIONS_SQL = _CHECKED_CTE + """
 SELECT url, resource, status, fetched_at, reason FROM checked
 WHERE reason IS NOT NULL AND NOT (reason = 'status' AND resource <> 'move')

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallgrass.plans import (analytics, crawl, current, estimates, ingest, quality, questions, refresh,
+from tallgrass.plans import (analytics, crawl, creature_documents, current, estimates, ingest, quality, questions, refresh,
                              staging, type_suggestions)
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
@@ -472,3 +472,24 @@ def stale_documents(spark, folder):
 def crawl_pace_by_resource(spark, folder):
     """Fetches, time span and fetches per minute of each resource."""
     return crawl.crawl_pace_by_resource(_responses(spark, folder))
+
+
+def creature_origins(spark, folder):
+    """Generations and habitats of every creature, alternate forms included, through its species."""
+    return creature_documents.creature_origins(_current(spark, folder))
+
+
+def form_differences(spark, folder):
+    """How each alternate form differs from its species' base creature."""
+    return creature_documents.form_differences(_current(spark, folder))
+
+
+def move_strength_by_type(spark, folder):
+    """How strong the moves are that each type's creatures learn; stores the attributes of all moves."""
+    return creature_documents.move_strength_by_type(
+        spark, _current(spark, folder), f"{run_folder(spark, 'moves')}/move_attributes")
+
+
+def undominated_creatures(spark, folder):
+    """Creatures that no other creature beats outright across all six current stats."""
+    return analytics.undominated_creatures(_wh(spark, folder).base_stats)
