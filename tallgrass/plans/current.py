@@ -30,12 +30,13 @@ def upsert_current_entities(info: DataFrame) -> DataFrame:
     and ``types`` is the ascending array of their distinct non-null types.
     ``first_loaded_at``, ``last_loaded_at`` and ``n_loads`` describe the id's
     loads. The result is the same whether loads are merged all at once or one
-    at a time (see :func:`merge_current_entities`).
+    at a time (see :mod:`tallgrass.plans.current_tables`).
     """
-    return _current_from_summary(entity_summary(info))
+    return current_entities_from_summary(entity_summary(info))
 
 
-def _current_from_summary(per_id: DataFrame) -> DataFrame:
+def current_entities_from_summary(per_id: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """The current-state table of a per-id summary, with the summary's columns ``keep``."""
     current_types = F.transform(
         F.filter("typed", lambda t: t["loaded_at"] == F.col("last_loaded_at")), lambda t: t["types"])
     return per_id.select(
@@ -43,10 +44,18 @@ def _current_from_summary(per_id: DataFrame) -> DataFrame:
         F.col("v.weight").alias("weight"),
         F.array_sort(F.array_distinct(current_types)).alias("types"),
         "first_loaded_at", "last_loaded_at",
-        F.size("loads").cast("bigint").alias("n_loads"),
+        F.size("loads").cast("bigint").alias("n_loads"), *keep,
     )
 
 
+def summary_of_current(table: DataFrame) -> DataFrame:
+    """The per-id summary that a current-state table with ``loads`` was made from."""
+    latest = (-F.unix_micros(F.col("last_loaded_at"))).alias("_latest")
+    return table.select(
+        "id", F.struct(latest, "name", "height", "weight").alias("v"), "first_loaded_at", "last_loaded_at", "loads",
+        F.transform("types", lambda t: F.struct(F.col("last_loaded_at").alias("loaded_at"), t.alias("types"))).alias("typed"))
+
+
 def entity_summary(info: DataFrame) -> DataFrame:
     """Mergeable per-id summary: the current-state table plus the state a merge needs."""
     return info.groupBy("id").agg(
@@ -68,7 +77,7 @@ def merge_entity_summaries(state: DataFrame, batch: DataFrame) -> DataFrame:
     any order, gives the summary of all rows together.
     """
     s, b = state.alias("s"), batch.alias("b")
-    joined = s.join(b, F.col("s.id") == F.col("b.id"), "full_outer")
+    joined = s.join(b, F.col("s.id").eqNullSafe(F.col("b.id")), "full_outer")
 
     def pick(col):
         return F.coalesce(F.col(f"s.{col}"), F.col(f"b.{col}"))
@@ -88,11 +97,6 @@ def merge_entity_summaries(state: DataFrame, batch: DataFrame) -> DataFrame:
         "typed", F.filter("typed", lambda t: t["loaded_at"] == F.col("last_loaded_at")))
 
 
-def current_entities_from_summary(summary: DataFrame) -> DataFrame:
-    """The current-state table of a per-id summary."""
-    return _current_from_summary(summary)
-
-
 def current_base_stats(base_stats: DataFrame) -> DataFrame:
     """One row per (id, base_stat_name) with its value at the latest load.
 

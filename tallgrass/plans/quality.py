@@ -18,7 +18,7 @@ from tallgrass.functions.columns import (clean_name, has_non_ascii, has_surround
 from tallgrass.plans.staging import (
     GENERATION_OF_EACH_CREATURE_SQL, HABITAT_OF_EACH_CREATURE_SQL, MOVES_WITH_ACCURACY_SQL,
     STATS_BY_NAME_SQL, view_rows)
-from tallgrass.sources.lake import write_version
+from tallgrass.sources.lake import publish_version
 from tallgrass.sources.tables import Warehouse
 
 
@@ -176,22 +176,21 @@ def load_row_counts(wh: Warehouse) -> DataFrame:
     return _union(parts)
 
 
-def compact_repeated_loads(spark: SparkSession, wh: Warehouse, target_folder: str) -> DataFrame:
-    """Rewrite each warehouse table without exactly repeated rows under ``target_folder``.
-
-    Each table is written as a new version of ``<target_folder>/<table>``.
+def compact_repeated_loads(spark: SparkSession, database: str, versions_root: str) -> DataFrame:
+    """Replace each warehouse table of ``database`` by its distinct rows.
 
     Rows equal in every column (loaded_at included, nulls equal) are kept once;
-    the schema is kept. Returns (table_name, n_rows before, n_distinct after),
-    the latter counted from the rewritten table.
+    the schema is kept. The rows go to a new version under ``versions_root`` that
+    the table is then pointed to, so readers see the old table or the new one.
+    Returns (table_name, n_rows before, n_distinct after), counted from the tables.
     """
     report = []
-    for table, df in wh.by_name().items():
+    for name, df in Warehouse.from_database(spark, database).by_name().items():
         # A plain count of a Parquet table comes from its file footers; the
         # rewrite is one partially aggregated DISTINCT.
-        n_rows = df.count()
-        folder = write_version(df.distinct(), f"{target_folder.rstrip('/')}/{table}")
-        report.append((table, n_rows, spark.read.parquet(folder).count()))
+        n_rows, table = df.count(), f"{database}.{name}"
+        publish_version(spark, df.distinct(), table, f"{versions_root.rstrip('/')}/{name}")
+        report.append((name, n_rows, spark.table(table).count()))
     return spark.createDataFrame(report, "table_name string, n_rows bigint, n_distinct bigint")
 
 

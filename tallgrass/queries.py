@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallgrass.plans import (analytics, crawl, creature_documents, current, estimates, ingest, quality, questions, refresh,
-                             staging, type_suggestions)
+from tallgrass.plans import (analytics, crawl, creature_documents, current, current_tables, estimates, ingest, quality,
+                             questions, refresh, staging, type_suggestions)
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
 from tallgrass.sources.warehouse import attach_folder, scratch_database
@@ -159,13 +159,13 @@ def heaviest(spark, folder):
 # -- current state -------------------------------------------------------------------
 
 def upsert_current_entities(spark, folder):
-    """One row per creature id with its latest values."""
-    return current.upsert_current_entities(_wh(spark, folder).info)
+    """Merge all loads of creature_info into a stored table with one row per creature; return it."""
+    return current_tables.merge_entities(spark, _wh(spark, folder).info, f"{run_folder(spark, 'current')}/creatures")
 
 
 def current_base_stats(spark, folder):
-    """One row per (id, base_stat_name) with its value at the latest load."""
-    return current.current_base_stats(_wh(spark, folder).base_stats)
+    """Merge all loads of base stats into a stored table with one row per creature and stat; return it."""
+    return current_tables.merge_base_stats(spark, _wh(spark, folder).base_stats, f"{run_folder(spark, 'current')}/base_stats")
 
 
 def entity_change_history(spark, folder):
@@ -236,8 +236,8 @@ def source_freshness(spark, folder):
 
 
 def compact_repeated_loads(spark, folder):
-    """Rewrite each warehouse table without exactly repeated rows under ``target_folder``."""
-    return quality.compact_repeated_loads(spark, _wh(spark, folder), run_folder(spark, "compacted"))
+    """Replace each warehouse table, attached to a fresh database, by its distinct rows; return the counts."""
+    return quality.compact_repeated_loads(spark, _attached_database(spark, folder), run_folder(spark, "compacted"))
 
 
 # -- analytics ---------------------------------------------------------------------------
@@ -420,8 +420,8 @@ def stream_upsert_current_entities(spark, folder):
     """Merge the folder's creature_info, read as a stream, into the current-state table."""
     root = run_folder(spark, "current-entities")
     _run_stream(current_state.run_current_entities(
-        spark, read_table_stream(spark, folder, "creature_info"), f"{root}/out", f"{root}/checkpoint"))
-    return current_state.read_current_entities(spark, f"{root}/out")
+        spark, read_table_stream(spark, folder, "creature_info"), f"{root}/creatures", f"{root}/checkpoint"))
+    return current_state.read_current_entities(spark, f"{root}/creatures")
 
 
 def resume_ingest_after_stop(spark, folder):

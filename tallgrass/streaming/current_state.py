@@ -4,28 +4,24 @@ creature_info is read as a stream. Per id, Spark's state store keeps the
 mergeable summary of :func:`tallgrass.plans.current.entity_summary` (the
 smallest version at the latest load, the set of load times and the types per
 load), so rows may arrive in any order and batching, late or repeated. Each
-micro-batch emits the summaries of the ids it touched; the sink logs them per
-batch and the current table is each id's latest summary.
+micro-batch merges the summaries of the ids it touched into the stored
+current-state table. Merging a summary again changes nothing, so a batch that is
+replayed after a stop is safe.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallgrass.plans.current import current_entities_from_summary, entity_summary
-from tallgrass.streaming.batch_log import latest_per_key, read_log, write_batch
+from tallgrass.plans.current import entity_summary
+from tallgrass.plans.current_tables import merge_entity_summaries, read_entities
 
-SUMMARY_SCHEMA = ("id bigint, v struct<_latest:bigint,name:string,height:bigint,weight:bigint>, "
-                  "first_loaded_at timestamp, last_loaded_at timestamp, loads array<timestamp>, "
-                  "typed array<struct<loaded_at:timestamp,types:string>>")
 
-
-def run_current_entities(spark: SparkSession, info_stream: DataFrame, output_root: str, checkpoint: str,
+def run_current_entities(spark: SparkSession, info_stream: DataFrame, table_path: str, checkpoint: str,
                          available_now: bool = True):
-    """Start the stream that merges creature_info appends into per-id summaries."""
+    """Start the stream that merges creature_info appends into the table at ``table_path``."""
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, output_root, batch_id)
+        merge_entity_summaries(batch.sparkSession, batch, table_path)
 
     writer = (entity_summary(info_stream).writeStream.outputMode("update")
               .option("checkpointLocation", checkpoint).foreachBatch(sink))
@@ -33,9 +29,6 @@ def run_current_entities(spark: SparkSession, info_stream: DataFrame, output_roo
     return writer.start()
 
 
-def read_current_entities(spark: SparkSession, output_root: str) -> DataFrame:
-    """The current-state table: one row per id from its latest logged summary."""
-    summaries = latest_per_key(read_log(spark, output_root, SUMMARY_SCHEMA), ["id"])
-    return current_entities_from_summary(summaries.select(
-        "id", "v", "first_loaded_at", "last_loaded_at", "loads",
-        F.filter("typed", lambda t: t["loaded_at"] == F.col("last_loaded_at")).alias("typed")))
+def read_current_entities(spark: SparkSession, table_path: str) -> DataFrame:
+    """The current-state table, one row per id."""
+    return read_entities(spark, table_path)

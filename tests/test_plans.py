@@ -8,12 +8,18 @@ import re
 import pytest
 
 from tallgrass import queries
+from tallgrass.plans.current import upsert_current_entities
+from tallgrass.sources.tables import read_table
 
 
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _current_creatures(spark, folder):
+    return upsert_current_entities(read_table(spark, folder, "creature_info"))
+
+
 def test_moves_view_pushes_the_filter_and_prunes_columns(spark, sf01):
     plan = _plan(queries.stg_moves(spark, sf01))
     assert "IsNotNull(move_accuracy)" in plan
@@ -35,7 +41,7 @@ def test_bodies_are_parsed_once(spark, sf01, query):
                                    queries.stg_physical_stats, queries.stg_stats, queries.stg_types,
                                    queries.count_by_generation, queries.count_by_habitat,
                                    queries.type_distribution, queries.moves_per_entity,
-                                   queries.tallest, queries.heaviest, queries.upsert_current_entities])
+                                   queries.tallest, queries.heaviest, _current_creatures])
 def test_views_and_questions_run_in_the_jvm(spark, sf01, query):
     plan = _plan(query(spark, sf01))
     assert "EvalPython" not in plan and "PythonUDF" not in plan
