@@ -16,10 +16,15 @@ BLOCK_POINTS = 2048
 
 
 def _beaten(points: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Which ``points`` are at most as high as another, different one of ``others`` in every column."""
+    """Which ``points`` are at most as high as another, different one of ``others`` in every column.
+
+    The first of ``others`` should be strong: few are tried at first, and beaten points are not compared again.
+    """
     found = np.zeros(len(points), dtype=bool)
-    for start in range(0, len(others), BLOCK_POINTS):
-        rivals = others[start:start + BLOCK_POINTS]
+    start, step = 0, 32
+    while start < len(others):
+        rivals = others[start:start + step]
+        start, step = start + step, min(2 * step, BLOCK_POINTS)
         open_rows = np.flatnonzero(~found)
         for rows in np.array_split(open_rows, len(open_rows) // BLOCK_POINTS + 1):
             at_least = np.ones((len(rows), len(rivals)), dtype=bool)

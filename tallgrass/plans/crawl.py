@@ -75,7 +75,11 @@ def validate_detail_documents(current: DataFrame) -> DataFrame:
     (they are retried by the next crawl); a failed move fetch is reported with
     reason ``status``. Output: (url, resource, status, fetched_at, reason).
     """
-    checked = checked_details(current)
+    return rejected_details(checked_details(current))
+
+
+def rejected_details(checked: DataFrame) -> DataFrame:
+    """The rows of :func:`validate_detail_documents` from details that are checked already."""
     silent_failure = (F.col("reason") == "status") & (F.col("resource") != "move")
     return (checked.where(F.col("reason").isNotNull() & ~silent_failure)
             .select("url", "resource", "status", "fetched_at", "reason"))

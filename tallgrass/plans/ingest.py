@@ -1,8 +1,8 @@
 """Ingesting one crawl into the lake: the five raw datasets and a quarantine.
 
-The fetch log is reduced to current fetches once and kept (memory, spilling to
-disk) for the six writes that follow; losing an executor only recomputes its
-lost blocks from the log. The run fails before writing anything when a listing
+The fetch log is reduced to current fetches and their bodies are decoded once; the
+decoded documents are kept (memory, spilling to disk) for the six writes that follow,
+and losing an executor only recomputes its lost blocks from the log. The run fails before writing anything when a listing
 page's current fetch did not succeed, since the crawl is then incomplete.
 """
 
@@ -43,15 +43,14 @@ def ingest_catalog_to_lake(spark: SparkSession, responses: DataFrame, lake_root:
     their reason, is written first. Returns (dataset, n_rows) counted from the
     written data.
     """
-    current = crawl.current_fetches(responses).persist(StorageLevel.MEMORY_AND_DISK)
+    check_listings(crawl.current_fetches(responses, ("resource", "kind", "status")))
+    checked = crawl.checked_details(crawl.current_fetches(responses)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        check_listings(current)
-        checked = crawl.checked_details(current)
-        outputs = [(QUARANTINE, crawl.validate_detail_documents(current))]
+        outputs = [(QUARANTINE, crawl.rejected_details(checked))]
         outputs += [(name, crawl.extract(checked, name)) for name in schemas.RAW_DATASETS]
         return write_run(spark, outputs, lake_root)
     finally:
-        current.unpersist()
+        checked.unpersist()
 
 
 def write_run(spark: SparkSession, outputs: list[tuple[str, DataFrame]], lake_root: str) -> DataFrame:

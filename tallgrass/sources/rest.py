@@ -32,6 +32,9 @@ Transport = Callable[[str, float], tuple[int, str]]
 # Statuses worth asking again for: rate limiting and server-side failures.
 RETRY_STATUSES = (429, 500, 502, 503, 504)
 
+# Requests whose responses a task holds before it passes them on.
+RESPONSES_HELD = 32
+
 
 def urllib_transport(url: str, timeout: float) -> tuple[int, str]:
     """GET ``url`` with the standard library; HTTP errors are responses, not exceptions."""
@@ -71,13 +74,14 @@ def fetcher(transport: Transport = urllib_transport, concurrency: int = 8, timeo
     """
     def fetch_partition(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            out = []
-            for req in pdf.itertuples(index=False):
-                for status, body, fetched_at, attempt in _fetch_one(transport, req.url, timeout, retries,
-                                                                    backoff, sleep):
-                    out.append((req.resource, req.kind, req.list_name, req.url, status, body,
-                                pd.Timestamp(fetched_at), attempt))
-            yield pd.DataFrame(out, columns=schemas.API_RESPONSES.fieldNames())
+            for start in range(0, len(pdf), RESPONSES_HELD):
+                out = []
+                for req in pdf.iloc[start:start + RESPONSES_HELD].itertuples(index=False):
+                    for status, body, fetched_at, attempt in _fetch_one(transport, req.url, timeout, retries,
+                                                                        backoff, sleep):
+                        out.append((req.resource, req.kind, req.list_name, req.url, status, body,
+                                    pd.Timestamp(fetched_at), attempt))
+                yield pd.DataFrame(out, columns=schemas.API_RESPONSES.fieldNames())
 
     def fetch(requests: DataFrame) -> DataFrame:
         spread = requests.select("resource", "kind", "list_name", "url").repartition(concurrency)
