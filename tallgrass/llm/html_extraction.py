@@ -16,6 +16,7 @@ from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +28,8 @@ from tallgrass.llm.url_filter import url_parts
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 10
 #: Reference pages are broadcast up to this many characters in all.
 BROADCAST_CHARS = 32 << 20
+#: Nodes nested more deeply than this are not aligned; their text is content.
+DEEPEST = 200
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that begin and end a block of text.
@@ -51,14 +54,18 @@ HEAD_PARTS = frozenset("base link meta noscript script style template title".spl
 
 
 class Node:
-    """A block element of a page: its label for matching, its child blocks and where its text belongs."""
+    """A block element of a page: its label for matching, its child blocks and where its text belongs.
 
-    __slots__ = ("tag", "label", "children", "boilerplate", "article", "number")
+    ``shape`` is a hash of the labels in its subtree, which has ``size`` nodes.
+    """
+
+    __slots__ = ("tag", "label", "children", "boilerplate", "article", "number", "depth", "shape", "size")
 
     def __init__(self, tag: str, label: str, parent: Node | None, boilerplate: bool) -> None:
         self.tag, self.label, self.children, self.number = tag, label, [], -1
         self.boilerplate = boilerplate or bool(parent and parent.boilerplate)
         self.article = tag in ("article", "main") or bool(parent and parent.article)
+        self.depth, self.shape, self.size = parent.depth + 1 if parent else 0, 0, 1
 
 
 class Page(HTMLParser):
@@ -67,12 +74,19 @@ class Page(HTMLParser):
     def __init__(self, html: str) -> None:
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", None, False)
-        self.open = [self.root]
+        self.open, self.nodes = [self.root], [self.root]
         self.text: list[str] = []
         self.blocks: list[tuple[Node, str]] = []
         self.feed(html)
         self.close()
         self._end_block()
+        for node in reversed(self.nodes):  # parts before the nodes that hold them
+            parts = _parts(node)
+            node.shape, node.size = hash((node.label, *[part.shape for part in parts])), 1 + sum(part.size for part in parts)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Skip a declaration that begins with ``<![``; as in browsers, it ends at the next ``>``."""
+        return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
@@ -113,6 +127,7 @@ class Page(HTMLParser):
                 node = Node(tag, f"{tag} {marks}", self.open[-1], boilerplate)
                 self.open[-1].children.append(node)
                 self.open.append(node)
+                self.nodes.append(node)
 
     def handle_endtag(self, tag: str) -> None:
         for depth in range(len(self.open) - 1, 0, -1):
@@ -129,46 +144,84 @@ class Page(HTMLParser):
         return in_article or self.blocks
 
 
-def align(page: Node, reference: Node) -> int:
+def align(page: Node, reference: Node, known: dict[tuple[int, int], int]) -> None:
     """Match two trees top-down in order with the most pairs of nodes; number the page's nodes by their partners.
 
-    Simple tree matching (Yang, 1991). Returns the number of pairs.
+    Simple tree matching (Yang, 1991). ``known`` holds scores of subtrees by their shapes.
     """
     if page.label != reference.label:
-        return 0
-    rows, columns = _parts(page), _parts(reference)
-    best = [[0] * (len(columns) + 1) for _ in range(len(rows) + 1)]
-    for i, a in enumerate(rows, 1):
-        for j, b in enumerate(columns, 1):
-            best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + _score(a, b))
+        return
     page.number = reference.number
-    i, j = len(rows), len(columns)
+    rows, columns = _parts(page), _parts(reference)
+    head, tail = _equal_ends(rows, columns)
+    pairs = [*zip(rows[:head], columns), *zip(rows[len(rows) - tail:], columns[len(columns) - tail:], strict=True)]
+    rows, columns = rows[head:len(rows) - tail], columns[head:len(columns) - tail]
+    steps: list[tuple[np.ndarray, np.ndarray]] = []
+    _most_pairs(rows, columns, known, steps)
+    i, j = len(steps), len(columns)
     while i and j:
-        if best[i][j] == best[i - 1][j]:
+        skips_row, skips_column = (bits[(j - 1) >> 3] >> (7 - (j - 1 & 7)) & 1 for bits in steps[i - 1])
+        if skips_row:
             i -= 1
-        elif best[i][j] == best[i][j - 1]:
+        elif skips_column:
             j -= 1
         else:
             i, j = i - 1, j - 1
-            align(rows[i], columns[j])
-    return 1 + best[-1][-1]
+            pairs.append((rows[i], columns[j]))
+    for part, other in pairs:
+        align(part, other, known)
 
 
 def _parts(node: Node) -> list[Node]:
-    return [child for child in node.children if not child.boilerplate]
+    return [child for child in node.children if not child.boilerplate] if node.depth < DEEPEST else []
 
 
-def _score(a: Node, b: Node) -> int:
-    if a.label != b.label:
+def _equal_ends(rows: list[Node], columns: list[Node]) -> tuple[int, int]:
+    """How many siblings at the beginning and at the end have equal shapes; no other match of them is better."""
+    most = min(len(rows), len(columns))
+    head = next((i for i in range(most) if rows[i].shape != columns[i].shape), most)
+    tail = next((i for i in range(most - head) if rows[-1 - i].shape != columns[-1 - i].shape), most - head)
+    return head, tail
+
+
+def _most_pairs(rows: list[Node], columns: list[Node], known: dict[tuple[int, int], int],
+                steps: list[tuple[np.ndarray, np.ndarray]] | None = None) -> int:
+    """The most pairs of nodes when siblings are matched in order.
+
+    ``steps`` gets two bits for each row and column: whether the best match of all
+    siblings up to there leaves out the row, or the column.
+    """
+    if not rows or not columns:
         return 0
-    rows, columns = _parts(a), _parts(b)
-    before = [0] * (len(columns) + 1)
-    for part in rows if columns else ():
-        now = [0]
-        for j, other in enumerate(columns, 1):
-            now.append(max(before[j], now[-1], before[j - 1] + _score(part, other)))
+    example = {column.shape: column for column in columns}
+    place = {shape: i for i, shape in enumerate(example)}
+    of = np.array([place[column.shape] for column in columns])
+    gains: dict[int, np.ndarray] = {}
+    before = np.zeros(len(columns) + 1, np.int64)
+    for row in rows:
+        if row.shape not in gains:
+            gains[row.shape] = np.array([_score(row, other, known) for other in example.values()])[of]
+        now = np.zeros_like(before)
+        np.maximum.accumulate(np.maximum(before[1:], before[:-1] + gains[row.shape]), out=now[1:])
+        if steps is not None:
+            steps.append((np.packbits(now[1:] == before[1:]), np.packbits(now[1:] == now[:-1])))
         before = now
-    return 1 + before[-1]
+    return int(before[-1])
+
+
+def _score(a: Node, b: Node, known: dict[tuple[int, int], int]) -> int:
+    """The most pairs of nodes between two subtrees whose roots are matched."""
+    if a.shape == b.shape:
+        return a.size
+    if a.label != b.label:
+        return 0
+    if (a.shape, b.shape) not in known:
+        rows, columns = _parts(a), _parts(b)
+        head, tail = _equal_ends(rows, columns)
+        ends = sum(part.size for part in [*rows[:head], *rows[len(rows) - tail:]])
+        known[a.shape, b.shape] = 1 + ends + _most_pairs(
+            rows[head:len(rows) - tail], columns[head:len(columns) - tail], known)
+    return known[a.shape, b.shape]
 
 
 @lru_cache(maxsize=256)
@@ -187,7 +240,7 @@ def page_blocks(html: str | None, reference: str | None) -> list[tuple[int, str]
     page = Page(html or "")
     blocks = page.content_blocks()
     if blocks and reference:
-        align(page.root, _reference(reference))
+        align(page.root, _reference(reference), {})
     return [(node.number, text) for node, text in blocks]
 
 

@@ -217,6 +217,46 @@ def test_main_text_without_boilerplate_or_template():
     assert html_extraction.page_blocks(None, None) == []
 
 
+def test_broken_deep_and_long_pages_keep_their_text():
+    assert [text for _, text in html_extraction.page_blocks("<p>a<![x[ y ]]><p>b<![ z", None)] == ["a", "b"]
+    deep = "<article>" + "<div>" * 5000 + "x" + "</div>" * 5000 + "<p>y</article>"
+    assert [text for _, text in html_extraction.page_blocks(deep, deep)] == ["x", "y"]
+    long = "<article>" + "<ul><li><p>a</ul><p>b</p>" * 2000 + "</article>"
+    slots = [slot for slot, _ in html_extraction.page_blocks(long, long.replace("<article>", "<article><h1>t</h1>"))]
+    assert slots == sorted(set(slots)) and slots[0] > 0
+
+
+def test_alignment_has_as_many_pairs_as_plain_tree_matching():
+    def plain(a, b):
+        if a.label != b.label:
+            return 0
+        best = [[0] * (len(b.children) + 1) for _ in range(len(a.children) + 1)]
+        for i, x in enumerate(a.children, 1):
+            for j, y in enumerate(b.children, 1):
+                best[i][j] = max(best[i - 1][j], best[i][j - 1], best[i - 1][j - 1] + plain(x, y))
+        return 1 + best[-1][-1]
+
+    def numbered(node):
+        return (node.number >= 0) + sum(numbered(child) for child in node.children)
+
+    rng = random.Random(3)
+
+    def markup(depth):
+        tag = rng.choice(["div", "section", "ul"])
+        return f"<{tag}>" + "".join(markup(depth - 1) for _ in range(rng.randrange(5)) if depth) + f"</{tag}>"
+
+    for _ in range(200):
+        page, other = (html_extraction.Page(markup(3) + markup(3)).root for _ in range(2))
+        expected = plain(page, other)
+        waiting = [other]
+        while waiting:
+            node = waiting.pop()
+            node.number = 0
+            waiting += node.children
+        html_extraction.align(page, other, {})
+        assert numbered(page) == expected
+
+
 def test_text_repeated_on_all_pages_of_a_host_is_template(spark):
     html = "<body><article><h1>Title {0}</h1><p>Read more on our site</p><p>Body {0}</p><p>Last {0}</p></article>"
     pages = [(i, f"http://h.org/{i}", html.format(i)) for i in range(20)] + [(50, "http://o.org/1", html.format(50)), (51, None, None), (52, "x", "")]
