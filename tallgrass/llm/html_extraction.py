@@ -258,7 +258,7 @@ def _with_reference(spark: SparkSession, pages: DataFrame) -> DataFrame:
 def extract_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html).
 
-    Blocks are joined by line feeds; white space inside a block is one space. The
+    Blocks are joined by an empty line; white space inside a block is one space. The
     text is empty, never null, for a page without content and for null HTML. Pages
     without a host in their URL count as one host.
     """
@@ -286,4 +286,4 @@ def extract_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     templates = broadcast_up_to(stored(spark, constant, "templates"), 100_000)
     content = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["slot"]), F.lit(False)))
     return parsed.join(templates, "host", "left").select(
-        "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n").alias("text"))
+        "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))

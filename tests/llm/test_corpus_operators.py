@@ -261,8 +261,8 @@ def test_text_repeated_on_all_pages_of_a_host_is_template(spark):
     html = "<body><article><h1>Title {0}</h1><p>Read more on our site</p><p>Body {0}</p><p>Last {0}</p></article>"
     pages = [(i, f"http://h.org/{i}", html.format(i)) for i in range(20)] + [(50, "http://o.org/1", html.format(50)), (51, None, None), (52, "x", "")]
     found = {r.page_id: r.text for r in html_extraction.extract_text(spark, spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
-    assert found[3] == "Title 3\nBody 3\nLast 3"
-    assert found[50] == "Title 50\nRead more on our site\nBody 50\nLast 50"
+    assert found[3] == "Title 3\n\nBody 3\n\nLast 3"
+    assert found[50] == "Title 50\n\nRead more on our site\n\nBody 50\n\nLast 50"
     assert found[51] == found[52] == ""
 
 
