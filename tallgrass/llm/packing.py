@@ -10,8 +10,10 @@ tokens, so only the very last sequence has padding.
 from __future__ import annotations
 
 import base64
+import re
 import zlib
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +28,8 @@ from tallgrass.llm.storage import broadcast_up_to, stored
 # How the vocabulary splits a text before merging bytes.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 END_OF_TEXT = "<|endoftext|>"
+# White space as the pattern sees it, and the length from which a run of it is handled apart.
+BLANKS, LONG_BLANK = re.compile(r"[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]+"), 100_000
 DIMENSIONS, BITS = 4, 15
 
 
@@ -35,19 +39,49 @@ def read_ranks(path: str) -> bytes:
         return file.read()
 
 
-def load_encoding(ranks: bytes) -> tiktoken.Encoding:
+class Tokenizer:
     """The tokenizer of a rank file; the id after the last token stands for the end-of-text mark."""
-    tokens = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines())}
-    return tiktoken.Encoding("ranks", pat_str=SPLIT, mergeable_ranks=tokens, special_tokens={END_OF_TEXT: len(tokens)})
 
+    def __init__(self, ranks: bytes) -> None:
+        self.ranks = {base64.b64decode(token): int(rank) for token, rank in (line.split() for line in ranks.splitlines())}
+        self.by_word = tiktoken.Encoding("words", pat_str=SPLIT, mergeable_ranks=self.ranks, special_tokens={})
 
-def encode(encoding: tiktoken.Encoding, text: str | None) -> list[int]:
+    @cached_property
+    def by_blank(self) -> tiktoken.Encoding:
+        """Takes any run of white space as one piece."""
+        return tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=self.ranks, special_tokens={})
+
+    def encode_words(self, text: str) -> list[int]:
+        """Token ids of a text without end-of-text marks.
+
+        The splitting pattern must step back from the end of a run of white space,
+        and fails on runs of about a million characters. Such runs are cut out where
+        the pattern would cut them: before the last character, which goes with what
+        follows.
+        """
+        if len(text) < LONG_BLANK:
+            return self.by_word.encode_ordinary(text)
+        ids, at = [], 0
+        for run in BLANKS.finditer(text):
+            if run.end() - run.start() >= LONG_BLANK:
+                end = run.end() - (run.end() < len(text))
+                ids += self.by_word.encode_ordinary(text[at:run.start()]) + self.by_blank.encode_ordinary(text[run.start():end])
+                at = end
+        return ids + self.by_word.encode_ordinary(text[at:])
+
+
+def load_encoding(ranks: bytes) -> Tokenizer:
+    """The tokenizer of a rank file's content."""
+    return Tokenizer(ranks)
+
+
+def encode(tokenizer: Tokenizer, text: str | None) -> list[int]:
     """Token ids of a text; none for a null or empty text. An end-of-text mark in the text is one token."""
-    if not text:
-        return []
-    if END_OF_TEXT in text:
-        return encoding.encode(text, allowed_special="all")
-    return encoding.encode_ordinary(text)
+    first, *others = (text or "").split(END_OF_TEXT)
+    ids = tokenizer.encode_words(first)
+    for part in others:
+        ids += [len(tokenizer.ranks), *tokenizer.encode_words(part)]
+    return ids
 
 
 def hilbert_keys(cells: np.ndarray, bits: int = BITS) -> np.ndarray:

@@ -149,6 +149,17 @@ def test_packing_is_an_exact_round_trip(spark, documents, rows, nothing):
     assert packing.pack(spark, nothing, ranks).count() == 0
 
 
+def test_token_ids_of_very_long_runs_equal_the_tokenizer_file():
+    from tokenizers import Tokenizer
+
+    folder = os.environ["TOKENIZER_DIR"]
+    encoding = packing.load_encoding(packing.read_ranks(f"{folder}/byte_bpe_50k.tiktoken"))
+    tokenizer = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    blank, mark = " \n" * 600_000, packing.END_OF_TEXT
+    for text in (blank, f"a{blank}", f"a {blank} b{blank}\tc", f"{blank}{mark}{blank} {mark}", " " * 100_000 + "x", "a" * 300_000, "\x1c" * 100_001 + "x"):
+        assert packing.encode(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_hilbert_keys_visit_every_cell_by_single_steps():
     cells = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     keys = packing.hilbert_keys(cells, bits=3)
