@@ -23,6 +23,8 @@ ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0
 CONTEXT, MIN_BLOCK, LENGTH = 7, 3, 64
 #: Signatures without a common run of this many characters are unrelated.
 COMMON_RUN = 7
+#: A text that repeats itself may be cut at every byte. From this piece on, the rest of the text is one piece.
+MOST_PIECES = 4 * LENGTH
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -56,7 +58,7 @@ def fingerprint(text: str | None) -> str:
 def _signature(rolling: np.ndarray, cuts: np.ndarray, values: np.ndarray, block: int) -> str:
     """One character for each piece that ends at a cut for ``block``, and one for the rest."""
     starts = np.concatenate([[0], cuts[values % np.uint32(block) == block - 1] + 1])
-    pieces = np.add.reduceat(rolling, starts[starts < len(rolling)], dtype=np.uint32)
+    pieces = np.add.reduceat(rolling, starts[starts < len(rolling)][:MOST_PIECES], dtype=np.uint32)
     return ALPHABET[_mixed(pieces) & np.uint32(63)].tobytes().decode()
 
 

@@ -295,3 +295,11 @@ def test_likeness_follows_the_share_of_text_kept():
     full, half, none = (fuzzy_hash.likeness(fuzzy_hash.fingerprint(a), fuzzy_hash.fingerprint(t)) for t in (a, fuzzy_hash.half_replaced(a, b), b))
     assert full == 1 and 0.35 < half < 0.9 and none < 0.2
     assert fuzzy_hash.likeness(fuzzy_hash.fingerprint(a), fuzzy_hash.fingerprint("x" + a)) > 0.9
+
+
+def test_fingerprints_of_repetitive_texts_stay_short_and_cover_the_whole_text():
+    for unit in ("a", "token ", "é ", "0af"):
+        long = unit * 300_000
+        assert len(fuzzy_hash.fingerprint(long)) < 600
+        changed = {fuzzy_hash.fingerprint(long + end) for end in ("", "one", "other", "more words")}
+        assert len(changed) > 1
