@@ -2,6 +2,8 @@
 
 A rolling hash over the last few bytes decides where a text is cut, so an edit
 moves only the cuts near it. Each piece gives one character of the signature.
+A text that repeats itself may have its cuts everywhere or nowhere: too many make
+the block size grow, and long stretches without any are cut at their greatest hashes.
 The block size (the mean piece length) follows the text's length; a fingerprint
 holds the signatures for its block size and for twice that, so that texts of
 somewhat different lengths still compare. Likeness is one minus the edit
@@ -23,8 +25,10 @@ ALPHABET = np.frombuffer(b"ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0
 CONTEXT, MIN_BLOCK, LENGTH = 7, 3, 64
 #: Signatures without a common run of this many characters are unrelated.
 COMMON_RUN = 7
-#: A text that repeats itself may be cut at every byte. From this piece on, the rest of the text is one piece.
-MOST_PIECES = 4 * LENGTH
+#: The block size grows until a signature has at most so many pieces. Pieces of more than LONG blocks are cut further.
+MOST_PIECES, LONG = 2 * LENGTH, 8
+#: Rows of one step in Python, which bounds the copies of texts held at once.
+STEP_ROWS = 256
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -49,16 +53,39 @@ def fingerprint(text: str | None) -> str:
         block *= 2
     # Cuts for a block size are also cuts for half of it, so one search finds all.
     cuts = np.flatnonzero(rolling % np.uint32(MIN_BLOCK) == MIN_BLOCK - 1)
-    values = rolling[cuts]
-    while block > MIN_BLOCK and np.count_nonzero(values % np.uint32(block) == block - 1) < LENGTH // 2:
-        block //= 2
-    return f"{block}:{_signature(rolling, cuts, values, block)}:{_signature(rolling, cuts, values, 2 * block)}"
-
-
-def _signature(rolling: np.ndarray, cuts: np.ndarray, values: np.ndarray, block: int) -> str:
-    """One character for each piece that ends at a cut for ``block``, and one for the rest."""
-    starts = np.concatenate([[0], cuts[values % np.uint32(block) == block - 1] + 1])
-    pieces = np.add.reduceat(rolling, starts[starts < len(rolling)][:MOST_PIECES], dtype=np.uint32)
+    values = rolling[cuts] + np.uint32(1)
+    starts = _starts(rolling, cuts, values, block)
+    while len(starts) > MOST_PIECES:
+        block *= 2
+        starts = _starts(rolling, cuts, values, block)
+    while block > MIN_BLOCK and len(starts) <= LENGTH // 2:
+        finer = _starts(rolling, cuts, values, block // 2)
+        if len(finer) > MOST_PIECES:
+            break
+        block, starts = block // 2, finer
+    return f"{block}:{_signature(rolling, starts)}:{_signature(rolling, _starts(rolling, cuts, values, 2 * block))}"
+
+
+def _starts(rolling: np.ndarray, cuts: np.ndarray, values: np.ndarray, block: int) -> np.ndarray:
+    """Where the pieces for ``block`` begin; ``values`` are the hashes at the ``cuts`` plus one."""
+    starts = np.concatenate([[0], cuts[values & np.uint32(block // MIN_BLOCK - 1) == 0] + 1])
+    starts = starts[starts < len(rolling)]
+    ends = np.append(starts[1:], len(rolling))
+    more = []
+    for i in np.flatnonzero(ends - starts > LONG * block):
+        at, end = int(starts[i]), int(ends[i])
+        while end - at > 2 * block:
+            at += block + int(np.argmax(rolling[at + block - 1:at + 2 * block - 1]))
+            more.append(at)
+    return np.sort(np.concatenate([starts, more]).astype(np.int64)) if more else starts
+
+
+def _signature(rolling: np.ndarray, starts: np.ndarray) -> str:
+    """One character for each piece. Equal pieces in a row differ by their place, or many repetitive texts would look alike."""
+    pieces = np.add.reduceat(rolling, starts, dtype=np.uint32)
+    places = np.arange(len(pieces))
+    first = np.maximum.accumulate(np.where(np.append(True, pieces[1:] != pieces[:-1]), places, 0))
+    pieces += ((places - first) % (COMMON_RUN + 1)).astype(np.uint32) * np.uint32(0x9E3779B9)
     return ALPHABET[_mixed(pieces) & np.uint32(63)].tobytes().decode()
 
 
@@ -90,6 +117,12 @@ def _signature_likeness(x: str, y: str) -> float:
     return 1 - distance / (len(x) + len(y))
 
 
+def _steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for i in range(0, batch.num_rows, STEP_ROWS):
+            yield batch.slice(i, STEP_ROWS)
+
+
 def with_next(spark: SparkSession, documents: DataFrame) -> DataFrame:
     """(doc_id, text, next_text): each document with the one after it in descending order of id.
 
@@ -119,7 +152,7 @@ def with_next(spark: SparkSession, documents: DataFrame) -> DataFrame:
 
     def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting = None
-        for batch in batches:
+        for batch in _steps(batches):
             ids, texts, extras = (batch.column(c).to_pylist() for c in ("doc_id", "text", "extra"))
             out = []
             for doc_id, text, is_extra in zip(ids, texts, extras, strict=True):
@@ -152,7 +185,7 @@ def compare_with_edits(pairs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         last = None  # the next text of one row is the text of the row after it
-        for batch in batches:
+        for batch in _steps(batches):
             rows = []
             for text, following in zip(batch.column("text").to_pylist(), batch.column("next_text").to_pylist(), strict=True):
                 own = last[1] if last and last[0] == text else fingerprint(text)
@@ -162,7 +195,7 @@ def compare_with_edits(pairs: DataFrame) -> DataFrame:
                 rows.append((len(text or ""), hashlib.sha256(edited.encode()).hexdigest(), own, changed,
                              likeness(own, changed), likeness(own, last[1])))
             names = ["n_chars", "edited_sha256", "fingerprint", "edited_fingerprint", "near_edited", "near_next"]
-            columns = zip(*rows, strict=True) if rows else [[]] * len(names)
+            columns = zip(*rows, strict=True)
             kinds = [pa.int64(), pa.string(), pa.string(), pa.string(), pa.float64(), pa.float64()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), *[pa.array(c, k) for c, k in zip(columns, kinds, strict=True)]], ["doc_id", *names])

@@ -303,3 +303,14 @@ def test_fingerprints_of_repetitive_texts_stay_short_and_cover_the_whole_text():
         assert len(fuzzy_hash.fingerprint(long)) < 600
         changed = {fuzzy_hash.fingerprint(long + end) for end in ("", "one", "other", "more words")}
         assert len(changed) > 1
+
+
+def test_fingerprints_of_repetitive_texts_follow_the_share_of_text_kept():
+    line, other = "the same line again and again\n" * 3000, prose(21, 30_000)
+    varied = "".join(f"the same line again and again {i % 7}\n" for i in range(3000))
+    for text in (line, varied, "a" * 90_000, line[:40_000] + prose(22, 12_000)):
+        edited = fuzzy_hash.half_replaced(text, other)
+        assert 0.3 < fuzzy_hash.likeness(fuzzy_hash.fingerprint(text), fuzzy_hash.fingerprint(edited)) < 0.75
+    # Only the opening is shared.
+    a, b = (fuzzy_hash.fingerprint(line[:20_000] + prose(seed, 20_000)) for seed in (23, 24))
+    assert fuzzy_hash.likeness(a, b) < 0.5
