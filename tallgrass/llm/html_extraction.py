@@ -3,8 +3,8 @@
 Pages of one host come from the same template. One page of each host serves as
 its reference; the DOM trees of all its other pages are aligned with it by
 simple tree matching. An aligned node whose text is the same on nearly all pages
-is part of the template; a node whose text varies is a slot for content. The main
-text of a page is what its article's slots hold, and any node the reference
+is part of the template where it holds that text; any other text is content. The
+main text of a page is the content of its article, with any node the reference
 lacks. Parts that HTML itself marks as navigation, forms, comments and the like
 are never content, even where their text varies.
 """
@@ -280,10 +280,10 @@ def extract_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     texts = (parsed.select("host", F.xxhash64("blocks.text").alias("page"), F.explode("blocks").alias("block"))
              .select("host", "page", "block.slot", F.xxhash64("block.text").alias("text")).where("slot >= 0").distinct())
     constant = (texts.groupBy("host", "slot", "text").count().groupBy("host", "slot")
-                .agg(F.sum("count").alias("pages"), F.max("count").alias("same"))
-                .where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("same") >= TEMPLATE_SHARE * F.col("pages")))
-                .groupBy("host").agg(F.collect_list("slot").alias("template")))
+                .agg(F.sum("count").alias("pages"), F.max(F.struct("count", "text")).alias("same"))
+                .where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("same.count") >= TEMPLATE_SHARE * F.col("pages")))
+                .groupBy("host").agg(F.collect_list(F.xxhash64("slot", "same.text")).alias("template")))
     templates = broadcast_up_to(stored(spark, constant, "templates"), 100_000)
-    content = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", b["slot"]), F.lit(False)))
+    content = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", F.xxhash64(b["slot"], F.xxhash64(b["text"]))), F.lit(False)))
     return parsed.join(templates, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))

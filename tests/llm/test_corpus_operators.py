@@ -277,6 +277,18 @@ def test_text_repeated_on_all_pages_of_a_host_is_template(spark):
     assert found[51] == found[52] == ""
 
 
+def main_texts(spark, htmls: list[str]) -> list[str]:
+    """The main texts of pages of one host."""
+    pages = spark.createDataFrame([(i, f"http://h.org/{i}", html) for i, html in enumerate(htmls)], "page_id long, url string, html string")
+    return [r.text for r in html_extraction.extract_text(spark, pages).orderBy("page_id").collect()]
+
+
+def test_a_page_without_the_repeated_text_keeps_its_own(spark):
+    htmls = [f"<article><p>Read more on our site</p><p>Body {i}</p><p>Last {i}</p></article>" for i in range(19)]
+    found = main_texts(spark, [*htmls, "<article><p>Body 19</p><p>Last 19</p></article>"])
+    assert found[19] == "Body 19\n\nLast 19"
+
+
 def test_fingerprints_follow_the_next_document(spark, documents, rows, nothing):
     pairs = fuzzy_hash.with_next(spark, documents)
     ordered = [r for r in pairs.collect() if r.doc_id is not None]
