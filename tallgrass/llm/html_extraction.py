@@ -39,7 +39,7 @@ BLOCKS = frozenset("""address article aside blockquote body caption center dd de
 # Elements that never hold main text.
 BOILERPLATE = frozenset("""aside audio button canvas datalist dialog embed footer form head header iframe input menu nav noscript object
     script search select style svg template textarea title video""".split())
-# Words in a class, id or role that mark such parts.
+# A class, id or role made up of these words alone marks such parts.
 BOILERPLATE_WORDS = frozenset("""ad ads advert advertisement adverts banner breadcrumb breadcrumbs comment comments complementary consent
     contentinfo cookie cookies disclaimer disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup
     promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
@@ -59,10 +59,10 @@ class Node:
     ``shape`` is a hash of the labels in its subtree, which has ``size`` nodes.
     """
 
-    __slots__ = ("tag", "label", "children", "boilerplate", "article", "number", "depth", "shape", "size")
+    __slots__ = ("tag", "label", "parent", "children", "marked", "boilerplate", "article", "number", "depth", "shape", "size")
 
-    def __init__(self, tag: str, label: str, parent: Node | None, boilerplate: bool) -> None:
-        self.tag, self.label, self.children, self.number = tag, label, [], -1
+    def __init__(self, tag: str, label: str, parent: Node | None, boilerplate: bool, marked: bool = False) -> None:
+        self.tag, self.label, self.parent, self.children, self.number, self.marked = tag, label, parent, [], -1, marked
         self.boilerplate = boilerplate or bool(parent and parent.boilerplate)
         self.article = tag in ("article", "main") or bool(parent and parent.article)
         self.depth, self.shape, self.size = parent.depth + 1 if parent else 0, 0, 1
@@ -80,10 +80,35 @@ class Page(HTMLParser):
         self.feed(html)
         self.close()
         self._end_block()
+        self._apply_marks()
         for node in reversed(self.nodes):  # parts before the nodes that hold them
             parts = _parts(node)
             node.shape, node.size = hash((node.label, *[part.shape for part in parts])), 1 + sum(part.size for part in parts)
 
+    def _apply_marks(self) -> None:
+        """Make marked nodes boilerplate, but neither the main element nor the only articles, nor what holds them."""
+        self._unmark([node for node in self.nodes if node.tag == "main" and not node.boilerplate])
+        articles = [node for node in self.nodes if node.tag in ("article", "main") and not node.boilerplate]
+        hidden: set[Node] = set()
+        for node in self.nodes:  # parents come before their parts
+            if node.marked or node.parent in hidden:
+                hidden.add(node)
+        if hidden.issuperset(articles):  # otherwise they are comments or teasers beside the article
+            self._unmark(articles)
+        for node in self.nodes:
+            node.boilerplate = node.boilerplate or node.marked or bool(node.parent and node.parent.boilerplate)
+        self.blocks = [block for block in self.blocks if not block[0].boilerplate]
+
+    @staticmethod
+    def _unmark(nodes: list[Node]) -> None:
+        """Take the marks from nodes and all that hold them."""
+        seen: set[Node] = set()
+        for node in nodes:
+            at: Node | None = node
+            while at and at not in seen:
+                seen.add(at)
+                at.marked, at = False, at.parent
+
     def parse_marked_section(self, i: int, report: int = 1) -> int:
         """Skip a declaration that begins with ``<![``; as in browsers, it ends at the next ``>``."""
         return self.rawdata.find(">", i) + 1 or len(self.rawdata)
@@ -113,18 +138,20 @@ class Page(HTMLParser):
         if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
             self._close_down_to(len(self.open) - 1)
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        boilerplate = tag in BOILERPLATE or (tag not in ("html", "body") and not BOILERPLATE_WORDS.isdisjoint(re.split(r"[\W_]+", marks.lower())))
+        boilerplate = tag in BOILERPLATE
+        marked = tag not in ("html", "body") and any(
+            BOILERPLATE_WORDS.issuperset(re.split(r"[\W_]+", name)) for name in marks.lower().split())
         if tag in BLOCKS:
             self._end_open({"p"}, CONTAINERS)
         if tag in ENDS:
             self._end_open(*ENDS[tag])
         # Inline elements matter only if their text must go.
-        if tag in BLOCKS or boilerplate:
+        if tag in BLOCKS or boilerplate or marked:
             self._end_block()
             if tag not in VOID:
                 if tag == "header" and self.open[-1].article:
-                    boilerplate = False  # an article's own heading
-                node = Node(tag, f"{tag} {marks}", self.open[-1], boilerplate)
+                    boilerplate = marked = False  # an article's own heading
+                node = Node(tag, f"{tag} {marks}", self.open[-1], boilerplate, marked)
                 self.open[-1].children.append(node)
                 self.open.append(node)
                 self.nodes.append(node)

@@ -228,6 +228,16 @@ def test_main_text_without_boilerplate_or_template():
     assert html_extraction.page_blocks(None, None) == []
 
 
+@pytest.mark.parametrize("html", [
+    '<main class="has-sidebar"><p>Text</main>', '<div class="content no-comments"><p>Text</div>', '<article class="post tag-social"><p>Text</article>',
+    '<article><div class="article-header"><p>Text</div></article>', '<div class="widget"><article class="promo"><p>Text</article></div>',
+    '<article><p>Text</article><div id="comments"><article class="comment"><p>First!</article></div>',
+    '<div class="menu"><main><p>Text<div class="ad">Buy</div></main></div>',
+])
+def test_class_names_do_not_hide_the_article(html):
+    assert [text for _, text in html_extraction.page_blocks(html, None)] == ["Text"]
+
+
 def test_broken_deep_and_long_pages_keep_their_text():
     assert [text for _, text in html_extraction.page_blocks("<p>a<![x[ y ]]><p>b<![ z", None)] == ["a", "b"]
     deep = "<article>" + "<div>" * 5000 + "x" + "</div>" * 5000 + "<p>y</article>"
