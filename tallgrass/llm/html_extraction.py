@@ -4,21 +4,22 @@ Pages of one host come from the same template. One page of each host serves as
 its reference; the DOM trees of all its other pages are aligned with it by
 simple tree matching. An aligned node whose text is the same on nearly all pages
 is part of the template where it holds that text; any other text is content. The
-main text of a page is the content of its article, with any node the reference
-lacks. Parts that HTML itself marks as navigation, forms, comments and the like
+main text of a page is the content of its article. Text that repeats at the same
+path of labels is template too, so that nodes the reference lacks are also judged. Parts that HTML itself marks as navigation, forms, comments and the like
 are never content, even where their text varies.
 """
 
 from __future__ import annotations
 
 import re
+import zlib
 from collections.abc import Iterator
 from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrass.llm.storage import broadcast_up_to, stored
@@ -30,6 +31,8 @@ TEMPLATE_SHARE, TEMPLATE_PAGES = 0.9, 10
 BROADCAST_CHARS = 32 << 20
 #: Nodes nested more deeply than this are not aligned; their text is content.
 DEEPEST = 200
+#: Stands for all nodes of a path, whatever their slot.
+ANY_SLOT = -2
 
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that begin and end a block of text.
@@ -56,15 +59,17 @@ HEAD_PARTS = frozenset("base link meta noscript script style template title".spl
 class Node:
     """A block element of a page: its label for matching, its child blocks and where its text belongs.
 
-    ``shape`` is a hash of the labels in its subtree, which has ``size`` nodes.
+    ``shape`` is a hash of the labels in its subtree, which has ``size`` nodes;
+    ``path`` is one of the labels from the root down to it.
     """
 
-    __slots__ = ("tag", "label", "parent", "children", "marked", "boilerplate", "article", "number", "depth", "shape", "size")
+    __slots__ = ("tag", "label", "parent", "children", "marked", "boilerplate", "article", "number", "depth", "path", "shape", "size")
 
     def __init__(self, tag: str, label: str, parent: Node | None, boilerplate: bool, marked: bool = False) -> None:
         self.tag, self.label, self.parent, self.children, self.number, self.marked = tag, label, parent, [], -1, marked
         self.boilerplate = boilerplate or bool(parent and parent.boilerplate)
         self.article = tag in ("article", "main") or bool(parent and parent.article)
+        self.path = zlib.crc32(f"/{label}".encode("utf-8", "replace"), parent.path if parent else 0)
         self.depth, self.shape, self.size = parent.depth + 1 if parent else 0, 0, 1
 
 
@@ -262,13 +267,18 @@ def _reference(html: str) -> Node:
     return root
 
 
-def page_blocks(html: str | None, reference: str | None) -> list[tuple[int, str]]:
-    """(slot, text) of a page's content blocks; the slot is the partner's number in the reference, or -1."""
+def aligned_blocks(html: str | None, reference: str | None) -> list[tuple[Node, str]]:
+    """A page's content blocks; their nodes have the partner's number in the reference, or -1."""
     page = Page(html or "")
     blocks = page.content_blocks()
     if blocks and reference:
         align(page.root, _reference(reference), {})
-    return [(node.number, text) for node, text in blocks]
+    return blocks
+
+
+def page_blocks(html: str | None, reference: str | None) -> list[tuple[int, str]]:
+    """(slot, text) of a page's content blocks; the slot is the partner's number in the reference, or -1."""
+    return [(node.number, text) for node, text in aligned_blocks(html, reference)]
 
 
 def _with_reference(spark: SparkSession, pages: DataFrame) -> DataFrame:
@@ -293,24 +303,33 @@ def extract_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
     sources = _with_reference(spark, pages.select("page_id", "url", "html", host.alias("host")))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kind = pa.list_(pa.struct([("slot", pa.int32()), ("text", pa.string())]))
+        kind = pa.list_(pa.struct([("slot", pa.int32()), ("path", pa.int64()), ("text", pa.string())]))
         for batch in batches:
-            blocks = [[{"slot": slot, "text": text} for slot, text in page_blocks(html, reference)]
+            blocks = [[{"slot": node.number, "path": node.path, "text": text} for node, text in aligned_blocks(html, reference)]
                       for html, reference in zip(batch.column("html").to_pylist(), batch.column("reference").to_pylist(), strict=True)]
             yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("page_id", "url", "host")], pa.array(blocks, kind)],
                                              ["page_id", "url", "host", "blocks"])
 
     kinds = ", ".join(f"{c} {pages.schema[c].dataType.simpleString()}" for c in ("page_id", "url"))
     parsed = stored(spark, sources.select("page_id", "url", "host", "html", "reference").mapInArrow(
-        parse, f"{kinds}, host string, blocks array<struct<slot:int,text:string>>"), "page-blocks")
+        parse, f"{kinds}, host string, blocks array<struct<slot:int,path:long,text:string>>"), "page-blocks")
     # Copies of a page say nothing about the template, so each different page counts once.
+    # A null text stands for any, to count the pages that have the place at all.
     texts = (parsed.select("host", F.xxhash64("blocks.text").alias("page"), F.explode("blocks").alias("block"))
-             .select("host", "page", "block.slot", F.xxhash64("block.text").alias("text")).where("slot >= 0").distinct())
-    constant = (texts.groupBy("host", "slot", "text").count().groupBy("host", "slot")
-                .agg(F.sum("count").alias("pages"), F.max(F.struct("count", "text")).alias("same"))
-                .where((F.col("pages") >= TEMPLATE_PAGES) & (F.col("same.count") >= TEMPLATE_SHARE * F.col("pages")))
-                .groupBy("host").agg(F.collect_list(F.xxhash64("slot", "same.text")).alias("template")))
+             .select("host", "page", "block.path", F.xxhash64("block.text").alias("text"), F.explode(F.array(F.lit(ANY_SLOT), "block.slot")).alias("slot"))
+             .select("host", "page", "path", "slot", F.explode(F.array("text", F.lit(None))).alias("text")).distinct())
+    place = ["host", "path", "slot"]
+    counts = stored(spark, texts.groupBy(*place, "text").agg(F.count("*").alias("same"))
+                    .where(F.col("same") >= TEMPLATE_SHARE * TEMPLATE_PAGES), "text-counts")
+    pages_with = counts.where(F.col("text").isNull() & (F.col("same") >= TEMPLATE_PAGES)).select(*place, F.col("same").alias("pages"))
+    constant = (counts.where("text is not null").join(pages_with, place).where(F.col("same") >= TEMPLATE_SHARE * F.col("pages"))
+                .groupBy("host").agg(F.collect_list(F.xxhash64("path", "slot", "text")).alias("template")))
     templates = broadcast_up_to(stored(spark, constant, "templates"), 100_000)
-    content = F.filter("blocks", lambda b: ~F.coalesce(F.array_contains("template", F.xxhash64(b["slot"], F.xxhash64(b["text"]))), F.lit(False)))
+
+    def is_template(block: Column) -> Column:
+        keys = [F.xxhash64(block["path"], slot, F.xxhash64(block["text"])) for slot in (F.lit(ANY_SLOT), block["slot"])]
+        return F.coalesce(F.arrays_overlap("template", F.array(*keys)), F.lit(False))
+
+    content = F.filter("blocks", lambda b: ~is_template(b))
     return parsed.join(templates, "host", "left").select(
         "page_id", "url", F.array_join(F.transform(content, lambda b: b["text"]), "\n\n").alias("text"))

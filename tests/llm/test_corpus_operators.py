@@ -299,6 +299,13 @@ def test_a_page_without_the_repeated_text_keeps_its_own(spark):
     assert found[19] == "Body 19\n\nLast 19"
 
 
+def test_repeated_text_that_the_reference_page_lacks_is_template(spark):
+    layouts = ["<article><div class='a'><p>Keep in touch</p><p>Body {0}</p></div></article>",
+               "<article><section><h2>Our offers</h2><p>Body {0}</p></section></article>"]
+    found = main_texts(spark, [layouts[i % 2].format(i) for i in range(40)] + ["<p>Not found</p>"])
+    assert found == [*[f"Body {i}" for i in range(40)], "Not found"]
+
+
 def test_fingerprints_follow_the_next_document(spark, documents, rows, nothing):
     pairs = fuzzy_hash.with_next(spark, documents)
     ordered = [r for r in pairs.collect() if r.doc_id is not None]
