@@ -41,6 +41,13 @@ def url_parts(url: Column) -> tuple[Column, Column]:
     return F.translate(F.regexp_extract(rest, r"^[^/?#]*", 0), UPPER, LOWER), F.regexp_extract(rest, r"^[^/?#]*([^?#]*)", 1)
 
 
+def model_text(url: Column) -> Column:
+    """What the models read: the URL after its scheme, with the query, or the raw text without ``://``."""
+    host, _ = url_parts(url)
+    at = F.locate("://", url)
+    return F.when(at > 0, F.concat(host, F.substring(url, at + 3 + F.length(host), F.length(url)))).otherwise(url)
+
+
 def rule_for(host: Column, path: Column, rules: Sequence[Rule]) -> Column:
     """(rule, verdict) of the longest rule that fits, as a struct; null if none does."""
     found = F.lit(None).cast("struct<rule:string,verdict:string>")
@@ -136,20 +143,21 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], url: str = "url") -> Dat
     decide URLs on both sides there is nothing to learn from, and all others are
     allowed.
     """
-    host, path = url_parts(F.coalesce(pages[url], F.lit("")))
+    address = F.coalesce(pages[url], F.lit(""))
+    host, path = url_parts(address)
     kept = [c for c in pages.columns if c not in ("host", "path", "rule", "verdict")]
     # The pages' own columns travel in one struct, so that their names cannot clash with new ones.
-    parts = pages.select(F.struct(*kept).alias("page"), host.alias("host"), path.alias("path"))
+    parts = pages.select(F.struct(*kept).alias("page"), host.alias("host"), path.alias("path"), model_text(address).alias("text"))
     ruled = parts.withColumn("found", rule_for(F.col("host"), F.col("path"), rules))
     decided = ruled.where("found is not null").select(
-        F.concat("host", "path").alias("text"), (F.col("found.verdict") == "allow").alias("accepted"))
+        "text", (F.col("found.verdict") == "allow").alias("accepted"))
     unseen = F.pmod(F.xxhash64("text"), F.lit(5)) == 0
     counts = count_contexts(decided.where(~unseen))
     bins = (_with_ratio(decided.where(unseen), counts).groupBy(F.floor(F.col("ratio") * BINS).cast("int").alias("bin"), "accepted")
             .count().collect())
     threshold = best_threshold([tuple(row) for row in bins])
     learned = bool(counts.any(axis=1).all())
-    judged = _with_ratio(ruled.select("*", F.concat("host", "path").alias("text")), counts)
+    judged = _with_ratio(ruled, counts)
     by_model = F.when(F.lit(not learned) | (F.col("ratio") >= threshold), "allow").otherwise("block")
     return judged.select("page.*", "host", "path", F.col("found.rule").alias("rule"),
                          F.coalesce("found.verdict", by_model).alias("verdict"))

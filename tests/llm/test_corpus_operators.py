@@ -205,6 +205,14 @@ def test_urls_are_judged_by_the_longest_rule_and_else_by_the_models(spark):
     assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
 
 
+def test_urls_that_differ_only_in_their_query_are_told_apart(spark):
+    urls = [f"http://a{i % 7}.{end}/index.php?topic={topic}{i}" for i in range(200) for end, topic in (("org", "science"), ("net", "casino"))]
+    urls += ["http://a.com/index.php?topic=science7", "http://a.com/index.php?topic=casino7", "topic=science", "topic=casino"]
+    rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "net", "/")]
+    found = {r.url: r.verdict for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    assert [found[u] for u in urls[-4:]] == ["allow", "block", "allow", "block"]
+
+
 def test_token_counts_across_blocks(spark, scratch_dir):
     rng = np.random.default_rng(1)
     expected = {}
