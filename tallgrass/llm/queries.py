@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrass.llm import (
-    decontamination, fuzzy_hash, html_extraction, near_duplicates, packing, quality, secrets, sharding, url_filter,
+    decontamination, fuzzy_hash, html_extraction, line_dedup, near_duplicates, packing, quality, secrets, sharding, url_filter,
 )
 from tallgrass.sources.tables import read_table
 
@@ -110,3 +110,9 @@ def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of every page and its number of characters."""
     return html_extraction.extract_text(spark, read_table(spark, folder, "pages")).withColumn(
         "n_chars", F.char_length("text").cast("long"))
+
+
+def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Drop lines of 40 characters or more that five documents share; return counts and a hash of each text left."""
+    kept = line_dedup.drop_shared_lines(spark, read_table(spark, folder, "documents").select("doc_id", "text"))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
