@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrass.llm import (
-    decontamination, fuzzy_hash, html_extraction, line_dedup, near_duplicates, packing, quality, secrets, sharding, url_filter,
+    conversation_trie, decontamination, fuzzy_hash, html_extraction, line_dedup, near_duplicates, packing, quality, secrets, sharding, url_filter,
 )
 from tallgrass.sources.tables import read_table
 
@@ -116,3 +116,12 @@ def unshared_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Drop lines of 40 characters or more that five documents share; return counts and a hash of each text left."""
     kept = line_dedup.drop_shared_lines(spark, read_table(spark, folder, "documents").select("doc_id", "text"))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256"))
+
+
+def conversation_trie_nodes(spark: SparkSession, turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """One row for each node of the conversations' prefix trie, with a hash of the conversations that end there."""
+    trie = conversation_trie.prefix_trie(spark, turns, conversations)
+    nothing = F.sha2(F.lit(""), 256)
+    return trie.nodes.join(conversation_trie.end_digests(trie.ends), ["conv_id", "depth"], "left").select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
+        F.coalesce("ends_sha256", nothing).alias("ends_sha256"))
