@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrass.llm import (
-    conversation_trie, decontamination, fuzzy_hash, html_extraction, line_dedup, near_duplicates, packing, quality, secrets, sharding, url_filter,
+    conversation_trie, decontamination, fuzzy_hash, html_extraction, line_dedup, near_duplicates, packing, quality,
+    secrets, sharding, token_alignment, url_filter,
 )
 from tallgrass.sources.tables import read_table
 
@@ -125,3 +126,19 @@ def conversation_trie_nodes(spark: SparkSession, turns: DataFrame, conversations
     return trie.nodes.join(conversation_trie.end_digests(trie.ends), ["conv_id", "depth"], "left").select(
         "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", F.col("saved_bytes").alias("saved_tokens"),
         F.coalesce("ends_sha256", nothing).alias("ends_sha256"))
+
+
+def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Align two tokenizers on every document; return sizes, a hash of the groups and how usual the links are.
+
+    ``tokenizers`` is the folder of the tokenizer files, by default ``$TOKENIZER_DIR``.
+    """
+    files = []
+    for name in ("byte_bpe_50k.tiktoken", "piece_bpe_32k.model"):
+        with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+            files.append(file.read())
+    alignments = token_alignment.align(spark, read_table(spark, folder, "documents").select("doc_id", "text"), token_alignment.Tokenizers(*files))
+    groups = token_alignment.written_groups(alignments)
+    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
+    return groups.select("row", "doc_id", "n_a", "n_b", "n_groups", digest).join(token_alignment.link_strengths(spark, alignments), "row").select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
