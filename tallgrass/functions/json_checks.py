@@ -1,9 +1,10 @@
 """Validation of JSON detail documents, evaluated in the JVM.
 
-Bodies are decoded once into Spark's ``VARIANT`` type with ``try_parse_json``
-(null for text that is not JSON). Key checks then look at the JSON type of each
-required top-level key, so a weight sent as ``"194"`` or a null height is caught,
-which a schema-driven ``from_json`` would silently coerce or null out.
+Bodies are decoded once, into one ``VARIANT`` for each top-level key that any job reads.
+Key checks then look at the JSON type of each required key, so a weight sent as
+``"194"`` or a null height is caught, which a schema of plain types would silently
+coerce or null out. Of a repeated top-level key the last value counts, and other keys
+are skipped, whatever the session allows in a ``VARIANT``.
 """
 
 from __future__ import annotations
@@ -29,38 +30,42 @@ REQUIRED_KEYS: dict[str, list[tuple[str, str]]] = {
 }
 
 
-# Stands after the body in the array it is parsed in (see parse_enclosed).
-_END = "end of body"
+# Top-level keys of listing pages and detail documents that jobs read.
+DOCUMENT_KEYS = ("id", "name", "height", "weight", "types", "stats", "species", "learned_by", "accuracy",
+                 "power", "pp", "priority", "results", "count", "next")
+_ENCLOSED = "array<struct<" + ", ".join(f"{key}: variant" for key in DOCUMENT_KEYS) + ", body_hash: bigint>>"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 
 def parse_enclosed(body: Column) -> Column:
     """The body parsed as the first element of an array, or null when that is not valid JSON.
 
     The parser stops at the end of the first JSON value and ignores what follows.
-    Inside an array the body has to end where the next element begins.
+    Here the body's own hash follows, which no text in the body can stand in for.
     """
-    return F.try_parse_json(F.concat(F.lit("["), body, F.lit(f',"{_END}"]')))
+    return F.from_json(F.concat(F.lit("["), body, F.lit(',{"body_hash":'), F.xxhash64(body), F.lit("}]")), _ENCLOSED, _STRICT)
 
 
-def enclosed_document(enclosed: Column) -> Column:
-    """The document of a parsed array, or null when the body was not exactly one JSON value."""
-    single = F.try_variant_get(enclosed, "$[1]", "string") == _END
-    return F.when(single, F.try_variant_get(enclosed, "$[0]", "variant"))
+def enclosed_document(enclosed: Column, body: Column) -> Column:
+    """The document of a parsed array, or null when the body was not exactly one JSON object."""
+    single = (F.size(enclosed) == 2) & (F.get(enclosed, F.lit(1))["body_hash"] == F.xxhash64(body))
+    return F.when(single, F.get(enclosed, F.lit(0)))
 
 
 def parse_document(body: Column) -> Column:
-    """The body as a VARIANT, or null when it is not exactly one JSON value."""
-    return enclosed_document(parse_enclosed(body))
+    """The body as a struct of its keys' values, or null when it is not exactly one JSON object."""
+    return enclosed_document(parse_enclosed(body), body)
 
 
-def is_json_object(body: Column, doc: Column) -> Column:
-    """True when the body parsed and its top-level value is an object."""
-    return doc.isNotNull() & body.rlike(r"^\s*\{")
+def document_value(doc: Column, path: str, ddl: str) -> Column:
+    """The value at ``path`` (such as ``$.species.name``) of a parsed document, null if absent or of another type."""
+    key, *rest = path.removeprefix("$.").split(".", 1)
+    return F.try_variant_get(doc[key], ".".join(["$", *rest]), ddl)
 
 
 def json_type(doc: Column, key: str) -> Column:
     """JSON type of a top-level key: BIGINT, STRING, ARRAY<...>, VOID (null) or null if absent."""
-    return F.schema_of_variant(F.variant_get(doc, f"$.{key}", "variant"))
+    return F.schema_of_variant(doc[key])
 
 
 def _type_ok(doc: Column, key: str, kind: str) -> Column:
@@ -87,7 +92,7 @@ def keys_ok(resource: str, doc: Column, list_name: Column) -> Column:
     return cond
 
 
-def rejection_reason(resource: Column, status: Column, body: Column, doc: Column,
+def rejection_reason(resource: Column, status: Column, doc: Column,
                      url: Column, list_name: Column) -> Column:
     """Why a current detail fetch cannot be extracted, or null when it can.
 
@@ -102,7 +107,7 @@ def rejection_reason(resource: Column, status: Column, body: Column, doc: Column
     key_case = key_case.otherwise(F.lit(False))
     return (
         F.when(status != 200, F.lit("status"))
-        .when(~is_json_object(body, doc), F.lit("json"))
+        .when(doc.isNull(), F.lit("json"))
         .when(~key_case, F.lit("key"))
         .when((resource == "move") & id_from_url(url).isNull(), F.lit("url"))
     )

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallgrass import schemas
 from tallgrass.functions.columns import id_from_url
-from tallgrass.functions.json_checks import enclosed_document, parse_document, parse_enclosed, rejection_reason
+from tallgrass.functions.json_checks import document_value, enclosed_document, parse_document, parse_enclosed, rejection_reason
 
 _FETCH_FIELDS = ("resource", "kind", "list_name", "status", "body")
 
@@ -61,11 +61,11 @@ def checked_details(current: DataFrame) -> DataFrame:
     decoded = details.select(
         "url", "resource", "list_name", "status", "fetched_at", "body",
         F.inline(F.array(F.struct(parse_enclosed(F.col("body")).alias("enclosed")))))
-    decoded = decoded.withColumn("doc", enclosed_document(F.col("enclosed")))
+    decoded = decoded.withColumn("doc", enclosed_document(F.col("enclosed"), F.col("body")))
     return decoded.select(
         "url", "resource", "list_name", "status", "fetched_at", "doc",
-        rejection_reason(F.col("resource"), F.col("status"), F.col("body"),
-                         F.col("doc"), F.col("url"), F.col("list_name")).alias("reason"))
+        rejection_reason(F.col("resource"), F.col("status"), F.col("doc"),
+                         F.col("url"), F.col("list_name")).alias("reason"))
 
 
 def validate_detail_documents(current: DataFrame) -> DataFrame:
@@ -91,7 +91,7 @@ def usable_documents(checked: DataFrame, resource: str) -> DataFrame:
 
 
 def _get(path: str, ddl: str):
-    return F.try_variant_get(F.col("doc"), path, ddl)
+    return document_value(F.col("doc"), path, ddl)
 
 
 def extract_entities(checked: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -195,8 +195,8 @@ def listing_pages(current: DataFrame) -> DataFrame:
 def parse_listing_pages(current: DataFrame) -> DataFrame:
     """Detail URLs announced by the current, successful listing pages: (resource, list_name, url)."""
     pages = listing_pages(current).where(F.col("status") == 200)
-    results = F.try_variant_get(parse_document(F.col("body")), "$.results",
-                                "array<struct<name:string,url:string>>")
+    results = document_value(parse_document(F.col("body")), "$.results",
+                             "array<struct<name:string,url:string>>")
     return (pages.select("resource", F.explode(results).alias("e"))
             .select("resource", F.col("e.name").alias("list_name"), F.col("e.url").alias("url")))
 

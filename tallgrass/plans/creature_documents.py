@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrass.functions.columns import id_from_url
-from tallgrass.functions.json_checks import INTEGER_TYPES
+from tallgrass.functions.json_checks import INTEGER_TYPES, document_value
 from tallgrass.plans.crawl import (
     CREATURE_TYPE_ROWS_SQL, GENERATION_SPECIES_ROWS_SQL, HABITAT_SPECIES_ROWS_SQL, MOVE_LEARNER_ROWS_SQL,
     USABLE_DOCUMENTS_SQL, checked_details, extract_entities, extract_generations, extract_habitats, extract_moves,
@@ -21,7 +21,7 @@ from tallgrass.sources.lake import write_version
 def _typed(value: Column, path: str, json_types: tuple[str, ...], ddl: str) -> Column:
     """The value at ``path`` if its JSON type is one of ``json_types``, else null."""
     found = F.try_variant_get(value, path, "variant")
-    return F.when(F.schema_of_variant(found).isin(*json_types), F.try_variant_get(value, path, ddl))
+    return F.when(F.schema_of_variant(found).isin(*json_types), F.try_variant_get(found, "$", ddl))
 
 
 def _integer(value: Column, path: str) -> Column:
@@ -32,8 +32,8 @@ def _creatures(checked: DataFrame) -> DataFrame:
     """One row per usable creature document: url, id, name, species and the decoded ``doc``."""
     doc = F.col("doc")
     return usable_documents(checked, "creature").select(
-        "url", F.try_variant_get(doc, "$.id", "bigint").alias("id"), F.try_variant_get(doc, "$.name", "string").alias("name"),
-        _typed(doc, "$.species.name", ("STRING",), "string").alias("species"), "doc")
+        "url", document_value(doc, "$.id", "bigint").alias("id"), document_value(doc, "$.name", "string").alias("name"),
+        _typed(doc["species"], "$.name", ("STRING",), "string").alias("species"), "doc")
 
 
 def creature_origins(current: DataFrame) -> DataFrame:
@@ -62,13 +62,13 @@ def form_differences(current: DataFrame) -> DataFrame:
     that only the form has, ``types_lost`` those that only the base has.
     """
     doc = F.col("doc")
-    stats = F.transform(F.try_variant_get(doc, "$.stats", "array<variant>"), lambda s: _integer(s, "$.base_stat"))
-    types = F.transform(F.try_variant_get(doc, "$.types", "array<variant>"),
+    stats = F.transform(document_value(doc, "$.stats", "array<variant>"), lambda s: _integer(s, "$.base_stat"))
+    types = F.transform(document_value(doc, "$.types", "array<variant>"),
                         lambda t: F.try_variant_get(t, "$.type.name", "string"))
     creatures = _creatures(checked_details(current)).where(F.col("species").isNotNull()).select(
         "url", "species", "id", "name",
-        F.try_variant_get(doc, "$.height", "bigint").alias("height"),
-        F.try_variant_get(doc, "$.weight", "bigint").alias("weight"),
+        document_value(doc, "$.height", "bigint").alias("height"),
+        document_value(doc, "$.weight", "bigint").alias("weight"),
         F.aggregate(stats, F.lit(0).cast("bigint"), lambda total, s: total + F.coalesce(s, F.lit(0))).alias("stat_total"),
         F.array_compact(types).alias("types"))
     base = creatures.groupBy("species").agg(
@@ -84,7 +84,7 @@ def form_differences(current: DataFrame) -> DataFrame:
 def move_attributes(checked: DataFrame) -> DataFrame:
     """One row per move id: the greatest power, pp and priority of its documents, null where none has an integer."""
     return usable_documents(checked, "move").groupBy(id_from_url(F.col("url")).alias("move_id")).agg(
-        *(F.max(_integer(F.col("doc"), f"$.{key}")).alias(key) for key in ("power", "pp", "priority")))
+        *(F.max(_integer(F.col("doc")[key], "$")).alias(key) for key in ("power", "pp", "priority")))
 
 
 def move_strength_by_type(spark: SparkSession, current: DataFrame, attributes_path: str) -> DataFrame:

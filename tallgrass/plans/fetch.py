@@ -20,6 +20,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallgrass.functions.json_checks import document_value, parse_document
 from tallgrass.plans.crawl import current_fetches, failed_listing_pages, parse_listing_pages
 from tallgrass.plans.ingest import IncompleteCrawl
 from tallgrass.sources.lake import new_version, write_dataset
@@ -39,12 +40,12 @@ def listing_requests(spark: SparkSession, seeds: list[tuple[str, str]]) -> DataF
 
 def _pages(fetched: DataFrame) -> DataFrame:
     """count, page size and next link of successful listing pages."""
-    doc = F.try_parse_json(F.col("body"))
+    doc = parse_document(F.col("body"))
     return fetched.where((F.col("kind") == "listing") & (F.col("status") == 200)).select(
         "resource", "url",
-        F.try_variant_get(doc, "$.count", "bigint").alias("count"),
-        F.size(F.try_variant_get(doc, "$.results", "array<variant>")).alias("page_size"),
-        F.try_variant_get(doc, "$.next", "string").alias("next"))
+        document_value(doc, "$.count", "bigint").alias("count"),
+        F.size(document_value(doc, "$.results", "array<variant>")).alias("page_size"),
+        document_value(doc, "$.next", "string").alias("next"))
 
 
 # A first page whose next link pages by offset, with a known count and page

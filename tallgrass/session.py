@@ -18,7 +18,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
-    # A document may repeat a key; the last value counts.
+    # A value inside a document may repeat a key; the last one counts.
     "spark.sql.variant.allowDuplicateKeys": "true",
     # Streaming state may outgrow the executors' memory.
     "spark.sql.streaming.stateStore.providerClass":

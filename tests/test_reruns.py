@@ -52,18 +52,23 @@ def test_a_rerun_completes_a_load_that_stopped_part_way(spark, sf001, scratch_di
             assert stored.count() == expected.count() and stored.exceptAll(expected).isEmpty()
 
 
-def test_only_one_whole_json_value_is_a_document(spark):
+@pytest.mark.parametrize("repeated_keys", ["true", "false"])
+def test_only_one_whole_json_value_is_a_document(spark, repeated_keys):
+    """Whatever the session allows inside a VARIANT (false is Spark's own default)."""
+    spark = spark.newSession()
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", repeated_keys)
     good = json.dumps({"name": "cave", "species": [{"name": "mole"}]})
     bodies = {  # made-up damaged bodies
         "h/1/": good, "h/2/": good + " trailing", "h/3/": good + good, "h/4/": f"{good},{good}", "h/5/": good[:-1],
-        "h/6/": good[:-1] + ', "id": 1, "id": 2}', "h/7/": f"  {good}\n", "h/8/": "[1]"}
+        "h/6/": good[:-1] + ', "id": 1, "id": 2}', "h/7/": f"  {good}\n", "h/8/": "[1]",
+        "h/9/": good + ',"end of body"', "h/10/": good + ',{"body_hash":1}] x', "h/11/": "null", "h/12/": good.replace('"', "'")}
     at = datetime(2026, 12, 1)
     rows = [("habitat", "detail", "x", url, 200, body, at, 1) for url, body in bodies.items()]
     rows.append(("move", "detail", "x", "no-slash", 200, json.dumps({"name": "m", "accuracy": None, "learned_by": []}), at, 1))
     log = spark.createDataFrame(rows, "resource string, kind string, list_name string, url string, status int, body string, "
                                       "fetched_at timestamp, attempt int")
     found = {r.url: r.reason for r in crawl.validate_detail_documents(crawl.current_fetches(log)).collect()}
-    assert found == {**dict.fromkeys(["h/2/", "h/3/", "h/4/", "h/5/", "h/8/"], "json"), "no-slash": "url"}
+    assert found == {**dict.fromkeys([f"h/{i}/" for i in (2, 3, 4, 5, 8, 9, 10, 11, 12)], "json"), "no-slash": "url"}
 
 
 def test_next_links_are_followed_to_the_end_and_loops_raise(spark, scratch_dir):
