@@ -39,6 +39,12 @@ def write_version(df: DataFrame, path: str, version: str | None = None) -> str:
     return folder
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is at ``path``, in whatever file system the path names."""
+    at = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return at.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf()).exists(at)
+
+
 def committed_versions(spark: SparkSession, path: str) -> list[str]:
     """Names of the finished versions of dataset ``path``, oldest first.
 

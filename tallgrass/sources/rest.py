@@ -29,8 +29,10 @@ from tallgrass import schemas
 # A transport takes (url, timeout in seconds) and returns (HTTP status, body text).
 Transport = Callable[[str, float], tuple[int, str]]
 
-# Statuses worth asking again for: rate limiting and server-side failures.
-RETRY_STATUSES = (429, 500, 502, 503, 504)
+def worth_retrying(status: int) -> bool:
+    """Whether a status may be gone when asked again: rate limiting and failures of the server."""
+    return status == 429 or status >= 500
+
 
 # Requests whose responses a task holds before it passes them on.
 RESPONSES_HELD = 32
@@ -58,7 +60,7 @@ def _fetch_one(transport: Transport, url: str, timeout: float, retries: int, bac
                 raise
         else:
             attempts.append((int(status), body, datetime.now(timezone.utc), attempt))
-            if status not in RETRY_STATUSES or attempt > retries:
+            if not worth_retrying(status) or attempt > retries:
                 break
         sleep(backoff * 2 ** (attempt - 1))
     return attempts

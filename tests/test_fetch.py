@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import json
+import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallgrass.plans.fetch import crawl_catalog
+from tallgrass.plans.fetch import crawl_catalog, read_log
 from tallgrass.plans.ingest import IncompleteCrawl
 from tallgrass.sources.rest import fetcher
 
@@ -91,3 +93,33 @@ def test_crawl_follows_next_links_without_a_count(spark, scratch_dir):
     log = crawl_catalog(spark, [("creature", "mem://api/creature/?offset=0&limit=4")], fetch, scratch_dir)
     assert log.where(F.col("kind") == "listing").count() == 3
     assert log.where(F.col("kind") == "detail").select("url").distinct().count() == 12
+
+
+def test_a_stopped_crawl_goes_on_where_it_was(spark, scratch_dir):
+    """Tasks that ended before the stop keep their answers, and no answered URL is requested again."""
+    api, down, requested = _api(pages=2, per_page=60), f"{scratch_dir}/down", f"{scratch_dir}/requested"
+
+    def transport(url, timeout):
+        with open(requested, "a") as log:
+            log.write(url + "\n")
+        if url.endswith("/creature/7/") and os.path.exists(down):
+            time.sleep(2)  # the other tasks end meanwhile
+            raise ConnectionError("down (made up for the test)")
+        return api(url, timeout)
+
+    def crawl():
+        fetch = fetcher(transport, concurrency=4, retries=0, sleep=lambda s: None)
+        return crawl_catalog(spark, [("creature", "mem://api/creature/?offset=0&limit=60")], fetch, scratch_dir, name="one")
+
+    open(down, "w").close()
+    with pytest.raises(Exception):
+        crawl()
+    os.rename(down, f"{down}-no-more")
+    stored = {r.url for r in read_log(spark, f"{scratch_dir}/crawl=one/detail").collect()}
+    assert 0 < len(stored) < 120
+    before = open(requested).read().split()
+    log = crawl()
+    again = open(requested).read().split()[len(before):]
+    assert not stored & set(again) and not any("offset" in url for url in again)
+    assert log.count() == log.select("url").distinct().count() == 122
+    assert crawl().count() == 122 and len(open(requested).read().split()) == len(before) + len(again)
