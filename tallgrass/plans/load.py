@@ -8,9 +8,10 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallgrass import schemas
 from tallgrass.functions.columns import table_name_from_path
-from tallgrass.plans.ingest import stamp_load
-from tallgrass.sources.warehouse import append_to_table, ensure_database
+from tallgrass.plans.ingest import read_lake_dataset, stamp_load
+from tallgrass.sources.warehouse import append_to_table, ensure_database, was_loaded
 
 
 def run_manifest(manifest: DataFrame, run_id: int | None = None) -> DataFrame:
@@ -43,3 +44,18 @@ def load_lake_to_warehouse(spark: SparkSession, manifest: DataFrame, database: s
         append_to_table(spark, rows, f"{database}.{r.table_name}", buckets)
         report.append((r.path, r.requested_at, r.table_name, n))
     return spark.createDataFrame(report, "path string, requested_at timestamp, table_name string, n_rows bigint")
+
+
+def append_load(spark: SparkSession, database: str, lake_root: str, run_time: datetime) -> None:
+    """Append all datasets of the lake's last ingest to the warehouse, stamped ``run_time``.
+
+    A rerun with the same ``run_time`` adds only the rows that an append stopped part-way
+    did not bring.
+    """
+    for dataset in schemas.RAW_DATASETS:
+        table = f"{database}.{dataset}"
+        rows = stamp_load(read_lake_dataset(spark, lake_root, dataset), run_time)
+        if was_loaded(spark, table, run_time):
+            there = spark.table(table).where(F.col("loaded_at") == F.lit(run_time))
+            rows = rows.exceptAll(there.select(*rows.columns))
+        append_to_table(spark, rows, table)

@@ -3,15 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallgrass import schemas
-from tallgrass.plans.ingest import ingest_catalog_to_lake, read_lake_dataset, stamp_load
+from tallgrass.plans.ingest import ingest_catalog_to_lake
+from tallgrass.plans.load import append_load
 from tallgrass.plans.questions import dashboard_answers
 from tallgrass.plans.staging import publish_views
 from tallgrass.sources.lake import publish_version
 from tallgrass.sources.tables import Warehouse
-from tallgrass.sources.warehouse import append_to_table, was_loaded
 
 ANSWERS_TABLE = "dashboard_answers"
 
@@ -40,13 +38,7 @@ def refresh_catalog(spark: SparkSession, responses: DataFrame, database: str, la
     Returns the stored dashboard answers.
     """
     ingest_catalog_to_lake(spark, responses, lake_root)
-    for dataset in schemas.RAW_DATASETS:
-        table = f"{database}.{dataset}"
-        rows = stamp_load(read_lake_dataset(spark, lake_root, dataset), run_time)
-        if was_loaded(spark, table, run_time):
-            there = spark.table(table).where(F.col("loaded_at") == F.lit(run_time))
-            rows = rows.exceptAll(there.select(*rows.columns))
-        append_to_table(spark, rows, table)
+    append_load(spark, database, lake_root, run_time)
     publish_views(spark, database, report=False)
     return refresh_dashboard_answers(spark, Warehouse.from_database(spark, database),
                                      f"{database}.{ANSWERS_TABLE}", answers_root)

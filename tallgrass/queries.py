@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallgrass.plans import (analytics, crawl, creature_documents, current, current_tables, estimates, ingest, quality,
+from tallgrass.plans import (analytics, crawl, creature_documents, current, current_tables, estimates, ingest, load_history, quality,
                              questions, refresh, staging, type_suggestions)
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
@@ -493,3 +493,8 @@ def move_strength_by_type(spark, folder):
 def undominated_creatures(spark, folder):
     """Creatures that no other creature beats outright across all six current stats."""
     return analytics.undominated_creatures(_wh(spark, folder).base_stats)
+
+
+def store_load_history(spark, folder):
+    """Store each warehouse row once per unbroken run of loads; returns the history's size at every load."""
+    return load_history.store_load_history(spark, _wh(spark, folder), run_folder(spark, "history"))

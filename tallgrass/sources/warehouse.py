@@ -54,6 +54,18 @@ def _columns(schema) -> list[tuple[str, str]]:
     return [(f.name, f.dataType.simpleString()) for f in schema.fields]
 
 
+def check_columns(spark: SparkSession, df: DataFrame, table: str) -> None:
+    """Raise :class:`SchemaMismatch` if ``df`` has other column names or types than catalog table ``table``."""
+    have, got = _columns(spark.table(table).schema), _columns(df.schema)
+    if have != got:
+        raise SchemaMismatch(f"append to {table} rejected: table has {have}, rows have {got}")
+
+
+def table_location(spark: SparkSession, table: str) -> str:
+    """The folder that catalog table ``table`` is read from."""
+    return spark.sql(f"DESCRIBE TABLE EXTENDED {table}").where("col_name = 'Location'").first()["data_type"]
+
+
 def append_to_table(spark: SparkSession, df: DataFrame, table: str, buckets: int | None = None) -> None:
     """Append ``df`` to catalog table ``table``, creating it when absent.
 
@@ -63,9 +75,7 @@ def append_to_table(spark: SparkSession, df: DataFrame, table: str, buckets: int
     types; nothing is written then.
     """
     if spark.catalog.tableExists(table):
-        have, got = _columns(spark.table(table).schema), _columns(df.schema)
-        if have != got:
-            raise SchemaMismatch(f"append to {table} rejected: table has {have}, rows have {got}")
+        check_columns(spark, df, table)
         df.write.option("maxRecordsPerFile", ROWS_PER_FILE).insertInto(table)
         return
     writer = (df.write.format("parquet").option("compression", "snappy")
