@@ -5,8 +5,10 @@ its reference; the DOM trees of all its other pages are aligned with it by
 simple tree matching. An aligned node whose text is the same on nearly all pages
 is part of the template where it holds that text; any other text is content. The
 main text of a page is the content of its article. Text that repeats at the same
-path of labels is template too, so that nodes the reference lacks are also judged. Parts that HTML itself marks as navigation, forms, comments and the like
-are never content, even where their text varies.
+path of labels is template too, so that nodes the reference lacks are also judged. This
+holds for a heading that all articles of a host share as well. Parts that HTML itself
+marks as navigation, forms, comments and the like are never content, even where their
+text varies.
 """
 
 from __future__ import annotations
@@ -47,6 +49,9 @@ BOILERPLATE_WORDS = frozenset("""ad ads advert advertisement adverts banner brea
     contentinfo cookie cookies disclaimer disqus footer header masthead menu modal nav navbar navigation newsletter notice notices popup
     promo promoted recommended related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe toolbar
     widget""".split())
+# Words that may stand beside those without changing what they mean, and the two that need one of the last of these.
+NEUTRAL_WORDS = frozenset("area bar box container list panel slot thread unit user users wrap wrapper global site".split())
+HEADINGS, WHOLE_PAGE = frozenset(["header", "footer"]), frozenset(["global", "site"])
 # Start tags that end an open element of the first kind, unless one of the second kind lies between.
 ENDS = {
     "li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}),
@@ -54,6 +59,15 @@ ENDS = {
 }
 CONTAINERS = BLOCKS - {"p"}
 HEAD_PARTS = frozenset("base link meta noscript script style template title".split())
+# What an inline element does with its text: nothing, leave it out if the block has no other, or leave it out always.
+PLAIN, MARKED, HIDDEN = range(3)
+
+
+def names_boilerplate(name: str) -> bool:
+    """Whether a class, id or role names a part that is not main text, such as ``comment-list``."""
+    words = set(re.split(r"[\W_]+", name))
+    telling = words - NEUTRAL_WORDS
+    return bool(telling) and telling <= BOILERPLATE_WORDS and (telling == words or not telling & HEADINGS or bool(words & WHOLE_PAGE))
 
 
 class Node:
@@ -80,7 +94,8 @@ class Page(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Node("", "", None, False)
         self.open, self.nodes = [self.root], [self.root]
-        self.text: list[str] = []
+        self.text: list[tuple[str, int]] = []
+        self.inline: list[tuple[str, int]] = []  # open inline elements from the first that is not plain
         self.blocks: list[tuple[Node, str]] = []
         self.feed(html)
         self.close()
@@ -119,10 +134,10 @@ class Page(HTMLParser):
         return self.rawdata.find(">", i) + 1 or len(self.rawdata)
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self.text).split())
-        if text and not self.open[-1].boilerplate:
+        text = " ".join("".join(piece for piece, _ in self.text).split())
+        if text and not self.open[-1].boilerplate and any(kind == PLAIN and piece.strip() for piece, kind in self.text):
             self.blocks.append((self.open[-1], text))
-        self.text = []
+        self.text, self.inline = [], []
 
     def _close_down_to(self, depth: int) -> None:
         if depth < len(self.open):
@@ -138,37 +153,49 @@ class Page(HTMLParser):
                 return
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        around = self.inline[-1][1] if self.inline else PLAIN
+        if around == HIDDEN:
+            if tag not in VOID:
+                self.inline.append((tag, HIDDEN))
+            return
         if tag == "br":
-            self.text.append(" ")
+            self.text.append((" ", PLAIN))
         if self.open[-1].tag == "head" and tag not in HEAD_PARTS:
             self._close_down_to(len(self.open) - 1)
         marks = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
         boilerplate = tag in BOILERPLATE
-        marked = tag not in ("html", "body") and any(
-            BOILERPLATE_WORDS.issuperset(re.split(r"[\W_]+", name)) for name in marks.lower().split())
-        if tag in BLOCKS:
-            self._end_open({"p"}, CONTAINERS)
+        marked = tag not in ("html", "body") and (around == MARKED or any(map(names_boilerplate, marks.lower().split())))
+        if tag not in BLOCKS:  # a block goes on around inline elements
+            kind = HIDDEN if boilerplate else MARKED if marked else PLAIN
+            if tag not in VOID and (kind or self.inline):
+                self.inline.append((tag, kind))
+            return
+        self._end_open({"p"}, CONTAINERS)
         if tag in ENDS:
             self._end_open(*ENDS[tag])
-        # Inline elements matter only if their text must go.
-        if tag in BLOCKS or boilerplate or marked:
-            self._end_block()
-            if tag not in VOID:
-                if tag == "header" and self.open[-1].article:
-                    boilerplate = marked = False  # an article's own heading
-                node = Node(tag, f"{tag} {marks}", self.open[-1], boilerplate, marked)
-                self.open[-1].children.append(node)
-                self.open.append(node)
-                self.nodes.append(node)
+        self._end_block()
+        if tag not in VOID:
+            if tag == "header" and self.open[-1].article:
+                boilerplate = marked = False  # an article's own heading
+            node = Node(tag, f"{tag} {marks}", self.open[-1], boilerplate, marked)
+            self.open[-1].children.append(node)
+            self.open.append(node)
+            self.nodes.append(node)
 
     def handle_endtag(self, tag: str) -> None:
+        for depth in range(len(self.inline) - 1, -1, -1):
+            if self.inline[depth][0] == tag:
+                del self.inline[depth:]
+                return
         for depth in range(len(self.open) - 1, 0, -1):
             if self.open[depth].tag == tag:
                 self._close_down_to(depth)
                 return
 
     def handle_data(self, data: str) -> None:
-        self.text.append(data)
+        kind = self.inline[-1][1] if self.inline else PLAIN
+        if kind != HIDDEN:
+            self.text.append((data, kind))
 
     def content_blocks(self) -> list[tuple[Node, str]]:
         """The article's blocks, or all that are not boilerplate on a page without an article."""
@@ -292,12 +319,14 @@ def _with_reference(spark: SparkSession, pages: DataFrame) -> DataFrame:
     return pages.join(F.broadcast(references) if size <= BROADCAST_CHARS else references, "host", "left")
 
 
-def extract_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
+def extract_text(spark: SparkSession, pages: DataFrame, template_pages: int = TEMPLATE_PAGES) -> DataFrame:
     """(page_id, url, text) of every row of ``pages`` (page_id, url, html).
 
     Blocks are joined by an empty line; white space inside a block is one space. The
     text is empty, never null, for a page without content and for null HTML. Pages
-    without a host in their URL count as one host.
+    without a host in their URL count as one host. Text can only be template where at
+    least ``template_pages`` different pages of a host have a node for it; smaller hosts
+    keep what they repeat. Repeated rows are extracted each, an empty table gives no rows.
     """
     host, _ = url_parts(F.coalesce("url", F.lit("")))
     sources = _with_reference(spark, pages.select("page_id", "url", "html", host.alias("host")))
@@ -320,8 +349,8 @@ def extract_text(spark: SparkSession, pages: DataFrame) -> DataFrame:
              .select("host", "page", "path", "slot", F.explode(F.array("text", F.lit(None))).alias("text")).distinct())
     place = ["host", "path", "slot"]
     counts = stored(spark, texts.groupBy(*place, "text").agg(F.count("*").alias("same"))
-                    .where(F.col("same") >= TEMPLATE_SHARE * TEMPLATE_PAGES), "text-counts")
-    pages_with = counts.where(F.col("text").isNull() & (F.col("same") >= TEMPLATE_PAGES)).select(*place, F.col("same").alias("pages"))
+                    .where(F.col("same") >= TEMPLATE_SHARE * template_pages), "text-counts")
+    pages_with = counts.where(F.col("text").isNull() & (F.col("same") >= template_pages)).select(*place, F.col("same").alias("pages"))
     constant = (counts.where("text is not null").join(pages_with, place).where(F.col("same") >= TEMPLATE_SHARE * F.col("pages"))
                 .groupBy("host").agg(F.collect_list(F.xxhash64("path", "slot", "text")).alias("template")))
     templates = broadcast_up_to(stored(spark, constant, "templates"), 100_000)

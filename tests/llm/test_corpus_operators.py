@@ -246,6 +246,24 @@ def test_class_names_do_not_hide_the_article(html):
     assert [text for _, text in html_extraction.page_blocks(html, None)] == ["Text"]
 
 
+@pytest.mark.parametrize(("html", "blocks"), [
+    ("<p>Hello <script>track()</script>world</p>", ["Hello world"]),
+    ("<p>Press <button>Go <b>now</b></button>the <svg><title>x</title></svg>key</p><p>b", ["Press the key", "b"]),
+    ('<p>See <span class="share">now</span> here</p><p><span class="share">Share <b>this</b></span> </p>', ["See now here"]),
+    ("<div><button>Open</div><p>Text", ["Text"]),
+    *[(f'<p>Text</p><div class="{name}">Other</div>', ["Text"]) for name in ("comment-list", "user-comments", "site-notice", "advert-box", "site-header")],
+    *[(f'<p>Text</p><div class="{name}">Other</div>', ["Text", "Other"]) for name in ("list", "box-header", "no-comments", "user-guide")],
+])
+def test_blocks_end_at_block_elements_only(html, blocks):
+    assert [text for _, text in html_extraction.page_blocks(html, None)] == blocks
+
+
+def test_small_hosts_keep_what_they_repeat(spark):
+    pages = spark.createDataFrame([(i, "http://a.org/", f"<p>Always the same</p><p>Text {i}") for i in range(4)], "page_id long, url string, html string")
+    for least, kept in ((4, 0), (5, 4)):
+        assert html_extraction.extract_text(spark, pages, least).where("text like 'Always%'").count() == kept
+
+
 def test_broken_deep_and_long_pages_keep_their_text():
     assert [text for _, text in html_extraction.page_blocks("<p>a<![x[ y ]]><p>b<![ z", None)] == ["a", "b"]
     deep = "<article>" + "<div>" * 5000 + "x" + "</div>" * 5000 + "<p>y</article>"
