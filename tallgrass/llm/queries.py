@@ -104,7 +104,7 @@ URL_RULES = (
 
 def judged_urls(spark: SparkSession, folder: str) -> DataFrame:
     """Per page: host and path of its URL, the rule that fits, and the verdict of the rule or the model."""
-    return url_filter.judge_urls(read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
+    return url_filter.judge_urls(spark, read_table(spark, folder, "pages").select("page_id", "url"), URL_RULES).drop("url")
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:

@@ -196,23 +196,56 @@ def test_urls_are_judged_by_the_longest_rule_and_else_by_the_models(spark):
     urls += ["HTTP://A.ORG/b", "http://good.com/a/7", "http://bad.com/casino/9", None, "no-url", "http://xnet/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").withColumn("host", F.lit(1))
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "net", "/"), url_filter.Rule("allow", "ok.net", "/fine")]
-    found = {r.url: r for r in url_filter.judge_urls(pages, rules).collect()}
+    found = {r.url: r for r in url_filter.judge_urls(spark, pages, rules).collect()}
     assert (found["HTTP://A.ORG/b"].host, found["HTTP://A.ORG/b"].path, found["HTTP://A.ORG/b"].rule) == ("a.org", "/b", "org/")
-    longest = url_filter.judge_urls(spark.createDataFrame([("http://sub.ok.net/fine/1",), ("http://ok.net/",)], "url string"), rules).collect()
+    longest = url_filter.judge_urls(spark, spark.createDataFrame([("http://sub.ok.net/fine/1",), ("http://ok.net/",)], "url string"), rules).collect()
     assert sorted((r.rule, r.verdict) for r in longest) == [("net/", "block"), ("ok.net/fine", "allow")]
     assert [found[u].verdict for u in ("http://good.com/a/7", "http://bad.com/casino/9")] == ["allow", "block"]
     assert found[None].host == found["no-url"].path == "" and found["http://xnet/"].rule is None
-    assert {r.verdict for r in url_filter.judge_urls(pages, []).collect()} == {"allow"}
+    assert {r.verdict for r in url_filter.judge_urls(spark, pages, []).collect()} == {"allow"}
 
 
 def test_urls_that_differ_only_in_their_query_are_told_apart(spark):
     urls = [f"http://a{i % 7}.{end}/index.php?topic={topic}{i}" for i in range(200) for end, topic in (("org", "science"), ("net", "casino"))]
     urls += ["http://a.com/index.php?topic=science7", "http://a.com/index.php?topic=casino7", "topic=science", "topic=casino"]
     rules = [url_filter.Rule("allow", "org", "/"), url_filter.Rule("block", "net", "/")]
-    found = {r.url: r.verdict for r in url_filter.judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
+    found = {r.url: r.verdict for r in url_filter.judge_urls(spark, spark.createDataFrame([(u,) for u in urls], "url string"), rules).collect()}
     assert [found[u] for u in urls[-4:]] == ["allow", "block", "allow", "block"]
 
 
+@pytest.mark.parametrize("local_runs", [1 << 20, 500, 0])
+def test_url_models_equal_exact_counts(spark, local_runs, monkeypatch):
+    """Likelihoods from counted strings, however few of the counts fit into memory. The URLs are made up."""
+    monkeypatch.setattr(url_filter, "LOCAL_RUNS", local_runs)
+    monkeypatch.setattr(url_filter, "PENDING", 3000)
+    rng = random.Random(5)
+    texts = ["".join(rng.choices("abcdeéfgh/-." if i % 2 else "ghijklmno/-1", k=rng.randint(0, 60))) for i in range(400)] + ["x" * 5000, ""]
+    rows = [(text, bool(i % 2)) for i, text in enumerate(texts)]
+    counts = url_filter.count_runs(spark, spark.createDataFrame(rows[:300], "text string, accepted boolean").repartition(3))
+    found = url_filter.with_ratio(spark, spark.createDataFrame(rows, "text string, accepted boolean").repartition(2), counts).collect()
+    seen, order = [{}, {}], url_filter.ORDER
+
+    def padded(text):
+        return bytes(order) + re.sub(rb"[0-9]", b"0", text.encode())
+
+    for text, accepted in rows[:300]:
+        data = padded(text)
+        for i in range(order, len(data)):
+            for k in range(order + 1):
+                for run in ((k, data[i - k:i]), (k, data[i - k:i + 1])):
+                    seen[accepted][run] = seen[accepted].get(run, 0) + 1
+    for row in found:
+        data, ratio = padded(row.text), 0.0
+        for i in range(order, len(data)):
+            chance = [1 / 256, 1 / 256]
+            for k in range(order + 1):
+                chance = [(side.get((k, data[i - k:i + 1]), 0) + url_filter.PRIOR * p) / (side.get((k, data[i - k:i]), 0) + url_filter.PRIOR)
+                          for side, p in zip(seen, chance, strict=True)]
+            ratio += np.log(chance[1]) - np.log(chance[0])
+        assert row.ratio == pytest.approx(ratio / max(1, len(data) - order), abs=1e-9)
+    assert len(found) == len(rows)
+
+
 def test_token_counts_across_blocks(spark, scratch_dir):
     rng = np.random.default_rng(1)
     expected = {}
