@@ -138,7 +138,4 @@ def aligned_tokens(spark: SparkSession, folder: str, tokenizers: str | None = No
         with open(os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], name), "rb") as file:
             files.append(file.read())
     alignments = token_alignment.align(spark, read_table(spark, folder, "documents").select("doc_id", "text"), token_alignment.Tokenizers(*files))
-    groups = token_alignment.written_groups(alignments)
-    digest = F.when(F.col("n_a") == 0, "").otherwise(F.sha2("groups", 256)).alias("groups_sha256")
-    return groups.select("row", "doc_id", "n_a", "n_b", "n_groups", digest).join(token_alignment.link_strengths(spark, alignments), "row").select(
-        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+    return token_alignment.summaries(spark, alignments)

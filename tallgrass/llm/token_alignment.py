@@ -13,6 +13,7 @@ there is a cut, and the tokens between two cuts form a group whose members are l
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -27,9 +28,11 @@ from tallgrass.llm.packing import Tokenizer
 from tallgrass.llm.storage import stored
 
 #: Bytes of one lane, of the texts aligned at once, and pairs of tokens held in memory (12 bytes each).
-LANE, TOGETHER, LOCAL_PAIRS = 256, 2 << 20, 1 << 21
+LANE, TOGETHER, LOCAL_PAIRS = 256, 1 << 19, 1 << 20
+#: Tokens of one vocabulary in a group from which repeated ids are counted before they are linked.
+SMALL_GROUP = 16
 #: Links that a task counts before it passes them on.
-PENDING = 4 << 20
+PENDING = 1 << 20
 
 
 class Tokenizers(NamedTuple):
@@ -65,15 +68,15 @@ def common_ends(a_ends: np.ndarray, b_ends: np.ndarray, starts: np.ndarray, stop
 
 
 class Aligner:
-    """Both tokenizers with the bytes of each of their tokens."""
+    """Both tokenizers with the sizes of all their tokens."""
 
     def __init__(self, files: Tokenizers) -> None:
         self.words = Tokenizer(files.ranks)
         self.pieces = sentencepiece.SentencePieceProcessor(model_proto=files.pieces)
-        self.a_bytes = [token for token, _ in sorted(self.words.ranks.items(), key=lambda item: item[1])]
+        a_bytes = [token for token, _ in sorted(self.words.ranks.items(), key=lambda item: item[1])]
         names = [self.pieces.id_to_piece(i) for i in range(self.pieces.get_piece_size())]
         self.b_bytes = [bytes([int(name[3:5], 16)]) if self.pieces.is_byte(i) else name.replace("▁", " ").encode() for i, name in enumerate(names)]
-        self.a_sizes, self.b_sizes = (np.array([len(token) for token in tokens]) for tokens in (self.a_bytes, self.b_bytes))
+        self.a_sizes, self.b_sizes = (np.array([len(token) for token in tokens]) for tokens in (a_bytes, self.b_bytes))
 
     def align(self, texts: list[str | None]) -> list[Alignment]:
         """An alignment of each text with a space before it; without tokens if either vocabulary does not give its bytes back."""
@@ -84,9 +87,10 @@ class Aligner:
         for i, b in zip(filled, self.pieces.encode([texts[i] for i in filled], num_threads=1), strict=True):
             text = " " + texts[i]
             a, data = self.words.encode_words(text), text.encode()
-            if b"".join(map(self.b_bytes.__getitem__, b)) == data == b"".join(map(self.a_bytes.__getitem__, a)):
+            a = np.array(a)
+            if self.a_sizes[a].sum() == len(data) and b"".join(map(self.b_bytes.__getitem__, b)) == data:  # bytes are never replaced in a
                 rows.append(i)
-                a_ids.append(np.array(a))
+                a_ids.append(a)
                 b_ids.append(np.array(b))
         if not rows:
             return found
@@ -105,8 +109,9 @@ class Aligner:
 
 def _multiplicities(ids: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(group, id, n): how often each id stands in each group."""
-    group = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
-    if len(ids) == len(ends):  # one token in each group
+    sizes = np.diff(ends, prepend=0)
+    group = np.repeat(np.arange(len(ends)), sizes)
+    if sizes.max() <= SMALL_GROUP:  # repeated ids are added up with the links
         return group, ids, np.ones(len(ids), np.int64)
     keys, n = np.unique(group << 20 | ids, return_counts=True)
     return keys >> 20, keys & (1 << 20) - 1, n
@@ -133,8 +138,9 @@ def links(found: Alignment) -> tuple[np.ndarray, np.ndarray]:
     return pairs[starts], np.add.reduceat(n[order], starts)
 
 
+SUMS = ("n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum")
 _COLUMNS = ("a", "b", "a_ends", "b_ends")
-_TYPES = ("<u4", "<u4", "<i4", "<i4")
+_TYPES = ("<u2", "<u2", "<i4", "<i4")
 
 
 def _alignments(batch: pa.RecordBatch) -> Iterator[Alignment]:
@@ -146,7 +152,7 @@ def align(spark: SparkSession, documents: DataFrame, files: Tokenizers) -> DataF
     """The stored alignment of every row of ``documents`` (doc_id, text).
 
     ``row`` numbers the rows. ``a`` and ``b`` are the token ids and ``a_ends`` and ``b_ends``
-    the numbers of tokens up to the end of each group, as little-endian 32-bit integers.
+    the numbers of tokens up to the end of each group, as little-endian integers of 16 and 32 bits.
     The first tokenizer reads a space before the text, which the second adds itself. Null
     and empty texts, and texts that either vocabulary cannot give back, have no tokens.
     """
@@ -194,11 +200,25 @@ def link_counts(spark: SparkSession, alignments: DataFrame) -> DataFrame:
         F.sum("n").alias("n_documents")), "link-counts")
 
 
-def link_strengths(spark: SparkSession, alignments: DataFrame) -> DataFrame:
-    """(row, n_links, n_best, count_sum) of every row of ``alignments``.
+def _written(found: Alignment, names: list[str]) -> str:
+    """The groups as text such as ``a1,a2|b1;a3|b2,b3``; ``names`` has every id before each of the three marks."""
+    a, b = found.a.copy(), found.b.copy()
+    a[found.a_ends - 1] += 1 << 16
+    b[found.b_ends - 1] += 2 << 16
+    # Each token moves behind the other vocabulary's tokens of earlier groups, or of its own for the second.
+    order = np.empty(len(a) + len(b), np.int64)
+    order[np.arange(len(a)) + np.repeat(np.append(0, found.b_ends[:-1])[:len(found.a_ends)], np.diff(found.a_ends, prepend=0))] = a
+    order[np.arange(len(b)) + np.repeat(found.a_ends, np.diff(found.b_ends, prepend=0))] = b
+    return "".join(map(names.__getitem__, order.tolist()))[:-1]
+
+
+def summaries(spark: SparkSession, alignments: DataFrame) -> DataFrame:
+    """Sizes, strength of the links and a hash of the groups of every row of ``alignments``.
 
     A link counts as many documents as hold its pair. ``count_sum`` adds that up over a
-    document's links; ``n_best`` are those that no other partner of their first token beats.
+    document's ``n_links``; ``n_best`` are those that no other partner of their first token
+    beats. ``groups_sha256`` hashes the groups' ids written like ``a1,a2|b1;a3|b2,b3``; it is
+    empty without tokens.
     """
     counts = link_counts(spark, alignments)
     best_of = counts.groupBy(F.shiftright("pair", 20).alias("a")).agg(F.max("n_documents").alias("n")).toArrow()  # at most the vocabulary
@@ -215,16 +235,20 @@ def link_strengths(spark: SparkSession, alignments: DataFrame) -> DataFrame:
         return np.where(known[at] == pairs, n_known[at], 0).astype(np.int64) if len(known) else np.zeros(len(pairs), np.int64)
 
     def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names = [f"{i}{mark}" for mark in (",", "|", ";") for i in range(1 << 16)]
         for batch in batches:
-            sums = []
+            sums, digests = [], []
             for found in _alignments(batch):
                 pairs, n = links(found)
                 counted = looked_up(pairs)
                 if least <= 2:  # every other pair is in one document only
                     counted = np.maximum(counted, 1)
-                sums.append((n.sum(), n[(counted == best[pairs >> 20]) & (counted > 0)].sum(), (n * counted).sum()))
-            columns = np.array(sums, np.int64).reshape(-1, 3).T
-            yield pa.RecordBatch.from_arrays([batch.column("row"), *map(pa.array, columns)], ["row", "n_links", "n_best", "count_sum"])
+                sums.append((len(found.a), len(found.b), len(found.a_ends), n.sum(),
+                             n[(counted == best[pairs >> 20]) & (counted > 0)].sum(), (n * counted).sum()))
+                digests.append(hashlib.sha256(_written(found, names).encode()).hexdigest() if len(found.a) else "")
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("row"), batch.column("doc_id"), *map(pa.array, np.array(sums, np.int64).reshape(-1, len(SUMS)).T), pa.array(digests, pa.string())],
+                ["row", "doc_id", *SUMS, "groups_sha256"])
 
     def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -234,38 +258,15 @@ def link_strengths(spark: SparkSession, alignments: DataFrame) -> DataFrame:
                 pairs = pairs[left]
                 yield pa.record_batch({"row": pa.array(np.full(len(pairs), row)), "pair": pa.array(pairs), "n": pa.array(n[left]), "best": pa.array(best[pairs >> 20])})
 
-    inputs = alignments.select("row", *_COLUMNS)
-    strengths = inputs.mapInArrow(summed, "row long, n_links long, n_best long, count_sum long")
+    kind = alignments.schema["doc_id"].dataType.simpleString()
+    found = alignments.mapInArrow(summed, f"row long, doc_id {kind}, {', '.join(f'{c} long' for c in SUMS)}, groups_sha256 string")
     if least <= 2:
-        return strengths
+        return found.drop("row")
     # Each of the other pairs is in fewer than ``least`` documents, so none makes a large group.
-    others = (inputs.mapInArrow(rare, "row long, pair long, n long, best long").join(counts.where(F.col("n_documents") < least), "pair")
-              .select("row", F.lit(0).cast("long").alias("n_links"), F.when(F.col("n_documents") == F.col("best"), F.col("n")).otherwise(0).alias("n_best"),
-                      (F.col("n") * F.col("n_documents")).alias("count_sum")))
-    return strengths.unionByName(others).groupBy("row").agg(*[F.sum(c).alias(c) for c in ("n_links", "n_best", "count_sum")])
-
-
-def written_groups(alignments: DataFrame) -> DataFrame:
-    """(row, doc_id, n_a, n_b, n_groups, groups): the groups as text such as ``a1,a2|b1;a3|b2,b3``, empty without tokens."""
-    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = [f"{i}{mark}" for mark in (",", "|", ";") for i in range(1 << 16)]
-        for batch in batches:
-            for start in range(0, len(batch), 256):
-                part = batch.slice(start, 256)
-                sizes, texts = [], []
-                for a, b, a_ends, b_ends in _alignments(part):
-                    a, b = a.copy(), b.copy()
-                    a[a_ends - 1] += 1 << 16
-                    b[b_ends - 1] += 2 << 16
-                    # Each token moves behind the other vocabulary's tokens of earlier groups, or of its own for the second.
-                    order = np.empty(len(a) + len(b), np.int64)
-                    order[np.arange(len(a)) + np.repeat(np.append(0, b_ends[:-1])[:len(a_ends)], np.diff(a_ends, prepend=0))] = a
-                    order[np.arange(len(b)) + np.repeat(a_ends, np.diff(b_ends, prepend=0))] = b
-                    sizes.append((len(a), len(b), len(a_ends)))
-                    texts.append("".join(map(names.__getitem__, order.tolist()))[:-1])
-                yield pa.RecordBatch.from_arrays(
-                    [part.column("row"), part.column("doc_id"), *map(pa.array, np.array(sizes, np.int64).T), pa.array(texts, pa.string())],
-                    ["row", "doc_id", "n_a", "n_b", "n_groups", "groups"])
-
-    kind = alignments.schema["doc_id"].dataType.simpleString()
-    return alignments.mapInArrow(written, f"row long, doc_id {kind}, n_a long, n_b long, n_groups long, groups string")
+    others = (alignments.select("row", *_COLUMNS).mapInArrow(rare, "row long, pair long, n long, best long")
+              .join(counts.where(F.col("n_documents") < least), "pair").groupBy("row").agg(
+                  F.sum(F.when(F.col("n_documents") == F.col("best"), F.col("n")).otherwise(0)).alias("more_best"),
+                  F.sum(F.col("n") * F.col("n_documents")).alias("more_sum")))
+    return found.join(others, "row", "left").withColumns({
+        "n_best": F.col("n_best") + F.coalesce("more_best", F.lit(0)), "count_sum": F.col("count_sum") + F.coalesce("more_sum", F.lit(0)),
+    }).drop("row", "more_best", "more_sum")
