@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallgrass.plans import (analytics, crawl, creature_documents, current, current_tables, estimates, ingest, load_history, quality,
+from tallgrass.plans import (analytics, answer_log, crawl, creature_documents, current, current_tables, estimates, ingest, load_history, quality,
                              questions, refresh, staging, type_suggestions)
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
@@ -498,3 +498,8 @@ def undominated_creatures(spark, folder):
 def store_load_history(spark, folder):
     """Store each warehouse row once per unbroken run of loads; returns the history's size at every load."""
     return load_history.store_load_history(spark, _wh(spark, folder), run_folder(spark, "history"))
+
+
+def track_dashboard_answers(spark, folder):
+    """Every dashboard answer that a load added, removed or changed; stores the answers as they stand."""
+    return answer_log.track_dashboard_answers(spark, _wh(spark, folder), run_folder(spark, "answers"))
