@@ -11,8 +11,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallgrass.plans import (analytics, answer_log, crawl, creature_documents, current, current_tables, estimates, ingest, load_history, quality,
-                             questions, refresh, staging, type_suggestions)
+from tallgrass.plans import (
+    analytics, answer_log, crawl, creature_documents, current, current_tables, estimates, ingest, load_history,
+    name_repairs, quality, questions, refresh, staging, type_suggestions,
+)
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
 from tallgrass.sources.warehouse import attach_folder, scratch_database
@@ -503,3 +505,9 @@ def store_load_history(spark, folder):
 def track_dashboard_answers(spark, folder):
     """Every dashboard answer that a load added, removed or changed; stores the answers as they stand."""
     return answer_log.track_dashboard_answers(spark, _wh(spark, folder), run_folder(spark, "answers"))
+
+
+def suggest_orphan_repairs(spark, folder):
+    """For each name that matches no creature, the creature names at the least edit distance, up to 2."""
+    wh = _wh(spark, folder)
+    return name_repairs.suggest_repairs(quality.orphan_names(wh), wh.info)
