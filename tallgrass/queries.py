@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tallgrass.plans import (
     analytics, answer_log, crawl, creature_documents, current, current_tables, estimates, ingest, load_history,
-    name_repairs, quality, questions, refresh, staging, type_suggestions,
+    load_sketches, move_sets, name_repairs, quality, questions, refresh, staging, type_suggestions,
 )
 from tallgrass.session import run_folder
 from tallgrass.sources.tables import Warehouse, read_table, read_table_stream
@@ -511,3 +511,15 @@ def suggest_orphan_repairs(spark, folder):
     """For each name that matches no creature, the creature names at the least edit distance, up to 2."""
     wh = _wh(spark, folder)
     return name_repairs.suggest_repairs(quality.orphan_names(wh), wh.info)
+
+
+def moves_learned_together(spark, folder):
+    """Sets of moves that at least 2 percent of all learners learn, and how that compares with chance."""
+    return move_sets.moves_learned_together(_wh(spark, folder).moves)
+
+
+def approx_creatures_per_load_span(spark, folder):
+    """Estimated distinct creatures of every table and span of loads, from one stored sketch for each load."""
+    root = run_folder(spark, "load-sketches")
+    load_sketches.sketch_loads(spark, _wh(spark, folder), root)
+    return load_sketches.creatures_per_load_span(load_sketches.stored_sketches(spark, root))
