@@ -8,6 +8,10 @@ written before the next one reads it:
 3. drop documents that hold passages of the benchmark;
 4. mask secrets in the texts;
 5. pack the documents into sequences of tokens.
+
+A null text counts as an empty one. Repeated rows are near duplicates of each other, so
+one of them stays. Documents may have more columns, whatever their names. Without
+documents every stage gives no rows.
 """
 
 from __future__ import annotations
@@ -18,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrass.llm import decontamination, near_duplicates, packing, quality, secrets
-from tallgrass.llm.storage import stored
+from tallgrass.llm.storage import stored, unused_name
 from tallgrass.sources.tables import read_table
 
 #: Documents that score less are rejected.
@@ -28,7 +32,8 @@ LEAST_QUALITY = 0.3
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality model, learned from the folder's labels, does not reject."""
     model = quality.fit(docs, read_table(spark, sf_dir, "labels"))
-    return quality.with_quality(docs, model, "_quality").where(F.col("_quality") >= LEAST_QUALITY).drop("_quality")
+    score = unused_name(docs, "score")
+    return quality.with_quality(docs, model, score).where(F.col(score) >= LEAST_QUALITY).drop(score)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallgrass.llm.storage import broadcast_up_to, stored
+from tallgrass.llm.storage import broadcast_up_to, stored, unused_name
 from tallgrass.llm.words import lower_word, raw_words
 
 #: Test words and places are broadcast up to this many rows (some tens of MB); beyond it the joins shuffle.
@@ -126,6 +126,7 @@ def find_test_passages(spark: SparkSession, documents: DataFrame, items: DataFra
     only beyond A-Z.
     """
     documents = documents.drop("n_words", "phrases", "near")
+    of, places_of, matches_of = (unused_name(documents, name) for name in ("of", "places", "matches"))
     windows = stored(spark, test_windows(items, window), "test-windows")
     pairs = stored(spark, rarest_pairs(spark, documents, windows), "rare-pairs")
     rare_words = pairs.select(F.explode(F.array("word_a", "word_b")).alias("word")).distinct()
@@ -134,23 +135,23 @@ def find_test_passages(spark: SparkSession, documents: DataFrame, items: DataFra
     texts = windows.select("item", "item_id", "item_words").distinct()
     by_document = stored(spark, (
         places.join(broadcast_up_to(texts, BROADCAST_ROWS), "item")
-        .groupBy(F.col("doc_id").alias("_doc_id"))
-        .agg(F.collect_list(F.struct("shift", "item_id", "item_words")).alias("_places"))), "places-by-document")
+        .groupBy(F.col("doc_id").alias(of))
+        .agg(F.collect_list(F.struct("shift", "item_id", "item_words")).alias(places_of))), "places-by-document")
     joined = documents.join(broadcast_up_to(by_document, BROADCAST_ROWS // 10),
-                            documents["doc_id"].eqNullSafe(F.col("_doc_id")), "left").drop("_doc_id")
+                            documents["doc_id"].eqNullSafe(F.col(of)), "left").drop(of)
     # Binding the words to a lambda's variable splits the text once, not once per comparison.
     words = F.array(F.transform(raw_words(F.col("text")), lower_word))
-    matches = F.when(F.col("_places").isNotNull(), F.flatten(F.transform(
-        words, lambda bound: _matches(bound, F.col("_places"), window, slop))))
+    matches = F.when(F.col(places_of).isNotNull(), F.flatten(F.transform(
+        words, lambda bound: _matches(bound, F.col(places_of), window, slop))))
 
     def span(match: Column) -> Column:
         return F.struct(*[match[c].alias(c) for c in ("item_id", "start", "length")])
 
     return (joined.withColumn("n_words", F.size(raw_words(F.col("text"))))
-            .withColumn("_matches", matches)
-            .withColumn("phrases", F.transform(F.filter("_matches", lambda m: m["exact"]), span))
-            .withColumn("near", F.transform(F.filter("_matches", lambda m: ~m["exact"]), span))
-            .drop("_places", "_matches"))
+            .withColumn(matches_of, matches)
+            .withColumn("phrases", F.transform(F.filter(matches_of, lambda m: m["exact"]), span))
+            .withColumn("near", F.transform(F.filter(matches_of, lambda m: ~m["exact"]), span))
+            .drop(places_of, matches_of))
 
 
 def hit_words(phrases: Column) -> Column:

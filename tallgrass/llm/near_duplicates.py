@@ -1,10 +1,9 @@
-"""Join documents whose sets of word n-grams are alike (Jaccard), with a MinHash LSH forest.
+"""Join documents whose sets of word n-grams are alike (Jaccard), with MinHash signatures in bands.
 
 1. Documents with equal n-gram sets are copies; one set stands for them.
-2. Each set gets a MinHash signature, read as one path in each of several prefix
-   trees. Two sets meet in a tree if their paths share a prefix. The prefix starts
-   at its longest and is shortened until sets at the threshold meet in some tree
-   with the target recall.
+2. Each set gets a MinHash signature, cut into bands of equal length. Two sets meet
+   where a whole band is equal. Bands are as long as lets sets at the threshold meet
+   in one of them with the target recall.
 3. Sets that meet are compared exactly. A pair that meets in several trees is
    compared in one of them. Large meeting places are cut into blocks, and each pair
    of blocks is a task of its own; tasks return a row for each set, never for each
@@ -23,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallgrass.llm.components import components
-from tallgrass.llm.storage import broadcast_up_to, stored
+from tallgrass.llm.storage import broadcast_up_to, stored, unused_name
 
 #: Trees of the forest, the longest prefix, and sets in one block of an exact comparison.
 TREES, LONGEST_PREFIX, BLOCK = 24, 8, 512
@@ -252,10 +251,11 @@ def keep_one(spark: SparkSession, documents: DataFrame, **options: float) -> Dat
     Rows without an id stay only where their class has no other. The columns are unchanged.
     """
     found = near_duplicates(spark, documents, **options)
+    text_hash, kept_id, kept_hash = (unused_name(documents, name) for name in ("text_hash", "kept_id", "kept_hash"))
     kept = found.groupBy("class_key").agg(
         F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_hash")).alias("kept")).select(
-        F.col("kept.doc_id").alias("_kept_id"), F.col("kept.text_hash").alias("_kept_hash"))
+        F.col("kept.doc_id").alias(kept_id), F.col("kept.text_hash").alias(kept_hash))
     kept = stored(spark, kept, "kept")
-    hashed = documents.withColumn("_text_hash", F.xxhash64("text"))
-    same = hashed["doc_id"].eqNullSafe(kept["_kept_id"]) & (hashed["_text_hash"] == kept["_kept_hash"])
-    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    hashed = documents.withColumn(text_hash, F.xxhash64("text"))
+    same = hashed["doc_id"].eqNullSafe(kept[kept_id]) & (hashed[text_hash] == kept[kept_hash])
+    return hashed.join(kept, same, "left_semi").dropDuplicates(["doc_id", text_hash]).drop(text_hash)

@@ -17,7 +17,7 @@ import math
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallgrass.llm.storage import broadcast_up_to
+from tallgrass.llm.storage import broadcast_up_to, unused_name
 from tallgrass.session import run_folder
 
 #: Bytes of records that one task permutes in memory.
@@ -46,6 +46,7 @@ def shuffle_into_shards(spark: SparkSession, records: DataFrame, key: str, size:
     """
     records = records.drop("shard", "slot")
     columns = records.columns
+    bucket_of, place_of, before_of = (unused_name(records, name) for name in ("bucket", "place", "before"))
     keyed = records.select(
         F.struct(*[records[c] for c in columns]).alias("record"),
         shard_of(records[key], n_shards, seed).alias("shard"),
@@ -61,14 +62,14 @@ def shuffle_into_shards(spark: SparkSession, records: DataFrame, key: str, size:
         .repartition(n_buckets, "bucket")
         .groupBy("bucket").agg(F.collect_list("record").alias("records"))
         .select("bucket", F.posexplode(F.shuffle("records", F.lit(seed))).alias("place", "record"))
-        .select(F.col("record.*"), F.col("bucket").alias("_bucket"), F.col("place").alias("_place"),
+        .select(F.col("record.*"), F.col("bucket").alias(bucket_of), F.col("place").alias(place_of),
                 F.floor(F.col("bucket") / per_shard).cast("int").alias("shard"))
     )
     folder = folder or run_folder(spark, "shards")
     permuted.write.partitionBy("shard").option("compression", "zstd").parquet(folder)
     written = spark.read.schema(permuted.schema).parquet(folder)
-    before = Window.partitionBy("shard").orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (written.groupBy("shard", "_bucket").count()
-               .select("_bucket", F.coalesce(F.sum("count").over(before), F.lit(0)).alias("_before")))
-    return (written.join(broadcast_up_to(offsets, BROADCAST_BUCKETS), "_bucket")
-            .select(*columns, "shard", (F.col("_before") + F.col("_place")).alias("slot")))
+    before = Window.partitionBy("shard").orderBy(bucket_of).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (written.groupBy("shard", bucket_of).count()
+               .select(bucket_of, F.coalesce(F.sum("count").over(before), F.lit(0)).alias(before_of)))
+    return (written.join(broadcast_up_to(offsets, BROADCAST_BUCKETS), bucket_of)
+            .select(*columns, "shard", (F.col(before_of) + F.col(place_of)).alias("slot")))

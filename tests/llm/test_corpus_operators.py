@@ -178,6 +178,15 @@ def test_shards_hold_every_record_once_without_gaps(spark, documents, nothing):
     assert sharding.shuffle_into_shards(spark, nothing, "doc_id", F.octet_length("text"), 4).count() == 0
 
 
+def test_columns_of_any_name_are_kept(spark, documents):
+    names = ["places", "_places", "matches", "of", "bucket", "_bucket", "place", "before"]
+    named = documents.drop("n_words", "shard").withColumns({name: F.lit(name) for name in names})
+    items = spark.createDataFrame([(2, "W1, É")], "item_id long, text string")
+    for found in (decontamination.find_test_passages(spark, named, items),
+                  sharding.shuffle_into_shards(spark, named, "doc_id", F.octet_length("text"), 3)):
+        assert found.select(*names).distinct().collect() == [tuple(names)]
+
+
 def test_quality_separates_held_out_documents(spark, nothing):
     rng = random.Random(5)
     texts = [(i, prose(i, 150) if i % 3 else " | ".join([rng.choice(WORDS)] * 150)) for i in range(400)] + [(400, ""), (401, None)]
