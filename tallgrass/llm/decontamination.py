@@ -22,10 +22,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallgrass.llm.storage import broadcast_up_to, stored, unused_name
+from tallgrass.llm.storage import broadcast_up_to, broadcast_within, stored, unused_name
 from tallgrass.llm.words import lower_word, raw_words
 
-#: Test words and places are broadcast up to this many rows (some tens of MB); beyond it the joins shuffle.
+#: Test words and pairs of them are broadcast up to this many rows (some tens of MB); beyond it the joins shuffle.
 BROADCAST_ROWS = 500_000
 
 
@@ -132,13 +132,12 @@ def find_test_passages(spark: SparkSession, documents: DataFrame, items: DataFra
     rare_words = pairs.select(F.explode(F.array("word_a", "word_b")).alias("word")).distinct()
     index = positional_index(spark, documents, rare_words)
     places = candidate_places(spark, index, pairs, slop)
-    texts = windows.select("item", "item_id", "item_words").distinct()
+    texts = stored(spark, windows.where("first = 0").select("item", "item_id", "item_words"), "test-texts")
     by_document = stored(spark, (
-        places.join(broadcast_up_to(texts, BROADCAST_ROWS), "item")
+        places.join(broadcast_within(texts), "item")
         .groupBy(F.col("doc_id").alias(of))
         .agg(F.collect_list(F.struct("shift", "item_id", "item_words")).alias(places_of))), "places-by-document")
-    joined = documents.join(broadcast_up_to(by_document, BROADCAST_ROWS // 10),
-                            documents["doc_id"].eqNullSafe(F.col(of)), "left").drop(of)
+    joined = documents.join(broadcast_within(by_document), documents["doc_id"].eqNullSafe(F.col(of)), "left").drop(of)
     # Binding the words to a lambda's variable splits the text once, not once per comparison.
     words = F.array(F.transform(raw_words(F.col("text")), lower_word))
     matches = F.when(F.col(places_of).isNotNull(), F.flatten(F.transform(

@@ -30,6 +30,15 @@ def broadcast_up_to(df: DataFrame, max_rows: int) -> DataFrame:
     return F.broadcast(df) if small else df
 
 
+def broadcast_within(df: DataFrame, max_bytes: int = 64_000_000) -> DataFrame:
+    """Mark ``df`` for broadcast if its values, written as text, take at most ``max_bytes``; else leave the join to Spark.
+
+    Use it on stored tables whose rows may be wide.
+    """
+    size = df.agg(F.sum(F.octet_length(F.struct("*").cast("string")))).first()[0] or 0
+    return F.broadcast(df) if size <= max_bytes else df
+
+
 def unused_name(df: DataFrame, name: str) -> str:
     """``name``, with as many underscores before it as make it differ from all columns of ``df``."""
     taken = {c.lower() for c in df.columns}
