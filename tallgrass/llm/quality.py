@@ -22,6 +22,8 @@ PASSAGE_BYTES, FEATURES = 800, 256 + 3
 HIDDEN, ATTENTION = 32, 16
 #: Most labelled documents that a model is fitted on; they are drawn by a hash of their id.
 TRAINING_DOCUMENTS = 6000
+#: Most UTF-8 bytes of text in that sample.
+TRAINING_BYTES = 64_000_000
 #: Parts of a long text are encoded one after another, to bound memory.
 BLOCK_PASSAGES = 4096
 
@@ -131,17 +133,31 @@ def held_out(doc_id: Column) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % 5 == 0, F.lit(False))
 
 
-def fit(documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS) -> Model:
+def fit(documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING_DOCUMENTS,
+        max_bytes: int = TRAINING_BYTES) -> Model:
     """Fit a model on at most ``max_documents`` labelled documents that are not held out.
 
     ``labels`` has ``doc_id`` and ``quality`` (1 good, 0 bad; null is unlabelled).
-    The passages are encoded by the tasks; the driver gets numbers only.
+    The passages of whole texts are encoded by the tasks; the driver gets numbers
+    only, less than a byte for each byte of text. A text that would bring the
+    sample over ``max_bytes`` is passed over. Repeated rows count once; null
+    texts count as empty.
     """
     chosen = (labels.select("doc_id", F.col("quality").cast("double").alias("label"))
               .where(F.col("doc_id").isNotNull() & F.col("label").isNotNull() & ~held_out(F.col("doc_id")))
               .groupBy("doc_id").agg(F.max("label").alias("label"))
               .orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
-    sample = documents.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
+    labelled = documents.select("doc_id", "text", F.xxhash64("text").alias("text_hash")).join(F.broadcast(chosen), "doc_id")
+    sizes = (labelled.groupBy("doc_id", "text_hash").agg(F.max(F.coalesce(F.octet_length("text"), F.lit(0))).alias("size"))
+             .orderBy(F.xxhash64("doc_id"), "doc_id", "text_hash").limit(max_documents).collect())
+    sample, total = [], 0
+    for doc_id, text_hash, size in sizes:
+        if total + size <= max_bytes:
+            sample.append((doc_id, text_hash))
+            total += size
+    kind = documents.schema["doc_id"].dataType.simpleString()
+    kept = documents.sparkSession.createDataFrame(sample, f"doc_id {kind}, text_hash long")
+    sample = labelled.join(F.broadcast(kept), ["doc_id", "text_hash"]).dropDuplicates(["doc_id", "text_hash"])
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -149,8 +165,7 @@ def fit(documents: DataFrame, labels: DataFrame, max_documents: int = TRAINING_D
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("label"), pa.array(bags, pa.binary())],
                                              ["doc_id", "label", "bag"])
 
-    kind = documents.schema["doc_id"].dataType.simpleString()
-    found = sample.mapInArrow(encoded, f"doc_id {kind}, label double, bag binary").toArrow().sort_by(
+    found = sample.select("doc_id", "label", "text").mapInArrow(encoded, f"doc_id {kind}, label double, bag binary").toArrow().sort_by(
         [("doc_id", "ascending"), ("bag", "ascending")])
     bags = [np.frombuffer(b, np.float16).reshape(-1, FEATURES).astype(np.float32) for b in found["bag"].to_pylist()]
     return train(bags, found["label"].to_numpy())
