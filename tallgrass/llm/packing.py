@@ -1,8 +1,9 @@
 """Pack documents into training sequences so that neighbours in a sequence are alike.
 
 Each document's token counts are a long sparse vector. A seeded random matrix
-projects it to a few dimensions, and the document's cell on a Hilbert curve
-through that space is its key: documents with like words get near keys. The
+projects it to a few dimensions, and the cell of its direction on a Hilbert curve
+through that space is its key: documents with like words get near keys, whatever
+their length. The
 documents are range-sorted by key, laid end to end and cut every ``length``
 tokens, so only the very last sequence has padding.
 """
@@ -124,9 +125,10 @@ def tokenized(spark: SparkSession, documents: DataFrame, ranks: bytes, end_id: i
             for text in batch.column("text").to_pylist():
                 ids = np.array([*encode(encoding, text), end_id], dtype="<u2")
                 blobs.append(ids.tobytes())
-                cells.append(directions[ids].sum(axis=0) / np.sqrt(len(ids)))
-            # The projections of a vocabulary are centred near 0; clip to a few widths.
-            grid = np.clip((np.array(cells) / 32 + 0.5) * (1 << BITS), 0, (1 << BITS) - 1)
+                cells.append(directions[ids[:-1]].sum(axis=0, dtype=np.float64))
+            sums = np.array(cells)
+            # Directions lie between -1 and 1 in every dimension; empty texts have none and go to the middle.
+            grid = (sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-9) + 1) / 2 * ((1 << BITS) - 1)
             lengths = np.array([len(blob) // 2 for blob in blobs])
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("doc_id"), pa.array(blobs, pa.binary()),
