@@ -1,20 +1,24 @@
-"""Join documents whose sets of word n-grams are alike (Jaccard), with MinHash signatures in bands.
+"""Join documents whose sets of word n-grams are alike (Jaccard), with a MinHash LSH forest.
 
 1. Documents with equal n-gram sets are copies; one set stands for them.
-2. Each set gets a MinHash signature, cut into bands of equal length. Two sets meet
-   where a whole band is equal. Bands are as long as lets sets at the threshold meet
-   in one of them with the target recall.
-3. Sets that meet are compared exactly. A pair that meets in several trees is
-   compared in one of them. Large meeting places are cut into blocks, and each pair
-   of blocks is a task of its own; tasks return a row for each set, never for each
+2. Each set gets a MinHash signature, cut into one path of short labels for each tree
+   of the forest. Every tree is stored as its sorted paths, so the sets below any node
+   lie side by side.
+3. Sets first match on whole paths. How alike these neighbours are tells how many
+   pairs whole paths miss, and the matched prefix is shortened, label by label, until
+   the expected recall reaches its target. Texts with close copies only keep long
+   prefixes and few comparisons; texts near the threshold get short ones.
+4. Sets that meet on such a prefix are compared exactly. A pair that meets in several
+   trees is compared in one of them. Large meeting places are cut into blocks, and each
+   pair of blocks is a task of its own; tasks return a row for each set, never for each
    pair.
-4. Connected sets form a class.
+5. Connected sets form a class.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +28,8 @@ from pyspark.sql import functions as F
 from tallgrass.llm.components import components
 from tallgrass.llm.storage import broadcast_up_to, stored, unused_name
 
-#: Trees of the forest, the longest prefix, and sets in one block of an exact comparison.
-TREES, LONGEST_PREFIX, BLOCK = 24, 8, 512
+#: Trees of the forest, labels of a path, bits of a label, and sets in one block of an exact comparison.
+TREES, LABELS, LABEL_BITS, BLOCK = 24, 6, 10, 512
 BROADCAST_ROWS = 1_000_000
 
 _ODD = np.uint64(0x9E3779B97F4A7C15)
@@ -83,21 +87,32 @@ class Shingler:
         return hashlib.blake2b(shingles.tobytes() or b"text" + (text or "").encode(), digest_size=16).digest()
 
 
-def prefix_length(threshold: float, trees: int, recall: float, longest: int = LONGEST_PREFIX) -> int:
-    """The longest prefix with which sets at ``threshold`` meet in some tree with probability ``recall``."""
+def prefix_length(threshold: float, trees: int, recall: float, longest: int = LABELS,
+                  seen: Sequence[tuple[float, float]] = ()) -> int:
+    """The longest prefix that lets the fraction ``recall`` of similar pairs meet in some tree.
+
+    ``seen`` lists (similarity, weight) of pairs that meet on the ``longest`` prefix.
+    Each stands for as many pairs as its similarity makes likely to be missed there.
+    One more pair, just at the threshold, is taken to exist unseen.
+    """
+    similarity = np.maximum([threshold, *[s for s, _ in seen]], threshold)
+    pairs = np.array([1.0, *[weight for _, weight in seen]]) / (1 - (1 - similarity**longest) ** trees)
     length = longest
-    while length > 1 and 1 - (1 - threshold**length) ** trees < recall:
+    while length > 1 and pairs @ (1 - similarity**length) ** trees > (1 - recall) * pairs.sum():
         length -= 1
     return length
 
 
-def signatures(spark: SparkSession, documents: DataFrame, shingler: Shingler, prefix: int, trees: int, seed: int) -> DataFrame:
-    """The stored (doc_id, text_hash, set_key, paths) of every document; ``paths`` has a prefix hash for each tree."""
+def signatures(spark: SparkSession, documents: DataFrame, shingler: Shingler, trees: int, seed: int) -> DataFrame:
+    """The stored (doc_id, text_hash, set_key, paths) of every document; ``paths`` has a number for each tree.
+
+    The number's highest bits are the path's first label, so sorted numbers are a sorted trie.
+    """
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rng = np.random.default_rng(seed)
-        factor = rng.integers(0, 2**31, (trees * prefix, 1), np.uint32) * np.uint32(2) + np.uint32(1)
-        offset = rng.integers(0, 2**32, (trees * prefix, 1), np.uint32)
-        level = _powers(prefix + 1, int(_ODD))[1:]
+        factor = rng.integers(0, 2**31, (trees * LABELS, 1), np.uint32) * np.uint32(2) + np.uint32(1)
+        offset = rng.integers(0, 2**32, (trees * LABELS, 1), np.uint32)
+        level = np.uint64(1) << np.arange(LABELS, dtype=np.uint64)[::-1] * np.uint64(LABEL_BITS)
         for batch in batches:
             keys, paths = [], []
             for text in batch.column("text").to_pylist():
@@ -107,11 +122,12 @@ def signatures(spark: SparkSession, documents: DataFrame, shingler: Shingler, pr
                     paths.append([])
                     continue
                 halves = (shingles >> np.uint64(32)).astype(np.uint32)
-                least = np.full((trees * prefix, 1), 2**32 - 1, np.uint32)
+                least = np.full((trees * LABELS, 1), 2**32 - 1, np.uint32)
                 for at in range(0, len(halves), 4096):  # bounds memory for very long texts
                     hashed = factor * halves[at:at + 4096] + offset
                     least = np.minimum(least, hashed.min(axis=1, keepdims=True))
-                paths.append(_mixed((least.reshape(trees, prefix).astype(np.uint64) + np.uint64(1)) @ level).astype(np.int64))
+                labels = _mixed(least.reshape(trees, LABELS).astype(np.uint64) + np.uint64(1)) >> np.uint64(64 - LABEL_BITS)
+                paths.append((labels @ level).astype(np.int64))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("doc_id"), batch.column("text_hash"), pa.array(keys, pa.binary()), pa.array(paths, pa.list_(pa.int64()))],
                 ["doc_id", "text_hash", "set_key", "paths"])
@@ -121,13 +137,56 @@ def signatures(spark: SparkSession, documents: DataFrame, shingler: Shingler, pr
         sign, f"doc_id {kind}, text_hash long, set_key binary, paths array<long>"), "signatures")
 
 
-def meeting_places(spark: SparkSession, sets: DataFrame) -> DataFrame:
-    """(set_key, place, n_blocks): where sets meet others in a tree.
+def sorted_tries(spark: SparkSession, sets: DataFrame) -> DataFrame:
+    """The stored (tree, path, set_key) of every set in every tree, in order.
+
+    Ranges are cut by the set's key too, so a path that many sets share spans several tasks.
+    """
+    paths = sets.select(F.posexplode("paths").alias("tree", "path"), "set_key")
+    return stored(spark, paths.repartitionByRange("tree", "path", "set_key").sortWithinPartitions("tree", "path", "set_key"), "tries")
+
+
+def neighbour_similarities(tries: DataFrame, sets: DataFrame) -> list[tuple[float, float]]:
+    """(similarity, weight) of sets that are next to each other on a whole path of some tree.
+
+    Every set is paired with the one after it, so a set counts alike however many
+    share its path. A similarity is the fraction of equal labels outside the tree
+    that brought the pair together; there is a row for each hundredth.
+    """
+    def neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = None
+        for batch in batches:
+            table = pa.Table.from_batches([batch] if last is None else [last, batch]).combine_chunks()
+            tree, path = table["tree"].to_numpy(), table["path"].to_numpy()
+            at = np.flatnonzero((tree[1:] == tree[:-1]) & (path[1:] == path[:-1]))
+            yield from pa.table({"a": table["set_key"].take(pa.array(at)), "b": table["set_key"].take(pa.array(at + 1))}).to_batches()
+            last = batch.slice(max(batch.num_rows - 1, 0)) if batch.num_rows else last
+
+    def similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            a, b = (batch.column(name).flatten().to_numpy().reshape(batch.num_rows, -1) for name in ("paths_a", "paths_b"))
+            differing = a ^ b
+            equal = sum(((differing >> LABEL_BITS * i) & (1 << LABEL_BITS) - 1 == 0).sum(axis=1) for i in range(LABELS))
+            others = max((a.shape[1] - 1) * LABELS, 1)
+            yield pa.RecordBatch.from_arrays([pa.array((equal - LABELS) / others), pa.array(1 / (differing == 0).sum(axis=1))],
+                                             ["similarity", "weight"])
+
+    pairs = tries.mapInArrow(neighbours, "a binary, b binary")
+    for name in ("a", "b"):
+        pairs = pairs.join(sets.select(F.col("set_key").alias(name), F.col("paths").alias(f"paths_{name}")), name)
+    found = pairs.select("paths_a", "paths_b").mapInArrow(similarity, "similarity double, weight double")
+    return [tuple(row) for row in found.groupBy(F.round("similarity", 2)).agg(F.sum("weight")).collect()]
+
+
+def meeting_places(spark: SparkSession, tries: DataFrame, length: int) -> DataFrame:
+    """(set_key, place, n_blocks): where sets share the first ``length`` labels of a tree's path with others.
 
     Places with the same sets in several trees count once.
     """
-    paths = sets.select("set_key", F.posexplode("paths").alias("tree", "path")).select(
-        "set_key", F.xxhash64("tree", "path").alias("place"))
+    prefix = F.shiftrightunsigned("path", LABEL_BITS * (LABELS - length))
+    paths = tries.select("set_key", F.xxhash64("tree", prefix).alias("place"))
     met = (paths.groupBy("place").agg(F.count("*").alias("n"), F.sum(F.xxhash64("set_key").cast("decimal(38,0)")).alias("members"))
            .where("n > 1").groupBy("n", "members").agg(F.min("place").alias("place"))
            .select("place", F.ceil(F.col("n") / BLOCK).cast("int").alias("n_blocks")))
@@ -140,14 +199,10 @@ def _links(group: pa.Table, threshold: float) -> pa.Table:
     keys = group["set_key"].to_pylist()
     chosen = sorted({key: i for i, key in enumerate(keys)}.values(), key=keys.__getitem__)
     group = group.take(pa.array(chosen))
-    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
-    sizes = np.array([len(s) for s in sets])
-    common = _intersections(sets)
-    linked = common >= threshold * (sizes[:, None] + sizes - common) - 1e-9
-    np.fill_diagonal(linked, False)
+    open_pairs = ~np.eye(len(group), dtype=bool)
     block = group["block"].to_numpy()
     if group["cell"][0].as_py() != 0:  # two different blocks: pairs within one are compared elsewhere
-        linked &= block[:, None] != block
+        open_pairs &= block[:, None] != block
     # A pair that also meets at a lesser place is compared there.
     places = group["places"].to_pylist()
     earlier: dict[int, list[int]] = {}
@@ -157,7 +212,13 @@ def _links(group: pa.Table, threshold: float) -> pa.Table:
                 earlier.setdefault(other, []).append(i)
     for members in earlier.values():
         if len(members) > 1:
-            linked[np.ix_(members, members)] = False
+            open_pairs[np.ix_(members, members)] = False
+    compared = np.flatnonzero(open_pairs.any(axis=1))
+    group, open_pairs = group.take(pa.array(compared, pa.int64())), open_pairs[np.ix_(compared, compared)]
+    sets = [np.frombuffer(s, np.uint64) for s in group["shingles"].to_pylist()]
+    sizes = np.array([len(s) for s in sets], np.int64)
+    common = _intersections(sets) if sets else np.zeros((0, 0))
+    linked = open_pairs & (common >= threshold * (sizes[:, None] + sizes - common) - 1e-9)
     copies = group["copies"].to_numpy()
     root = np.arange(len(sets))
     while True:  # the least index reachable from each set
@@ -167,7 +228,7 @@ def _links(group: pa.Table, threshold: float) -> pa.Table:
             break
         root = lower
     kept = np.flatnonzero(linked.any(axis=1))
-    return pa.table({"set_key": group["set_key"].take(pa.array(kept)), "root": group["set_key"].take(pa.array(root[kept])),
+    return pa.table({"set_key": group["set_key"].take(pa.array(kept, pa.int64())), "root": group["set_key"].take(pa.array(root[kept], pa.int64())),
                      "links": pa.array((linked @ copies)[kept], pa.int64())})
 
 
@@ -200,14 +261,18 @@ def near_duplicates(spark: SparkSession, documents: DataFrame, threshold: float
     id) and ``n_links`` (rows that this one is similar to, copies included). A class
     holds all documents connected by links. A text with fewer words than ``n`` is one
     n-gram; texts without words, and null texts as empty ones, are similar to equal
-    texts only. Pairs at the threshold are found with probability ``recall``, more
-    similar ones nearly always; every link is verified.
+    texts only. The fraction ``recall`` of similar pairs is expected to be found; every
+    link is verified. Very long texts are compared whole. Without documents there are no
+    rows.
     """
     shingler = Shingler(n)
-    signed = signatures(spark, documents, shingler, prefix_length(threshold, trees, recall), trees, seed)
+    signed = signatures(spark, documents, shingler, trees, seed)
     sets = stored(spark, signed.groupBy("set_key").agg(
         F.count("*").alias("copies"), F.min("doc_id").alias("first_id"), F.any_value("paths").alias("paths")), "sets")
-    meetings = meeting_places(spark, sets)
+    tries = sorted_tries(spark, sets)
+    # Similarities near the threshold are uncertain by a few hundredths.
+    seen = [(s, weight) for s, weight in neighbour_similarities(tries, sets) if s >= threshold - 0.05]
+    meetings = meeting_places(spark, tries, prefix_length(threshold, trees, recall, seen=seen))
     places = meetings.groupBy("set_key").agg(F.collect_list(F.struct("place", "n_blocks")).alias("places"))
     meeting = stored(spark, places.join(sets.drop("paths"), "set_key"), "meeting-sets")
     ids = meeting.select(F.col("first_id").alias("doc_id")).distinct()

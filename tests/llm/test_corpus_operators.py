@@ -101,8 +101,35 @@ def test_near_duplicates_equal_brute_force(spark, documents, rows, block, monkey
 
 def test_prefixes_shorten_until_the_recall_is_met():
     assert near_duplicates.prefix_length(0.8, 24, 0.99999) == 4
-    assert near_duplicates.prefix_length(0.8, 24, 0.9) == 8
+    assert near_duplicates.prefix_length(0.8, 24, 0.9, longest=8) == 8
     assert near_duplicates.prefix_length(0.1, 1, 0.99) == 1
+    # Close copies keep long prefixes; pairs near the threshold shorten them.
+    assert near_duplicates.prefix_length(0.8, 24, 0.99999, seen=[(0.97, 1000)]) == 6
+    assert near_duplicates.prefix_length(0.8, 24, 0.99999, seen=[(0.97, 1000), (0.8, 500)]) == 4
+
+
+def test_texts_just_above_the_threshold_are_found(spark):
+    """Pairs with similarities of 0.8 to 0.83 among close copies, against the similarity of their sets."""
+    rng, rows, similar = random.Random(11), [], set()
+    for i in range(600):
+        words = [f"v{rng.randrange(10**6)}" for _ in range(200)]
+        changed = list(words)
+        for at in rng.sample(range(10, 190, 5), 4 if i % 2 else 1):
+            changed[at] = "changed"
+        a, b = ({tuple(w[j:j + 5]) for j in range(196)} for w in (words, changed))
+        assert len(a & b) >= 0.8 * len(a | b)
+        similar |= {2 * i, 2 * i + 1}
+        rows += [(2 * i, " ".join(words)), (2 * i + 1, " ".join(changed))]
+    found = near_duplicates.near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id for r in found if r.n_links == 1 and r.class_id == r.doc_id // 2 * 2} == similar
+
+
+@pytest.mark.parametrize("hub_share", [0.001, 0.3, 2])
+def test_components_do_not_depend_on_which_nodes_are_hubs(spark, hub_share, monkeypatch):
+    monkeypatch.setattr(components, "HUB_SHARE", hub_share)
+    edges = [(0, i) for i in range(1, 50)] + [(i, 99) for i in range(60, 99)] + [(70, 200), (200, 201)]
+    found = {(r.node, r.root) for r in components.components(spark, spark.createDataFrame(edges, "a long, b long")).collect()}
+    assert found == {(i, 0) for i in range(50)} | {(i, 60) for i in [*range(60, 100), 200, 201]}
 
 
 def test_components_of_a_long_chain_and_a_star(spark):
@@ -160,6 +187,14 @@ def test_token_ids_of_very_long_runs_equal_the_tokenizer_file():
         assert packing.encode(encoding, text) == tokenizer.encode(text, add_special_tokens=False).ids
 
 
+def test_a_text_said_many_times_stays_near_itself_on_the_curve(spark):
+    ranks = packing.read_ranks(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.tiktoken")
+    rows = [(i, " " + prose(i, 80)) for i in range(60)]
+    documents = spark.createDataFrame([*rows, (100, rows[7][1] * 40)], "doc_id long, text string")
+    order = [r.doc_id for r in packing.tokenized(spark, documents, ranks, 1).orderBy("curve").collect()]
+    assert abs(order.index(7) - order.index(100)) == 1
+
+
 def test_hilbert_keys_visit_every_cell_by_single_steps():
     cells = np.array(np.meshgrid(*[np.arange(8)] * 3)).reshape(3, -1).T
     keys = packing.hilbert_keys(cells, bits=3)
@@ -196,6 +231,7 @@ def test_quality_separates_held_out_documents(spark, nothing):
     assert all(0 <= r.score <= 1 for r in scored)
     assert all((r.score >= 0.3) == (r.doc_id % 3 > 0) for r in scored if r.doc_id < 400)
     assert {r.doc_id for r in scored if r.doc_id < 400} == {i for i in range(400) if zlib.crc32(str(i).encode()) % 5 == 0}
+    assert (quality.fit(documents, labels, max_bytes=0).mean == 0).all()  # no text fits
     untrained = quality.fit(nothing, labels.limit(0))
     assert quality.with_quality(documents, untrained).where("score <> 0.5").count() == 0
 
