@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tallgrass.plans import (
-    analytics, answer_log, crawl, creature_documents, current, current_tables, estimates, ingest, load_history,
+    analytics, answer_log, clustered_tables, crawl, creature_documents, current, current_tables, estimates, ingest, load_history,
     load_sketches, move_sets, name_repairs, quality, questions, refresh, staging, type_suggestions,
 )
 from tallgrass.session import run_folder
@@ -523,3 +523,11 @@ def approx_creatures_per_load_span(spark, folder):
     root = run_folder(spark, "load-sketches")
     load_sketches.sketch_loads(spark, _wh(spark, folder), root)
     return load_sketches.creatures_per_load_span(load_sketches.stored_sketches(spark, root))
+
+
+def creature_lookup_cost(spark, folder):
+    """Lay the warehouse tables out by creature; report how many rows a lookup reaches before and after."""
+    root = run_folder(spark, "clustered-tables")
+    warehouse = _wh(spark, folder)
+    clustered_tables.cluster_by_creature(warehouse, root)
+    return clustered_tables.lookup_cost(spark, warehouse, root)
