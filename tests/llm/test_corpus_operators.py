@@ -291,19 +291,46 @@ def test_url_models_equal_exact_counts(spark, local_runs, monkeypatch):
     assert len(found) == len(rows)
 
 
-def test_token_counts_across_blocks(spark, scratch_dir):
-    rng = np.random.default_rng(1)
+@pytest.mark.parametrize(("width", "separator"), [(2, 9), (2, 50256), (2, 0x0A0A), (4, 9), (4, 100257)])
+def test_token_counts_of_files_in_many_splits(spark, scratch_dir, width, separator):
+    rng = np.random.default_rng(width + separator)
     expected = {}
-    for name, ends in (("a.bin", True), ("b.bin", False)):
-        sizes = [*rng.integers(0, 60, 30).tolist(), 0, 0, 500]
-        tokens = [t for size in sizes for t in [*[5] * size, 9]]
-        np.array(tokens if ends else tokens[:-1], "<u2").tofile(f"{scratch_dir}/{name}")
-        expected[name] = [(size, ends or i < len(sizes) - 1) for i, size in enumerate(sizes)]
+    for name, ends in (("a.bin", True), ("b.bin", False), ("c.bin", True)):
+        sizes = [0, *rng.integers(0, 60, 60).tolist(), 0, 0, 3000, 1]
+        # Tokens made of the separator's own bytes and of line ends, so that its bytes also stand across tokens.
+        near = [0, 10, 2570, separator >> 8, (separator & 255) << 8, *range(100, 400)]
+        tokens = [t for size in sizes for t in [*rng.choice([t for t in near if t != separator], size).tolist(), separator]]
+        np.array(tokens if ends else tokens[:-1], f"<u{width}").tofile(f"{scratch_dir}/{name}")
+        starts = np.cumsum([0, *[size + 1 for size in sizes[:-1]]]).tolist()
+        expected[name] = [(i, start, size, ends or i < len(sizes) - 1) for i, (start, size) in enumerate(zip(starts, sizes, strict=True))]
     open(f"{scratch_dir}/empty.bin", "w").close()
-    blocks = token_counts.token_blocks(spark, scratch_dir, block_tokens=37)
-    found = token_counts.count_tokens(blocks, separator=9).orderBy("file", "document").collect()
-    got = {name: [(r.n_tokens, r.complete) for r in found if r.file == name] for name in expected}
-    assert got == expected
+    whole = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "1000")
+    try:
+        assert token_counts.separator_chunks(spark, scratch_dir, separator, width).select("path", "split").distinct().count() > 20
+        found = token_counts.count_tokens(spark, scratch_dir, separator, width).orderBy("file", "document").collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", whole)
+    assert {name: [(r.document, r.start, r.n_tokens, r.complete) for r in found if r.file == name] for name in expected} == expected
+    assert len(found) == sum(map(len, expected.values()))
+
+
+@pytest.mark.parametrize("tokens", [[0xBBEF, 0x41BF, 7, 9], [9, 0xBBEF, 0xBF, 9], [0xBBEF, 0x09BF, 0x0900, 9, 5]])
+@pytest.mark.parametrize("separator", [9, 0xBBEF, 0x41BF])
+def test_token_files_may_begin_like_a_byte_order_mark(spark, scratch_dir, tokens, separator):
+    np.array(tokens, "<u2").tofile(f"{scratch_dir}/a.bin")
+    ends = [i for i, t in enumerate(tokens) if t == separator]
+    ends += [len(tokens)] if tokens[-1] != separator else []
+    expected = [end - start for start, end in zip([0, *[e + 1 for e in ends]], ends, strict=False)]
+    found = token_counts.count_tokens(spark, scratch_dir, separator).orderBy("document").collect()
+    assert [r.n_tokens for r in found] == expected
+
+
+def test_a_token_file_that_ends_inside_a_token_is_an_error(spark, scratch_dir):
+    with open(f"{scratch_dir}/a.bin", "wb") as file:
+        file.write(b"abcde")
+    with pytest.raises(Exception, match="ends inside a token"):
+        token_counts.count_tokens(spark, scratch_dir, 9).collect()
 
 
 def test_main_text_without_boilerplate_or_template():
