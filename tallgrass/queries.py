@@ -10,7 +10,9 @@ materialise) put their outputs in a fresh run folder under the session's
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tallgrass.operators import communities
 from tallgrass.plans import (
     analytics, answer_log, clustered_tables, crawl, creature_documents, current, current_tables, estimates, ingest, load_history,
     load_sketches, move_sets, name_repairs, quality, questions, refresh, staging, type_suggestions,
@@ -518,6 +520,12 @@ def moves_learned_together(spark, folder):
     return move_sets.moves_learned_together(_wh(spark, folder).moves)
 
 
+def creature_communities(spark, folder):
+    """Creatures grouped into communities that learn the same moves; moves that many learn say little."""
+    learned = _wh(spark, folder).moves.select(F.col("learned_by").alias("member"), F.col("move_id").alias("item"))
+    return communities.communities(learned).withColumnsRenamed({"member": "creature_name", "n_members": "n_creatures"})
+
+
 def approx_creatures_per_load_span(spark, folder):
     """Estimated distinct creatures of every table and span of loads, from one stored sketch for each load."""
     root = run_folder(spark, "load-sketches")
