@@ -30,6 +30,9 @@ def communities(memberships: DataFrame) -> DataFrame:
     equal and lowers labels, so the labels settle. The result depends neither on the order of
     the rows nor on their partitions. ``community`` is its least member.
 
+    Groups have to be clear: where members share more than about a tenth of their items with
+    other groups, those groups may end up as one community.
+
     Repeated rows count once and rows with nulls are left out. A member that shares no item
     is a community of its own.
     """
