@@ -7,7 +7,7 @@ import random
 import pytest
 
 from tallgrass import queries
-from tallgrass.operators.similarity import top_k_jaccard
+from tallgrass.operators.similarity import BLOCK_SETS, _size_classes, top_k_jaccard
 from tallgrass.plans import analytics
 from tests.compare import assert_same
 
@@ -58,6 +58,21 @@ def test_no_sets_and_nulls(spark):
     assert {tuple(r) for r in got} == {("a", 1, "b", 1.0), ("b", 1, "a", 1.0)}
 
 
+def test_many_sets_are_few_blocks(spark):
+    # Every set is copied once for each block in reach: the copies of 200,000 sets have to stay few.
+    sets = spark.range(200_000).selectExpr("CAST(id AS string) AS member", "CAST(1 + id % 2 AS int) AS size")
+    assert _size_classes(sets, BLOCK_SETS)[1] == 2
+
+
+def test_copies_of_a_set_are_neighbors_by_name(spark):
+    rows = [(f"m{i:02d}", item) for i in range(12) for item in (1, 2)] + [("a", 1), ("b", 2), ("b", 3)]
+    sets: dict[str, set[int]] = {}
+    for member, item in rows:
+        sets.setdefault(member, set()).add(item)
+    got = top_k_jaccard(spark.createDataFrame(rows, "member string, item bigint"), "member", "item").collect()
+    assert {(r.member, r.rank, r.neighbor, round(r.similarity, 9)) for r in got} == _brute_force(sets, 5)
+
+
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_move_neighbors_match_all_pairs_reference(spark, data_dir, folder_name):
     folder = f"{data_dir}/{folder_name}"
