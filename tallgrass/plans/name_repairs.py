@@ -32,8 +32,9 @@ def suggest_repairs(orphans: DataFrame, creatures: DataFrame, max_distance: int
     """
     orphans = orphans.select("name").distinct()
     known = creatures.where("name IS NOT NULL").select(F.col("name").alias("suggestion")).distinct()
-    near = (orphans.select("name", F.explode(remainders(F.col("name"), max_distance)).alias("rest"))
-            .join(known.select("suggestion", F.explode(remainders(F.col("suggestion"), max_distance)).alias("rest")), "rest")
+    # Spark takes the index to be as small as the names themselves and would send all of it to every task.
+    index = known.select("suggestion", F.explode(remainders(F.col("suggestion"), max_distance)).alias("rest")).hint("merge")
+    near = (orphans.select("name", F.explode(remainders(F.col("name"), max_distance)).alias("rest")).join(index, "rest")
             .select("name", "suggestion").distinct()
             .select("name", "suggestion", F.levenshtein("name", "suggestion").alias("distance")).where(F.col("distance") <= max_distance))
     nearest = near.groupBy("name", "distance").agg(F.collect_list("suggestion").alias("suggestions")).groupBy("name").agg(

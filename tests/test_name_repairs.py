@@ -39,6 +39,11 @@ def test_suggestions_equal_all_pairs(spark, most):
     assert sorted(map(tuple, found.collect()), key=str) == expected(orphans, creatures, most)
 
 
+def test_index_of_remainders_is_not_broadcast(spark, odd):
+    plan = queries.suggest_orphan_repairs(spark, odd)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [rest" in plan and "HashJoin [rest" not in plan
+
+
 def test_orphans_of_the_catalog(spark, odd):
     orphans = [r.name for r in queries.orphan_names(spark, odd).collect()]
     creatures = [r.name for r in queries.stg_types(spark, odd).selectExpr("creature_name AS name").distinct().collect()]
