@@ -50,3 +50,8 @@ def test_views_and_questions_run_in_the_jvm(spark, sf01, query):
 
 def test_downstream_questions_drop_the_view_sort(spark, sf01):
     assert "rangepartitioning" not in _plan(queries.count_by_generation(spark, sf01))
+
+
+def test_load_counts_shuffle_each_table_once(spark, sf01):
+    # Besides the rows themselves only one row for each task and load is shuffled.
+    assert _plan(queries.load_row_counts(spark, sf01)).count("Exchange hashpartitioning") == 10
