@@ -8,7 +8,9 @@ import re
 import pytest
 
 from tallgrass import queries
+from tallgrass.plans import quality
 from tallgrass.plans.current import upsert_current_entities
+from tallgrass.session import run_folder
 from tallgrass.sources.tables import read_table
 
 
@@ -55,3 +57,10 @@ def test_downstream_questions_drop_the_view_sort(spark, sf01):
 def test_load_counts_shuffle_each_table_once(spark, sf01):
     # Besides the rows themselves only one row for each task and load is shuffled.
     assert _plan(queries.load_row_counts(spark, sf01)).count("Exchange hashpartitioning") == 10
+
+
+def test_rewrite_takes_more_tasks_for_more_rows(spark, sf01, monkeypatch):
+    monkeypatch.setattr(quality, "ROWS_A_TASK", 1000, raising=False)
+    database = queries._attached_database(spark, sf01)
+    quality.compact_repeated_loads(spark, database, run_folder(spark, "compacted"))
+    assert len(spark.table(f"{database}.creature_moves").inputFiles()) > 50
