@@ -9,7 +9,7 @@ import time
 import pytest
 from pyspark.sql import functions as F
 
-from tallgrass.plans.fetch import crawl_catalog, read_log
+from tallgrass.plans.fetch import crawl_catalog, fetch_into, read_log
 from tallgrass.plans.ingest import IncompleteCrawl
 from tallgrass.sources.rest import fetcher
 
@@ -123,3 +123,20 @@ def test_a_stopped_crawl_goes_on_where_it_was(spark, scratch_dir):
     assert not stored & set(again) and not any("offset" in url for url in again)
     assert log.count() == log.select("url").distinct().count() == 122
     assert crawl().count() == 122 and len(open(requested).read().split()) == len(before) + len(again)
+
+
+def test_a_round_reads_its_own_requests_only(spark, scratch_dir):
+    """What a round costs does not depend on the number of all requests."""
+    read, prepared = [], []
+    ask = fetcher(_api(pages=1, per_page=1), concurrency=2, sleep=lambda s: None)
+
+    def fetch(requests):
+        read.append({row.file for row in requests.select(F.input_file_name().alias("file")).collect()})
+        return ask(requests.where("signed"))
+
+    fetch.prepare = lambda requests: prepared.append(1) or requests.withColumn("signed", F.lit(True))
+    urls = [f"mem://api/creature/{i}/" for i in range(60)]
+    fetch_into(spark, _requests(spark, urls), fetch, f"{scratch_dir}/log", requests_a_round=20)
+    assert len(read) == 3 and all(read) and len(set().union(*read)) == sum(map(len, read))
+    assert len(prepared) == 1
+    assert sorted(row.url for row in read_log(spark, f"{scratch_dir}/log").collect()) == sorted(urls)
