@@ -37,10 +37,11 @@ def read_log(spark: SparkSession, root: str, schema: str) -> DataFrame:
         if exc.getCondition() != "PATH_NOT_FOUND":
             raise
         return spark.createDataFrame([], f"{schema}, {BATCH_ID} int")
-    # One row per attempt folder: few rows, whatever the data volume.
+    # One row per attempt folder: few rows, whatever the data volume. Without the broadcast
+    # all rows of a batch, which share one key, could be sent to a single task.
     attempts = logged.select(BATCH_ID, ATTEMPT).distinct()
     latest = attempts.groupBy(BATCH_ID).agg(F.max(ATTEMPT).alias(ATTEMPT))
-    return logged.join(latest, [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
+    return logged.join(F.broadcast(latest), [BATCH_ID, ATTEMPT], "left_semi").drop(ATTEMPT)
 
 
 def latest_per_key(log: DataFrame, keys: list[str]) -> DataFrame:

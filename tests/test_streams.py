@@ -9,7 +9,7 @@ from tallgrass import queries
 from tallgrass.plans import current as cur
 from tallgrass.plans import ingest
 from tallgrass.sources.tables import read_table
-from tallgrass.streaming import current_state, fetch_monitor, incremental_ingest
+from tallgrass.streaming import batch_log, current_state, fetch_monitor, incremental_ingest
 from tests.compare import assert_same
 
 
@@ -51,6 +51,19 @@ def test_current_entities_over_many_batches_and_a_restart(spark, sf01, scratch_d
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
 
 
+def test_a_batch_of_the_log_is_not_gathered_in_one_task(spark, scratch_dir):
+    for rows in (3, 2):  # the second attempt replaces the first
+        batch_log.write_batch(spark.range(rows), scratch_dir, 0)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the log was large
+    try:
+        log = batch_log.read_log(spark, scratch_dir, "id bigint")
+        assert "SortMergeJoin" not in log._jdf.queryExecution().executedPlan().toString()
+        assert sorted(row.id for row in log.collect()) == [0, 1]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+
+
 def test_incremental_ingest_resumes_after_a_failed_write(spark, sf01, scratch_dir):
     source = f"{scratch_dir}/source"
     _split(spark, sf01, "api_responses", source, parts=4)
