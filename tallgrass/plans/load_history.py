@@ -20,19 +20,27 @@ VALIDITY = ("valid_from", "valid_to")
 def history_of(table: DataFrame) -> DataFrame:
     """The versions of all facts of a warehouse table, in one aggregation by fact.
 
-    The times of all loads travel with every row as one array, so their number is what a
-    cluster keeps up with: thousands, not millions.
+    Loads are stored apart, so a task seldom reads a fact twice: rows are shuffled as they
+    are, and what a fact's loads take is one bit each. Their number is what a cluster keeps
+    up with: thousands, not millions.
     """
     facts = [c for c in table.columns if c != "loaded_at"]
-    times = F.lit([row.loaded_at for row in table.select("loaded_at").distinct().orderBy("loaded_at").collect()] or None)
-    times = times.cast("array<timestamp>")
-    nth = F.array_position(times, F.col("loaded_at")).cast("int")
-    sent = table.select(*facts, nth.alias("nth")).groupBy(*facts).agg(F.sort_array(F.collect_set("nth")).alias("loads"))
-    loads = F.col("loads")
-    first = F.filter(loads, lambda n, i: (i == 0) | (F.get(loads, i - 1) != n - 1))
-    last = F.filter(loads, lambda n, i: F.coalesce(F.get(loads, i + 1) != n + 1, F.lit(True)))
+    loads = [row.loaded_at for row in table.select("loaded_at").distinct().orderBy("loaded_at").collect()]
+    times = F.lit(loads or None).cast("array<timestamp>")
+    nth = F.array_position(times, F.col("loaded_at")).cast("int") - 1
+    rows = table.select(*facts, nth.alias("nth")).repartition(*facts)
+    bits = F.expr("shiftleft(1L, nth % 64)")
+    words = [F.bit_or(F.when(F.floor(F.col("nth") / 64) == word, bits)).alias(f"loads_{word}") for word in range(-(-len(loads) // 64) or 1)]
+    sent = rows.groupBy(*facts).agg(*words).select(*facts, F.array(*(f"loads_{word}" for word in range(len(words)))).alias("loads"))
+
+    def sends(n):
+        return F.coalesce(F.getbit(F.get("loads", F.floor(n / 64).cast("int")), n % 64) == 1, F.lit(False))
+
+    numbers = F.lit(list(range(len(loads))) or None).cast("array<int>")
+    first = F.filter(numbers, lambda n: sends(n) & ~((n > 0) & sends(n - 1)))
+    last = F.filter(numbers, lambda n: sends(n) & ~sends(n + 1))
     runs = sent.select(*facts, F.inline(F.arrays_zip(first.alias("first"), last.alias("last"))))
-    return runs.select(*facts, F.get(times, F.col("first") - 1).alias("valid_from"), F.get(times, F.col("last")).alias("valid_to"))
+    return runs.select(*facts, F.get(times, F.col("first")).alias("valid_from"), F.get(times, F.col("last") + 1).alias("valid_to"))
 
 
 def facts_at(history: DataFrame, loaded_at) -> DataFrame:

@@ -82,3 +82,22 @@ def test_every_load_is_restored_and_a_further_one_extends_the_history(spark, odd
         before = load_history.history_of(table.where(F.col("loaded_at") < times[-1]))
         last = table.where(F.col("loaded_at") == times[-1]).drop("loaded_at")
         assert same(load_history.with_load(before, last, times[-1]), history)
+
+
+def test_a_history_of_many_loads_with_gaps(spark):
+    """Fact 0 is in all 130 loads, fact 1 in every other one, fact 2 in loads 60 to 69 and in the last."""
+    table = spark.sql("""
+        SELECT fact, timestamp'2024-01-01' + make_dt_interval(nth) AS loaded_at
+        FROM (SELECT explode(sequence(0, 129)) AS nth) CROSS JOIN (SELECT explode(array(0, 1, 2, 2)) AS fact)
+        WHERE fact = 0 OR fact = 1 AND nth % 2 = 1 OR fact = 2 AND (nth BETWEEN 60 AND 69 OR nth = 129)""")
+    day = "datediff({}, date'2024-01-01')"
+    got = load_history.history_of(table).selectExpr("fact", day.format("valid_from"), day.format("valid_to")).collect()
+    assert sorted(map(tuple, got), key=str) == sorted(
+        [(0, 0, None), *((1, n, n + 1 if n < 129 else None) for n in range(1, 130, 2)), (2, 60, 70), (2, 129, None)], key=str)
+
+
+def test_rows_are_not_sorted_or_grouped_before_they_are_shuffled(spark):
+    """Tasks seldom hold two loads of a fact, so grouping there would only fill memory and spill."""
+    table = spark.sql("SELECT id, timestamp'2024-01-01' AS loaded_at FROM range(3)")
+    plan = load_history.history_of(table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1 and "Aggregate" not in plan.split("Exchange")[1]
